@@ -1,0 +1,18 @@
+"""The exact median of groups that are too large for Spark's `median`, which gathers a group in one task."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strongroom.operators.ordering import Ordering, running_sum, total
+
+
+def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each key's `median` of a non-null value; the mean of the middle two for an even count.
+
+    Equal values are counted first. A distinct value is in the middle if at most half of the rows lie on
+    either side of it.
+    """
+    counted = rows.groupBy(key, value).agg(F.count("*").alias("copies"))
+    placed = Ordering.of(rows, [key], [value]).scan(counted, up_to=running_sum("copies"), size=total("copies"))
+    middle = placed.where("2 * (up_to - copies) <= size AND 2 * up_to >= size")
+    return middle.groupBy(key).agg(F.avg(value).alias("median"))
