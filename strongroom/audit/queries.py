@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.audit.staged import broken_constraints, fingerprint_collisions, lost_keys, repeated_ids
+from strongroom.audit.staged import (
+    broken_constraints,
+    daily_rejections,
+    fingerprint_collisions,
+    lost_keys,
+    repeated_ids,
+)
 from strongroom.audit.stored import daily_growth, hash_mismatches, orphans, same_as_links
 from strongroom.plans.layouts import STG_EVENTS
 from strongroom.plans.model import ALL_TABLES, HUBS, LINKS, REGULAR_TABLES, SAT_USER_PROFILE, SATELLITES
@@ -14,6 +20,11 @@ def stage_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_constraints(read_for_parsing(spark, data_dir, STG_EVENTS))
 
 
+def stage_rejections_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's events break each vault constraint, to notice a producer that has gone wrong."""
+    return daily_rejections(read_for_parsing(spark, data_dir, STG_EVENTS))
+
+
 def stage_vault_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of events that were marked processed but never reached the vault."""
     return lost_keys(read_for_parsing(spark, data_dir, STG_EVENTS), read_vault(spark, data_dir, *REGULAR_TABLES))

@@ -10,6 +10,20 @@ SELECT id, found[1] AS field_name, event_type, found[2] AS problem
 FROM (SELECT id, event_type, unnest(problems) AS found FROM staged)
 """
 
+STAGE_REJECTIONS_DAILY = f"""
+WITH {STAGED}
+SELECT load_date, event_type, found[1] AS field_name, found[2] AS problem, count(*) AS bad_rows, min(id) AS first_id,
+    count(*) / min(all_rows) AS share
+FROM (
+    SELECT *, unnest(problems) AS found
+    FROM (
+        SELECT *, load_dts::DATE AS load_date, count(*) OVER (PARTITION BY load_dts::DATE, event_type) AS all_rows
+        FROM staged
+    )
+)
+GROUP BY ALL
+"""
+
 STAGE_VAULT_RECONCILIATION = f"""
 WITH {STAGED}, {STORED_KEYS}, processed AS (FROM staged WHERE is_processed)
 SELECT vault_table, row_key, count(*) AS stage_rows, min(id) AS first_id

@@ -9,26 +9,34 @@ from strongroom.functions.hashing import hash_diff
 from strongroom.plans.events import EVENT_KEYS, with_event
 from strongroom.plans.feeds import Link, Satellite, VaultTable
 from strongroom.plans.model import REGULAR_TABLES
-from strongroom.plans.rules import events_feeding, is_loadable, keys_read_by, loadable_events, violations
+from strongroom.plans.rules import events_feeding, is_loadable, keys_read_by, offered_keys, violations
 from strongroom.vault.extracts import list_keys
 
 
 def broken_constraints(stage: DataFrame) -> DataFrame:
     """One row for each stage row and payload field that keeps it out of the vault."""
     refused = with_event(stage, keys=keys_read_by(*REGULAR_TABLES)).where(~is_loadable())
-    return refused.select("id", "event_type", F.inline(violations())).select("id", "field_name", "event_type", "problem")
+    found = refused.select("id", "event_type", F.inline(violations()))
+    return found.select("id", "field_name", "event_type", "problem")
+
+
+def daily_rejections(stage: DataFrame) -> DataFrame:
+    """Per load date, event type and broken rule: the rows that break it, and their share of the day's rows."""
+    # Every row is also counted under a null rule, which gives the totals in the same pass.
+    counted = (
+        with_event(stage, keys=keys_read_by(*REGULAR_TABLES))
+        .select("id", "event_type", "load_dts", F.inline(F.array_append(violations(), F.lit(None))))
+        .groupBy(F.col("load_dts").cast("date").alias("load_date"), "event_type", "field_name", "problem")
+        .agg(F.count("*").alias("bad_rows"), F.min("id").alias("first_id"))
+    )
+    all_rows = F.max("bad_rows").over(Window.partitionBy("load_date", "event_type"))
+    return counted.withColumn("share", F.col("bad_rows") / all_rows).dropna(subset=["problem"])
 
 
 def lost_keys(stage: DataFrame, vault: Mapping[VaultTable, DataFrame]) -> DataFrame:
     """Keys that processed, loadable stage rows should have put into the vault, and that it lacks."""
-    offered = [
-        F.when(table.takes(), F.struct(F.lit(table.name).alias("vault_table"), table.offered_key().alias("row_key")))
-        for table in vault
-    ]
     expected = (
-        loadable_events(stage.where("is_processed"))
-        .select("id", F.inline(F.array(*offered)))
-        .dropna(subset=["vault_table"])
+        offered_keys(stage.where("is_processed"), vault)
         .groupBy("vault_table", "row_key")
         .agg(F.count("*").alias("stage_rows"), F.min("id").alias("first_id"))
     )
@@ -59,7 +67,8 @@ def repeated_ids(stage: DataFrame) -> DataFrame:
 
 def link_deliveries(stage: DataFrame, link: Link, stored: DataFrame) -> DataFrame:
     """Each key that the stage offers a link: how often it was delivered, and the one row that the link has."""
-    offers = events_feeding(stage, link).groupBy(link.offered_key().alias("link_hk")).agg(F.count("*").alias("deliveries"))
+    key = link.offered_key().alias("link_hk")
+    offers = events_feeding(stage, link).groupBy(key).agg(F.count("*").alias("deliveries"))
     return offers.join(stored.withColumnRenamed(link.hash_column, "link_hk"), "link_hk", "left").select(
         "link_hk", "deliveries", "is_new", "user_hk", "event_dts"
     )
@@ -68,7 +77,8 @@ def link_deliveries(stage: DataFrame, link: Link, stored: DataFrame) -> DataFram
 def fingerprint_collisions(stage: DataFrame, stored: DataFrame, satellite: Satellite) -> DataFrame:
     """Different attribute values of one hub key that share a `hash_diff`, of which a satellite keeps only one."""
     state = [satellite.hub.hash_column, *satellite.attribute_names]
-    staged = events_feeding(stage, satellite).select(*satellite.values()).select(*state, F.lit(False).alias("is_stored"))
+    offered = events_feeding(stage, satellite).select(*satellite.values())
+    staged = offered.select(*state, F.lit(False).alias("is_stored"))
     distinct = (
         staged.unionByName(stored.select(*state, F.lit(True).alias("is_stored")))
         .groupBy(*state)

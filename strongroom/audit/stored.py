@@ -38,7 +38,9 @@ def orphans(vault: Mapping[VaultTable, DataFrame]) -> DataFrame:
 def same_as_links(hubs: Mapping[Hub, DataFrame]) -> DataFrame:
     """Hub rows that only spell another's business key differently, each with the master: the first loaded."""
     spellings = {
-        hub.name: rows.select(F.col(hub.hash_column).alias("duplicate_hk"), _normal_form(hub).alias("business_key"), "load_dts")
+        hub.name: rows.select(
+            F.col(hub.hash_column).alias("duplicate_hk"), _normal_form(hub).alias("business_key"), "load_dts"
+        )
         for hub, rows in hubs.items()
     }
     rows = stack("hub_name", spellings).dropna(subset=["business_key"])
@@ -63,7 +65,8 @@ def hash_mismatches(tables: Mapping[Hub | Satellite, DataFrame]) -> DataFrame:
             expected = hash_key(F.col(table.business_key.name).cast("string"))
         else:
             expected = hash_diff(*map(F.col, table.attribute_names))
-        return [F.col(table.key[0]).alias("hub_hk"), F.col(table.key[-1]).alias("stored_hash"), expected.alias("expected_hash")]
+        stored = F.col(table.key[-1])
+        return [F.col(table.key[0]).alias("hub_hk"), stored.alias("stored_hash"), expected.alias("expected_hash")]
 
     compared = stack("vault_table", {table.name: rows.select(hashes(table)) for table, rows in tables.items()})
     return compared.where("stored_hash IS DISTINCT FROM expected_hash")
@@ -81,9 +84,10 @@ def daily_growth(tables: Mapping[Hub | Link, DataFrame]) -> DataFrame:
 
 def run_log(warehouse: Warehouse, tables: Sequence[VaultTable]) -> DataFrame:
     """The rows that each write added to each table, and the table's size after it. An import is write 1."""
-    parts = stack("vault_table", {table.name: warehouse.table(table).read_with_part().select("part") for table in tables})
+    parts = stack("vault_table", {t.name: warehouse.table(t).read_with_part().select("part") for t in tables})
     writes = parts.groupBy("vault_table", part_number().alias("write_no")).agg(F.count("*").alias("rows_added"))
-    return writes.withColumn("rows_so_far", F.sum("rows_added").over(Window.partitionBy("vault_table").orderBy("write_no")))
+    by_write = Window.partitionBy("vault_table").orderBy("write_no")
+    return writes.withColumn("rows_so_far", F.sum("rows_added").over(by_write))
 
 
 def _normal_form(hub: Hub) -> Column:

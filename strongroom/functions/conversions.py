@@ -22,7 +22,7 @@ def to_integer(text: Column) -> Column:
 def to_number(text: Column) -> Column:
     """A finite double written with a decimal point; `NaN`, `0,5` and `1e999` aren't numbers."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    return F.when(text.rlike(_NUMBER), F.when(F.abs(number) < float("inf"), number))
 
 
 def to_flag(text: Column) -> Column:

@@ -35,10 +35,17 @@ def object_fields(text: Column, keys: Sequence[str]) -> Column:
     """
     schema = StructType([StructField(name, StringType()) for name in (*keys, _SEAL, _BROKEN)])
 
+    def mended(values: Column) -> Column:
+        each = F.transform(values, lambda value: _plain_decimal(value, text))
+        return F.when(F.concat_ws("", values).contains("E"), each).otherwise(values)
+
+    def named(values: Column) -> Column:
+        listed = F.when(text.contains("null"), F.json_object_keys(text)).alias(LISTED_KEYS)
+        return F.struct(*(values[index].alias(key) for index, key in enumerate(keys)), listed)
+
     def fields(parsed: Column) -> Column:
         whole = parsed[_BROKEN].isNull() & (parsed[_SEAL] == _seal(text))
-        listed = F.when(text.contains("null"), F.json_object_keys(text)).alias(LISTED_KEYS)
-        return F.when(whole, F.struct(*[_plain_decimal(parsed[key], text).alias(key) for key in keys], listed))
+        return F.when(whole, _bind(_bind(F.array(*(parsed[key] for key in keys)), mended), named))
 
     return _bind(F.from_json(_sealed_object(text, _seal(text)), schema, _STRICT), fields)
 

@@ -19,7 +19,7 @@ ENVELOPE_KEYS = ("event_type", "timestamp")
 def encode_events(events: DataFrame) -> DataFrame:
     """One UTF-8 JSON `message` for each typed event. Null columns are left out, and nothing is validated."""
     fields = [
-        (utc_iso_text(F.col(field.name)) if field.data_type == "timestamp_ntz" else F.col(field.name)).alias(field.source)
+        (utc_iso_text(F.col(field.name)) if field.is_time else F.col(field.name)).alias(field.source)
         for field in APP_EVENTS.fields
     ]
     return events.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}).cast("binary").alias("message"))

@@ -19,9 +19,9 @@ from strongroom.plans.layouts import (
     TOPIC_MESSAGES,
     TRACED_STG_EVENTS,
 )
-from strongroom.sources.database import Database, embedded_database
+from strongroom.sources.database import Database, given_or_embedded
 from strongroom.sources.inputs import read_for_parsing, read_table, read_tables, working_copy
-from strongroom.sources.scratch import scratch_folder
+from strongroom.sources.scratch import materialize, scratch_folder
 from strongroom.sources.topics import FolderTopic, Topic
 from strongroom.sources.warehouse import Warehouse
 
@@ -51,12 +51,12 @@ def stage_resume_from_offsets(spark: SparkSession, data_dir: str, group_id: str
 
 def stage_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Stage the topic in a relational database, by default an embedded one, and return the rows read back."""
-    database = database or embedded_database(spark)
-    stage_in_database(database, read_for_parsing(spark, data_dir, TOPIC_MESSAGES))
     keys = ("event_id", "city", "action_value")
-    return with_event(database.read(TRACED_STG_EVENTS), keys=keys).select(
-        *POSITION, "event_type", "event_dts", "is_processed", *map(event_text, keys)
-    )
+    with given_or_embedded(spark, database) as target:
+        stage_in_database(target, read_for_parsing(spark, data_dir, TOPIC_MESSAGES))
+        rows = with_event(target.read(TRACED_STG_EVENTS), keys=keys)
+        shown = rows.select(*POSITION, "event_type", "event_dts", "is_processed", *map(event_text, keys))
+        return materialize(shown, "database_stage")
 
 
 def stage_archive(spark: SparkSession, data_dir: str, before: datetime = ARCHIVE_BEFORE) -> DataFrame:

@@ -20,7 +20,12 @@ _PAID_LEVELS = ("basic", "premium")
 
 
 def score_churn(
-    actions: DataFrame, logins: DataFrame, profiles: DataFrame, cutoff: datetime, active_days: int = 28, quiet_days: int = 14
+    actions: DataFrame,
+    logins: DataFrame,
+    profiles: DataFrame,
+    cutoff: datetime,
+    active_days: int = 28,
+    quiet_days: int = 14,
 ) -> DataFrame:
     """For each user with an action in the `active_days` before `cutoff`: the chance of none in the `quiet_days` after.
 
@@ -40,7 +45,8 @@ def score_churn(
 
     examples, churners = past.agg(F.count("*"), F.count_if("churned")).first()
     if 0 < churners < examples:
-        model = LogisticRegression(regParam=0.01, maxIter=30).fit(past.withColumn("label", F.col("churned").cast("double")))
+        labelled = past.withColumn("label", F.col("churned").cast("double"))
+        model = LogisticRegression(regParam=0.01, maxIter=30).fit(labelled)
         scored = model.transform(present).withColumn("churn_score", vector_to_array("probability")[1])
     else:
         scored = present.withColumn("churn_score", F.lit((churners + 1) / (examples + 2)))

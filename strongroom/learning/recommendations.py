@@ -46,7 +46,8 @@ def recommend(actions: DataFrame, count: int = 10, refinements: int = 1, prior_u
         .withColumn("rank_no", F.row_number().over(best_first))
         .where(F.col("rank_no") <= count)
         .join(lookup(groups, sizes, "group", table_rows=users), "user_hk")
-        .select("user_hk", "rank_no", "content_hk", (F.col("support") / (F.col("members") + prior_users)).alias("score"))
+        .withColumn("score", F.col("support") / (F.col("members") + prior_users))
+        .select("user_hk", "rank_no", "content_hk", "score")
     )
 
 

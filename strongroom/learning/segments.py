@@ -20,9 +20,11 @@ def segment_users(actions: DataFrame, segments: int = 4, starts: int = 3) -> Dat
     shares = [(F.count_if(F.col("action_type") == kind) / F.count("*")).alias(name) for kind, name in _SHARES.items()]
     known = actions.dropna(subset=["user_hk"]).where(F.col("action_type").isin(*ACTION_TYPES))
     users = materialize(known.groupBy("user_hk").agg(F.count("*").alias("actions"), *shares), "mixes")
-    if users.isEmpty():
+    # Spark's k-means fails unless its start-up finds k different points, which it does at least one per step.
+    k = users.select(*_SHARES.values()).distinct().limit(segments).count()
+    if k < 2:
         return users.withColumn("segment_no", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*_SHARES.values())))
-    learners = [KMeans(k=segments, seed=seed, predictionCol="segment_no") for seed in range(starts)]
+    learners = [KMeans(k=k, initSteps=k, seed=seed, predictionCol="segment_no") for seed in range(starts)]
     models = side_by_side(actions.sparkSession, lambda learner: learner.fit(points), learners)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -40,9 +40,14 @@ def activity_summary(users: DataFrame, platforms: DataFrame, logins: DataFrame,
     presence = (
         user_events(logins, actions)
         .groupBy("user_hk")
-        .agg(F.count_distinct(F.col("event_dts").cast("date")).alias("active_days"), F.max("event_dts").alias("last_seen"))
+        .agg(
+            F.count_distinct(F.col("event_dts").cast("date")).alias("active_days"),
+            F.max("event_dts").alias("last_seen"),
+        )
     )
-    summary = users.join(login_totals, "user_hk", "left").join(action_totals, "user_hk", "left").join(presence, "user_hk", "left")
+    summary = users
+    for per_user in (login_totals, action_totals, presence):
+        summary = summary.join(per_user, "user_hk", "left")
     totals = ["logins", "actions", "contents", "purchases", "purchase_value", "active_days"]
     return (
         with_business_key(summary, HUB_PLATFORM, platforms, keys_like=logins)
@@ -99,5 +104,6 @@ def cohort_retention(logins: DataFrame) -> DataFrame:
         weeks.groupBy("cohort_week", week_no)
         .agg(F.count("*").alias("active_users"))
         .withColumn("cohort_users", F.max("active_users").over(Window.partitionBy("cohort_week")))
-        .selectExpr("cohort_week", "week_no", "cohort_users", "active_users", "active_users / cohort_users AS retention")
+        .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
+        .select("cohort_week", "week_no", "cohort_users", "active_users", "retention")
     )

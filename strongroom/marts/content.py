@@ -36,7 +36,7 @@ def funnel(actions: DataFrame) -> DataFrame:
         F.max(time_of("purchase")).alias("last_purchase"),
     )
     viewed = materialize(journeys.dropna(subset=["first_view"]), "journeys")
-    clicks = steps.where("action_type = 'click'").select(*_PAIR, "event_dts")
+    clicks = steps.where("action_type = 'click'").select("action_hk", *_PAIR, "event_dts")
     buyers = (
         lookup(clicks, viewed.where("first_view <= last_click AND first_view <= last_purchase"), _PAIR, "inner")
         .where("event_dts BETWEEN first_view AND last_purchase")
@@ -106,7 +106,8 @@ def centrality(actions: DataFrame, iterations: int = 20) -> DataFrame:
 def purchase_communities(actions: DataFrame) -> DataFrame:
     """Users and items connected through purchases, each with its component's least user and size."""
     edges = _purchases(actions).select(
-        F.concat(F.lit(_USER_MARK), "user_hk").alias("source"), F.concat(F.lit(_CONTENT_MARK), "content_hk").alias("target")
+        F.concat(F.lit(_USER_MARK), "user_hk").alias("source"),
+        F.concat(F.lit(_CONTENT_MARK), "content_hk").alias("target"),
     )
     nodes = connected_components(edges).select(
         F.when(F.col("node").startswith(_USER_MARK), "user").otherwise("content").alias("node_type"),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.hashing import hash_key
 from strongroom.functions.times import seconds_between, week_start
 from strongroom.operators.stacking import stack
 from strongroom.plans.events import event_text, with_event
@@ -29,21 +28,30 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
 def active_user_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct users per day, week and month, from the daily sketches alone."""
     starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.trunc("day", "month")}
-    periods = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()))
+    periods = F.array(
+        *(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items())
+    )
     return (
         sketches.select(F.inline(periods), "link_rows", "sketch")
         .groupBy("grain", "period_start")
-        .agg(F.sum("link_rows").alias("link_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users_estimate"))
+        .agg(
+            F.sum("link_rows").alias("link_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users_estimate"),
+        )
     )
 
 
 def delay_quantiles(links: dict[Link, DataFrame]) -> DataFrame:
     """Per link and week of loading, percentiles of the seconds from an event to its load."""
-    times = stack("link_table", {link.name: rows.select("event_dts", "load_dts").dropna() for link, rows in links.items()})
+    times = stack("link_table", {link.name: rows.select("event_dts", "load_dts") for link, rows in links.items()})
     delay = seconds_between(F.col("event_dts"), F.col("load_dts"))
     return (
-        times.groupBy("link_table", week_start(F.col("load_dts")).alias("load_week"))
-        .agg(F.count("*").alias("row_count"), F.percentile_approx(delay, [0.5, 0.95, 0.99], _QUANTILE_ACCURACY).alias("at"))
+        times.dropna()
+        .groupBy("link_table", week_start(F.col("load_dts")).alias("load_week"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.percentile_approx(delay, [0.5, 0.95, 0.99], _QUANTILE_ACCURACY).alias("at"),
+        )
         .selectExpr("link_table", "load_week", "row_count", "at[0] AS p50", "at[1] AS p95", "at[2] AS p99")
     )
 
@@ -70,4 +78,4 @@ def dominant_keys(rows: DataFrame, columns: list[str], min_share: float = 0.01)
 def offered_link_keys(stage_rows: DataFrame, link: Link) -> DataFrame:
     """The keys that stage rows would give a link, unvalidated, with the number of `stage_rows` for each."""
     events = with_event(stage_rows.where(link.takes()), keys=("event_id",)).where(event_text("event_id").isNotNull())
-    return events.groupBy(hash_key(event_text("event_id")).alias(link.hash_column)).agg(F.count("*").alias("stage_rows"))
+    return events.groupBy(link.hash()).agg(F.count("*").alias("stage_rows"))

@@ -43,7 +43,8 @@ def action_totals(actions: DataFrame, profiles: DataFrame) -> DataFrame:
     The cube multiplies its input by eight, so it gets one row per user and combination rather than per action.
     """
     dimensions = ["action_type", "subscription_level", "city"]
-    valued = actions.select("action_hk", "user_hk", "action_type", "event_dts", to_number(F.col("action_value")).alias("value"))
+    value = to_number(F.col("action_value")).alias("value")
+    valued = actions.select("action_hk", "user_hk", "action_type", "event_dts", value)
     per_user = (
         _with_profile(valued, profiles)
         .groupBy("action_type", "version.subscription_level", "version.city", "user_hk")
@@ -67,7 +68,8 @@ def actions_by_login(actions: DataFrame, logins: DataFrame, platforms: DataFrame
         "user_hk", F.col("event_dts").alias("login_dts"), "login_hk", "platform_name"
     )
     facts = actions.select("action_hk", "user_hk", "event_dts")
-    matched = as_of_join(facts, named, "user_hk", time="event_dts", fact_id="action_hk", since=("login_dts", "login_hk"))
+    latest = ("login_dts", "login_hk")
+    matched = as_of_join(facts, named, "user_hk", time="event_dts", fact_id="action_hk", since=latest)
     return matched.select(*facts.columns, "version.login_hk", "version.login_dts", "version.platform_name")
 
 
@@ -81,7 +83,8 @@ def logins_per_release(logins: DataFrame, releases: DataFrame, platforms: DataFr
         fact_id="login_hk",
         since=IN_FORCE_ORDER,
     )
-    group = [F.col("event_dts").cast("date").alias("event_date"), "platform_hk", "version.current_version", "version.is_stable"]
+    event_date = F.col("event_dts").cast("date").alias("event_date")
+    group = [event_date, "platform_hk", "version.current_version", "version.is_stable"]
     daily = matched.groupBy(*group).agg(F.count("*").alias("logins"), F.count_distinct("user_hk").alias("users"))
     return with_business_key(daily, HUB_PLATFORM, platforms, keys_like=logins).select(
         "event_date", "platform_hk", "current_version", "is_stable", "platform_name", "logins", "users"

@@ -68,7 +68,10 @@ def daily_subscribers(profiles: DataFrame, first: date, last: date) -> DataFrame
     of days are counted together before the stretch is spread over its days.
     """
     dated = profiles.where(F.col("valid_from") <= time_literal(datetime.combine(last, time.max))).select(
-        "user_hk", F.greatest(F.col("valid_from").cast("date"), F.lit(first)).alias("since"), "subscription_level", *IN_FORCE_ORDER
+        "user_hk",
+        F.greatest(F.col("valid_from").cast("date"), F.lit(first)).alias("since"),
+        "subscription_level",
+        *IN_FORCE_ORDER,
     )
     next_change = F.lead("since").over(Window.partitionBy("user_hk").orderBy("since"))
     return (

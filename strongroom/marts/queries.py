@@ -31,7 +31,9 @@ def current_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.user_dimension(*read_tables(spark, data_dir, HUB_USER, SAT_USER_PROFILE))
 
 
-def profile_point_in_time(spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_MONDAY) -> DataFrame:
+def profile_point_in_time(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_MONDAY
+) -> DataFrame:
     """Store and return a weekly table that points each user to the satellite row then in force."""
     users, satellite = read_tables(spark, data_dir, HUB_USER, SAT_USER_PROFILE)
     return materialize(profiles.point_in_time(users, satellite, first, last), "profile_point_in_time")

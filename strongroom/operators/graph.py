@@ -34,14 +34,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         return salted_join(links, values, ["source"], "inner", hot)
 
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = by_source(edges, outgoing).select("source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
+    share = damping * F.col("weight") / F.col("outgoing")
+    shares = by_source(edges, outgoing).select("source", "target", share.alias("share"))
     shares = materialize(shares, "shares")
 
     walk = nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))
     stored, unstored = [walk], []
     for step in range(1, iterations + 1):
         moved = by_source(shares, walk.selectExpr("node AS source", "mass"))
-        walk = moved.groupBy(F.col("target").alias("node")).agg(F.expr("sum(mass * share) AS mass"), F.lit(step).alias("step"))
+        arrived = moved.groupBy(F.col("target").alias("node")).agg(F.expr("sum(mass * share) AS mass"))
+        walk = arrived.withColumn("step", F.lit(step))
         unstored.append(walk)
         if len(unstored) == _STEPS_PER_TABLE or step == iterations:
             stored.append(materialize(union_all(unstored), "walks"))
@@ -68,7 +70,7 @@ def _walk_weights(totals: dict[int, float], node_count: int, iterations: int) ->
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` at an end of an undirected (`source`, `target`) edge, with the least node of its `component`.
+    """Each `node` that a (`source`, `target`) edge ties to another, with the least node of its `component`.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     It rewires the edges, never adding any, until each component is a star around its least node. That takes

@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.lookup import fits_broadcast
-
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row in `order`, nulls first. Every task reduces its own rows before the shuffle."""
@@ -18,17 +16,19 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, F.max_by)
 
 
-def absent_rows(offered: DataFrame, stored: DataFrame, key: Sequence[str], offered_rows: int | None = None) -> DataFrame:
+def absent_rows(
+    offered: DataFrame, stored: DataFrame, key: Sequence[str], few_keys: DataFrame | None = None
+) -> DataFrame:
     """The offered rows whose key `stored` lacks. Keys are unique and not null on both sides.
 
-    A stored table grows for ever, and an anti-join can broadcast only that side. If `offered_rows`, an upper
-    bound, is small, the offered keys are broadcast to pick out their matches instead, so the stored keys are
-    scanned but never shuffled.
+    A stored table grows for ever, and an anti-join can broadcast only that side. A caller that has checked
+    that the offered keys fit a broadcast passes them as `few_keys`. They then pick out their matches, so the
+    stored keys are scanned but never shuffled.
     """
     key = list(key)
     known = stored.select(key)
-    if offered_rows is not None and fits_broadcast(offered.sparkSession, offered_rows):
-        known = F.broadcast(known.join(F.broadcast(offered.select(key)), key, "left_semi"))
+    if few_keys is not None:
+        known = F.broadcast(known.join(F.broadcast(few_keys.select(key)), key, "left_semi"))
     return offered.join(known, key, "left_anti")
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.skew import hot_keys, key_code
 
-# The most rows that the library broadcasts. They hold hashes and short attributes: about 100 bytes each.
+# The most rows that the library broadcasts. They hold hashes and short attributes: about `ROW_BYTES` each.
 MAX_BROADCAST_ROWS_SETTING = "spark.strongroom.maxBroadcastRows"
 _DEFAULT_MAX_BROADCAST_ROWS = 500_000
+ROW_BYTES = 100
 
 
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:

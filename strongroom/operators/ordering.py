@@ -8,7 +8,7 @@ plain window.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -88,13 +88,21 @@ def _running(
     )
 
 
+class _Cuts(NamedTuple):
+    """Where hot keys are cut: a sorted array of `count` positions, and whether a row's key has any."""
+
+    positions: Column
+    count: int
+    is_hot: Column
+
+
 @dataclass(frozen=True)
 class Ordering:
     """Each `key`'s rows in ascending `order`. An empty key orders the whole table."""
 
     key: tuple[str, ...]
     order: tuple[str, ...]
-    slice_number: Column | None = None
+    cuts: _Cuts | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
@@ -102,59 +110,52 @@ class Ordering:
 
         Cuts follow all columns of `order`, so a burst of rows with one and the same time is split too.
         """
-        position = F.struct(key_code(key).alias("_code"), *order)
-        found = probe(rows.select(position.alias("cut")))
+        uncut = cls(tuple(key), tuple(order))
+        found = probe(rows.select(*key, *order))
         if found is None:
-            return cls(tuple(key), tuple(order))
+            return uncut
         sample, per_slice = found
+        positions = sample.select(uncut._position().alias("cut"))
         rank = F.row_number().over(Window.partitionBy("cut._code").orderBy("cut"))
-        picked = sample.withColumn("rank", rank).where(F.pmod("rank", F.lit(per_slice)) == 0)
+        picked = positions.withColumn("rank", rank).where(F.pmod("rank", F.lit(per_slice)) == 0)
         cuts = sorted(picked.select("cut._code", "rank", F.to_json("cut", _EXACT_TIMES)).collect())
         if not cuts:
-            return cls(tuple(key), tuple(order))
+            return uncut
         as_json = F.lit("[" + ",".join(text for _, _, text in cuts) + "]")
-        sorted_cuts = F.from_json(as_json, ArrayType(sample.schema["cut"].dataType), _EXACT_TIMES)
-        is_hot = key_code(key).isin({code for code, _, _ in cuts})
-        return cls(tuple(key), tuple(order), F.when(is_hot, _count_below(sorted_cuts, len(cuts), position)))
+        constant = F.from_json(as_json, ArrayType(positions.schema["cut"].dataType), _EXACT_TIMES)
+        return replace(uncut, cuts=_Cuts(constant, len(cuts), key_code(key).isin({code for code, _, _ in cuts})))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add a column for each scan. Successive calls on the same rows share one shuffle."""
-        if self.slice_number is None:
-            whole = list(self.key) or [key_code(self.key)]
-            return rows.withColumns({name: s.within(_window(whole, self.order, s)) for name, s in scans.items()})
-        if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self.slice_number)
+        whole_key = list(self.key) or [key_code(self.key)]
+        if self.cuts is None:
+            return rows.withColumns({name: s.within(_window(whole_key, self.order, s)) for name, s in scans.items()})
+
+        rows = rows if _SLICE in rows.columns else self._sliced(rows)
         own_slice = F.struct(*self.key, _SLICE)
-        position = F.struct(*self.order)
-        inherited = (
-            rows.where(F.col(_SLICE).isNotNull())
-            .groupBy(*self.key, _SLICE)
-            .agg(*(s.summary(position).alias(f"_{name}") for name, s in scans.items()))
-            .select(
-                own_slice.alias("_heir"),
-                *(
-                    s.inherited(F.col(f"_{name}"), _window([key_code(self.key), *self.key], [_SLICE], s)).alias(f"_{name}")
-                    for name, s in scans.items()
-                ),
-            )
-        )
+        summaries, legacies, results = [], [], {}
+        for name, scan in scans.items():
+            in_slice = _window([*self.key, _SLICE], self.order, scan)
+            summaries.append(scan.summary(F.struct(*self.order)).alias(f"_{name}"))
+            legacies.append(scan.inherited(F.col(f"_{name}"), _window(whole_key, [_SLICE], scan)).alias(f"_{name}"))
+            results[name] = scan.combined(scan.within(in_slice), F.col(f"_{name}"), in_slice)
+        slices = rows.where(self.cuts.is_hot).groupBy(*self.key, _SLICE).agg(*summaries)
+        inherited = slices.select(own_slice.alias("_heir"), *legacies)
         joined = rows.join(F.broadcast(inherited), own_slice == F.col("_heir"), "left")
-        windows = {name: _window([*self.key, _SLICE], self.order, s) for name, s in scans.items()}
-        columns = {
-            name: s.combined(s.within(windows[name]), F.col(f"_{name}"), windows[name]) for name, s in scans.items()
-        }
-        return joined.withColumns(columns).drop(*inherited.columns)
-
-
-def _window(partition: Sequence[Column | str], order: Sequence[str], scan: Scan) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*map(F.desc if scan.backwards else F.asc, order))
+        return joined.withColumns(results).drop(*inherited.columns)
 
+    def _position(self) -> Column:
+        return F.struct(key_code(self.key).alias("_code"), *self.order)
 
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are less than `value`, by binary search."""
-    steps = F.array(*(F.lit(2**power) for power in reversed(range(length.bit_length()))))
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Number a hot row's slice by the cuts below it. This is a binary search, one projection per step."""
+        rows = rows.withColumns({_SLICE: F.lit(0), "_position": F.when(self.cuts.is_hot, self._position())})
+        for power in reversed(range(self.cuts.count.bit_length())):
+            further = F.col(_SLICE) + 2**power
+            is_below = F.col("_position") > F.get(self.cuts.positions, further - 1)
+            rows = rows.withColumn(_SLICE, F.when(is_below, further).otherwise(F.col(_SLICE)))
+        return rows.drop("_position")
 
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, below + step - 1) < value, below + step).otherwise(below)
 
-    return F.aggregate(steps, F.lit(0), advance)
+def _window(partition: Sequence[Column | str], order: Sequence[str], scan: Scan) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*map(F.desc if scan.backwards else F.asc, order))

@@ -55,9 +55,9 @@ def _pairs_by_blocks(baskets: DataFrame, block_items: int) -> DataFrame:
     counts = baskets.groupBy("owner").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
     placed = lookup(baskets, counts, "owner").withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")))
     every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    left = placed.select("owner", F.col("block").alias("block_a"), every_block.alias("block_b"), F.col("item").alias("item_a"))
-    right = placed.select("owner", every_block.alias("block_a"), F.col("block").alias("block_b"), F.col("item").alias("item_b"))
     cell = ["owner", "block_a", "block_b"]
+    left = placed.select("owner", "block", every_block, "item").toDF(*cell, "item_a")
+    right = placed.select("owner", every_block, "block", "item").toDF(*cell, "item_b")
     # The join's output is far larger than its input, so the tasks mustn't be merged by their input size.
     tasks = task_count(baskets.sparkSession)
     return left.repartition(tasks, *cell).join(right.hint("shuffle_hash"), cell).where("item_a < item_b")

@@ -9,7 +9,9 @@ from strongroom.functions.times import OPEN_END, time_literal
 from strongroom.operators.ordering import Ordering, following, previous, running_sum
 
 
-def build_versions(observations: DataFrame, key: str, ties: Sequence[str], counts_as: Column | None = None) -> DataFrame:
+def build_versions(
+    observations: DataFrame, key: str, ties: Sequence[str], counts_as: Column | None = None
+) -> DataFrame:
     """Keep each observation that changes its key's `hash_diff`; add `version_no`, `valid_to` and `is_active`.
 
     Observations are ordered by `valid_from`, which isn't null, then by `ties`. To carry on from a stored

@@ -42,6 +42,11 @@ def _parsed_event(source: str, keys: tuple[str, ...]) -> Column:
     return F.explode_outer(F.array(object_fields(F.col(source), keys))).alias("event")
 
 
+def narrowed_event(keys: tuple[str, ...]) -> Column:
+    """The column `event` with only some of its keys, for storing."""
+    return F.struct(*map(event_text, (*keys, LISTED_KEYS))).alias("event")
+
+
 def event_text(key: str) -> Column:
     """A top-level key's value as text; null if the key is absent or holds JSON null."""
     return F.col(f"event.`{key}`")

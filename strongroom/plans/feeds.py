@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from strongroom.functions.conversions import convert
 from strongroom.functions.hashing import hash_diff, hash_key
 from strongroom.functions.times import OPEN_END, time_literal, utc_now
-from strongroom.operators.keys import first_per_key
 from strongroom.plans.events import event_text, event_time, event_value, has_key
 from strongroom.plans.layouts import Field, Layout, hash_field, time_field
 
@@ -54,6 +53,8 @@ class VaultTable(ABC):
     """An insert-only table that events feed."""
 
     name: str
+    hubs: tuple["Hub", ...]
+    precedence: ClassVar[tuple[str, ...]] = ("id",)
 
     @property
     @abstractmethod
@@ -92,10 +93,9 @@ class VaultTable(ABC):
         """The columns that come from the load."""
         return {"load_dts": time_literal(stamp.load_time), "rec_src": F.lit(stamp.record_source)}
 
-    def first_offers(self, events: DataFrame) -> DataFrame:
-        """One row for each key that `events` offer, from the first of them to arrive."""
-        offers = events.where(self.takes()).select(*self.values(), "id")
-        return first_per_key(offers, self.key, ["id"]).drop("id")
+    def offers(self, events: DataFrame) -> DataFrame:
+        """The rows that `events` offer. Of those that share a key, the first by `precedence` is to be stored."""
+        return events.where(self.takes()).select(*self.values(), *self.precedence)
 
 
 @dataclass(frozen=True)
@@ -106,6 +106,10 @@ class Hub(VaultTable):
     hash_column: str
     business_key: Field
 
+    hubs = ()
+    # The spelling decides the whole row, so it doesn't matter which event offers it first.
+    precedence = ()
+
     @property
     def layout(self) -> Layout:
         fields = (hash_field(self.hash_column), self.business_key, *_AUDIT_FIELDS)
@@ -129,8 +133,7 @@ class Hub(VaultTable):
         key = self.business_key.source
         return [Rule(key, "null_value", event_text(key).isNull()), *_value_rules(self.business_key)]
 
-    def first_offers(self, events: DataFrame) -> DataFrame:
-        # The spelling decides the whole row, so arrival doesn't matter and only distinct ones are hashed.
+    def offers(self, events: DataFrame) -> DataFrame:
         spellings = events.where(self.takes()).select(event_text(self.business_key.source).alias("spelling"))
         return spellings.distinct().select(
             hash_key(F.col("spelling")).alias(self.hash_column),
@@ -161,12 +164,16 @@ class Link(VaultTable):
         fields = (*(hub.business_key for hub in self.hubs), *self.facts)
         return ("event_id", "timestamp", *(field.source for field in fields))
 
+    def hash(self) -> Column:
+        """The key of the link row that an event makes."""
+        return hash_key(event_text("event_id")).alias(self.hash_column)
+
     def takes(self) -> Column:
         return F.col("event_type") == self.event_type
 
     def values(self) -> list[Column]:
         return [
-            hash_key(event_text("event_id")).alias(self.hash_column),
+            self.hash(),
             *(hub.hash() for hub in self.hubs),
             *map(event_value, self.facts),
             event_time().alias(self.time_column),

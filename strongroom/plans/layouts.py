@@ -36,6 +36,10 @@ class Field:
     def source(self) -> str:
         return self.json_key or self.name
 
+    @property
+    def is_time(self) -> bool:
+        return self.data_type == "timestamp_ntz"
+
 
 @dataclass(frozen=True)
 class Layout:

@@ -1,6 +1,6 @@
 """The vault's constraints, checked on parsed events before anything is deduplicated or written."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache, reduce
 from operator import or_
 
@@ -56,6 +56,15 @@ def loadable_events(stage: DataFrame) -> DataFrame:
     return with_event(stage, keys=keys_read_by(*REGULAR_TABLES)).where(is_loadable())
 
 
+def offered_keys(stage: DataFrame, tables: Iterable[VaultTable]) -> DataFrame:
+    """Each loadable stage row once for every table that it feeds, with that `vault_table` and the `row_key`."""
+    offers = [
+        F.when(table.takes(), F.struct(F.lit(table.name).alias("vault_table"), table.offered_key().alias("row_key")))
+        for table in tables
+    ]
+    return loadable_events(stage).select(*stage.columns, F.inline(F.array(*offers))).dropna(subset=["vault_table"])
+
+
 def events_feeding(stage: DataFrame, table: VaultTable) -> DataFrame:
     """The loadable stage rows that `table` takes and that meet its own rules too, parsed."""
     tables = tuple(dict.fromkeys((*REGULAR_TABLES, table)))

@@ -1,7 +1,10 @@
 """Small file operations through Hadoop, so that they work on every file system that Spark can read."""
 
 import re
+import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path = path.rstrip("/")
@@ -25,36 +28,40 @@ class Folder:
         depth = pattern.count("/") + 1
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
-    def entry_count(self) -> int:
-        return len(self._files.listStatus(self._root))
+    def size(self, name: str = ".") -> int:
+        return self._files.getContentSummary(self._inside(name)).getLength()
 
-    def size(self) -> int:
-        return self._files.getContentSummary(self._root).getLength()
+    def row_groups(self, name: str) -> int | None:
+        """How many tasks can share a Parquet file; None if `name` isn't a single file."""
+        if not self._files.isFile(self._inside(name)):
+            return None
+        reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(self._files.getConf(), self._inside(name))
+        with closing(reader):
+            return reader.getRowGroups().size()
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._inside(name))
-        try:
+        with closing(self._files.open(self._inside(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_once(self, name: str, text: str = "") -> None:
         """Create a small file. One that is there already stays as it is."""
-        if self.exists(name):
-            return
-        stream = self._files.create(self._inside(name), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def make_temporary(self, name: str) -> str:
-        """Make a new sub-folder that is removed when this application ends, and return its path."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._files.mkdirs(self._inside(name))
-        self._files.deleteOnExit(self._inside(name))
-        return f"{self.path}/{name}"
-
-    def _inside(self, name: str):
+        if not self.exists(name):
+            with closing(self._files.create(self._inside(name), False)) as stream:
+                stream.write(text.encode())
+
+    def _inside(self, name: str) -> JavaObject:
         return self._path_class(self._root, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder with a random name that this object makes. No other kind of folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

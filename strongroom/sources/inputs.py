@@ -11,13 +11,13 @@ from strongroom.plans.layouts import STG_EVENTS, Layout
 from strongroom.sources.files import Folder
 from strongroom.sources.warehouse import Warehouse, layout_of
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_WORTH_SPREADING_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Layout | VaultTable) -> DataFrame:
     if Folder(spark, data_dir).exists(table.name):
         return Warehouse(spark, data_dir).table(table).read().select(layout_of(table).columns)
-    return spark.read.schema(layout_of(table).schema).parquet(_export_path(data_dir, table.name))
+    return spark.read.schema(layout_of(table).schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Layout | VaultTable) -> list[DataFrame]:
@@ -29,14 +29,14 @@ def read_vault(spark: SparkSession, data_dir: str, *tables: VaultTable) -> dict[
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    """A table of JSON, spread over all cores if it is an export with too few row groups to occupy them.
+    """A table of JSON, spread over all cores if it is a single file that would leave most of them idle.
 
-    Parsing costs several times what this shuffle does. A table large enough to be split is left alone.
+    Parsing costs several times what this shuffle does. Any table that Spark can split is left alone.
     """
     rows = read_table(spark, data_dir, layout)
-    export = Folder(spark, _export_path(data_dir, layout.name))
+    folder, export = Folder(spark, data_dir), f"{layout.name}.parquet"
     cores = spark.sparkContext.defaultParallelism
-    if export.exists() and export.entry_count() < cores and export.size() < cores * _ROW_GROUP_BYTES:
+    if (folder.row_groups(export) or cores) < cores / 2 and folder.size(export) > _WORTH_SPREADING_BYTES:
         return rows.repartition(cores, *layout.key)
     return rows
 
@@ -47,7 +47,3 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Layout | VaultTabl
     readers = {table: read_for_parsing if table == STG_EVENTS else read_table for table in tables}
     warehouse.import_tables({table: read(spark, data_dir, table) for table, read in readers.items()})
     return warehouse
-
-
-def _export_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"

@@ -1,16 +1,20 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.session import is_local
-from strongroom.sources.files import Folder
+from strongroom.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -23,8 +27,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder inside the shared one, kept until this application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"strongroom-{purpose}-{uuid.uuid4().hex}")
+    """A new folder inside the shared one, kept until the `scratch_scope` or else the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), f"strongroom-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block when it ends, so that a service doesn't pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -5,8 +5,11 @@ Nothing is ever renamed, overwritten or deleted, so this is as safe on an object
 reader that has listed the parts keeps a fixed view. A table has one appending job at a time.
 """
 
+import math
+import re
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strongroom.operators.keys import absent_rows, first_per_key, last_per_key
+from strongroom.operators.lookup import ROW_BYTES, fits_broadcast
 from strongroom.plans.layouts import Field, Layout
 from strongroom.session import cached
 from strongroom.sources.files import Folder
+from strongroom.sources.scratch import scratch_scope
 
 
 class Part(NamedTuple):
@@ -57,10 +62,13 @@ class Table:
 
     def parts(self) -> list[Part]:
         """The parts that make up the table now, oldest first."""
-        current: list[Part] = []
+        current = []
+        replaced_from = math.inf
         for part in reversed(self.flagged("SUCCESS")):
-            if not current or part.last < current[-1].first:
+            if part.last < replaced_from:
                 current.append(part)
+                if part.revision:
+                    replaced_from = part.first
         return current[::-1]
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
@@ -82,6 +90,8 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "") -> Part:
         """Add `rows` as one part. An append with a `label` happens once, however often it is repeated."""
+        if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
+            raise ValueError(f"A label becomes part of a folder's name, which {label!r} can't")
         written = self.flagged("SUCCESS")
         for part in written:
             if label and part.label == label and not part.revision:
@@ -89,16 +99,21 @@ class Table:
         number = written[-1].last + 1 if written else 1
         return self._write(rows, Part(number, 0, number, _attempt(), label))
 
-    def append_absent(self, rows: DataFrame, order: Sequence[str] = ()) -> Part:
-        """Add the rows whose key the table lacks. If keys repeat among `rows`, `order` picks the first."""
+    def append_absent(
+        self, rows: DataFrame, order: Sequence[str] = (), label: str = "", at_most: int | None = None
+    ) -> Part:
+        """Add the rows whose key the table lacks. If keys repeat among `rows`, `order` picks the first.
 
-        def one_per_key(offered: DataFrame) -> DataFrame:
-            return first_per_key(offered, self.layout.key, order) if order else offered
-
-        if not self.parts():
-            return self.append(one_per_key(rows))
-        with cached(rows):
-            return self.append(absent_rows(one_per_key(rows), self.read(), self.layout.key, rows.count()))
+        How a large table is best compared depends on the number of `rows`; they are counted unless `at_most`
+        gives a bound.
+        """
+        is_small = not self.folder.exists() or fits_broadcast(self.spark, self.folder.size() // ROW_BYTES)
+        if at_most is None and not is_small:
+            with cached(rows):
+                return self.append_absent(rows, order, label, rows.count())
+        few_keys = None if is_small or not fits_broadcast(self.spark, at_most) else rows
+        offered = first_per_key(rows, self.layout.key, order) if order else rows
+        return self.append(absent_rows(offered, self.read(), self.layout.key, few_keys), label)
 
     def rewrite(self, parts: Sequence[Part], rows: DataFrame) -> Part:
         """Put `rows` in the place of a run of neighbouring parts, in one step."""
@@ -108,6 +123,13 @@ class Table:
         revision = max(part.revision for part in parts) + 1
         return self._write(rows, Part(last.last, revision, first.first, _attempt(), last.label))
 
+    def compact(self, small_bytes: int = 1 << 30) -> None:
+        """Fold the latest run of small parts, such as a day of five-minute loads leaves, into one."""
+        latest_first = reversed(self.parts())
+        small = sorted(takewhile(lambda part: self.folder.size(part.folder) < small_bytes, latest_first))
+        if len(small) > 1:
+            self.rewrite(small, self.read(small).hint("rebalance"))
+
     def parts_between(self, first: Part, last: Part) -> list[Part]:
         return [part for part in self.parts() if first <= part <= last]
 
@@ -180,7 +202,8 @@ class UpsertTable:
         covered = int(applied[-1].label) if applied else 0
         fresh = [part for part in log.parts() if part.last > covered]
         if fresh:
-            self.upsert(changes_for(log.read(fresh)), str(fresh[-1].last))
+            with scratch_scope():
+                self.upsert(changes_for(log.read(fresh)), str(fresh[-1].last))
 
     def _current(self, parts: Sequence[Part], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         rows = self.changes.read_with_part(parts)

@@ -4,6 +4,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,3 +103,11 @@ class FolderTopic:
     def read_stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(TOPIC_MESSAGES.schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.option("recursiveFileLookup", True).parquet(f"{self._log.folder.path}/part=*")
+
+
+def open_topic(spark: SparkSession, location: str) -> Topic:
+    """The topic at `kafka://HOST:PORT/NAME`, or in any other location, which is taken as a folder."""
+    address = urlsplit(location)
+    if address.scheme == "kafka":
+        return KafkaTopic(spark, address.netloc, address.path.strip("/"))
+    return FolderTopic(spark, location)

@@ -65,8 +65,14 @@ class Warehouse:
         return Table(self.spark, self.path_of(table.name), layout_of(table))
 
     def import_tables(self, rows: Mapping[Layout | VaultTable, DataFrame]) -> None:
-        """Take over existing rows unchanged. Each table is imported once, however often this runs."""
-        side_by_side(self.spark, lambda table: self.table(table).append(rows[table], _IMPORT), rows)
+        """Start tables from existing rows, unchanged. A table that has rows already is left as it is."""
+
+        def start(table: Layout | VaultTable) -> None:
+            stored = self.table(table)
+            if not stored.parts() or stored.read().isEmpty():
+                stored.append(rows[table], _IMPORT)
+
+        side_by_side(self.spark, start, rows)
 
     def read_vault(self, tables: Sequence[VaultTable] = ALL_TABLES) -> dict[VaultTable, DataFrame]:
         return {table: self.table(table).read() for table in tables}

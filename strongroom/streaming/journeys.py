@@ -22,7 +22,13 @@ from strongroom.streaming.job import StreamJob
 
 _EVENTS = Layout(
     "events",
-    (EVENT_TYPE, hash_field("event_hk"), hash_field("user_hk"), time_field("event_dts"), Field("is_purchase", "boolean")),
+    (
+        EVENT_TYPE,
+        hash_field("event_hk"),
+        hash_field("user_hk"),
+        time_field("event_dts"),
+        Field("is_purchase", "boolean"),
+    ),
     ("event_type", "event_hk"),
 )
 
@@ -134,7 +140,12 @@ class LoginConversions(_JourneyJob):
         near = lookup(logged, nearby, ["user_hk", "stretch"], "inner", table_rows=3 * causes.count())
         near = materialize(near.where("is_purchase OR is_recounted"), "conversions")
         counted = count_following(
-            near.where(_is_login()), near.where("is_purchase"), "user_hk", time="event_dts", anchor_id="event_hk", within=self.span
+            near.where(_is_login()),
+            near.where("is_purchase"),
+            "user_hk",
+            time="event_dts",
+            anchor_id="event_hk",
+            within=self.span,
         )
         return counted.toDF(*self.layout.columns)
 

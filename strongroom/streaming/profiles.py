@@ -7,7 +7,16 @@ from strongroom.ingest.messages import loadable_messages
 from strongroom.marts.profiles import latest_profiles
 from strongroom.operators.lookup import lookup
 from strongroom.plans.events import event_text, event_value
-from strongroom.plans.layouts import ARRIVAL, POSITION, POSITION_FIELDS, Field, Layout, hash_field, number_field, time_field
+from strongroom.plans.layouts import (
+    ARRIVAL,
+    POSITION,
+    POSITION_FIELDS,
+    Field,
+    Layout,
+    hash_field,
+    number_field,
+    time_field,
+)
 from strongroom.plans.model import HUB_CONTENT, HUB_USER, LINK_ACTION, SAT_USER_PROFILE
 from strongroom.session import cached
 from strongroom.sources.scratch import materialize

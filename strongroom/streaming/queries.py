@@ -32,7 +32,10 @@ def publish_and_stage(
     topic = topic or FolderTopic(spark, scratch_folder(spark, "topic"))
     publish_and_consume(read_table(spark, data_dir, APP_EVENTS), topic, warehouse)
     own = {"event_type": F.col("event_type"), "event_ts": F.col("event_dts")}
-    decoded = [own.get(field.name, event_text(field.source).cast(field.data_type).alias(field.name)) for field in APP_EVENTS.fields]
+    decoded = [
+        own.get(field.name, event_text(field.source).try_cast(field.data_type).alias(field.name))
+        for field in APP_EVENTS.fields
+    ]
     return with_event(warehouse.stage.read()).select(*decoded, "is_processed")
 
 
@@ -57,7 +60,8 @@ def live_vault_service(spark: SparkSession, data_dir: str, database: Database |
     warehouse = working_copy(spark, data_dir, STG_EVENTS, *REGULAR_TABLES)
     service = VaultService(warehouse, database=database)
     service.load()
-    service.replay(unread(*read_tables(spark, data_dir, TOPIC_MESSAGES, CONSUMER_OFFSETS), STAGE_LOADER_GROUP), min_batches=2)
+    messages, commits = read_tables(spark, data_dir, TOPIC_MESSAGES, CONSUMER_OFFSETS)
+    service.replay(unread(messages, commits, STAGE_LOADER_GROUP), min_batches=2)
     return run_log(warehouse, REGULAR_TABLES)
 
 
@@ -65,7 +69,8 @@ def stream_link_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the stored links; return each offered key with its deliveries and its one link row."""
     warehouse = working_copy(spark, data_dir, *LINKS)
     stage = _replayed(VaultService(warehouse, LINKS), data_dir)
-    return stack("link_table", {link.name: link_deliveries(stage, link, warehouse.read_since_import(link)) for link in LINKS})
+    deliveries = {link.name: link_deliveries(stage, link, warehouse.read_since_import(link)) for link in LINKS}
+    return stack("link_table", deliveries)
 
 
 def stream_late_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.ingest.messages import ENVELOPE_KEYS, stageable
-from strongroom.operators.keys import absent_rows
 from strongroom.operators.stacking import union_all
 from strongroom.plans.events import event_text
 from strongroom.plans.layouts import EVENT_TYPE, Layout, hash_field, number_field, time_field
+from strongroom.plans.model import LOAD_INTERVAL
 from strongroom.session import cached
 from strongroom.sources.tables import Table, UpsertTable
 from strongroom.sources.warehouse import Warehouse
@@ -26,7 +26,9 @@ class EventCounts(StreamJob):
 
     name = "event_counts"
 
-    def __init__(self, warehouse: Warehouse, window: timedelta = timedelta(minutes=5), late_after: timedelta = timedelta(minutes=5)):
+    def __init__(
+        self, warehouse: Warehouse, window: timedelta = timedelta(minutes=5), late_after: timedelta = LOAD_INTERVAL
+    ):
         super().__init__(warehouse)
         self.window = window
         self.late_after = late_after
@@ -34,7 +36,8 @@ class EventCounts(StreamJob):
         self.counts = UpsertTable(self.spark, f"{self.path}/counts", _COUNTS)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return stageable(messages, ("event_id", *ENVELOPE_KEYS)).select(
+        timed = stageable(messages, ("event_id", *ENVELOPE_KEYS)).dropna(subset=["event_dts"])
+        return timed.select(
             F.window("event_dts", f"{self.window.total_seconds()} seconds")["start"].alias("window_start"),
             "event_type",
             event_text("event_id"),
@@ -45,8 +48,10 @@ class EventCounts(StreamJob):
         with cached(batch):
             identity = F.md5(F.to_json(F.struct(*_GROUP, "event_id"))).alias("seen_hk")
             ids = batch.dropna(subset=["event_id"]).select(identity, *_GROUP).distinct()
-            first_seen = self.seen_ids.append(absent_rows(ids, self.seen_ids.read(), ["seen_hk"], batch.count()), label)
-            added = batch.groupBy(*_GROUP).agg(F.count("*").alias("messages"), F.count_if("is_late").alias("late_messages"))
+            first_seen = self.seen_ids.append_absent(ids, label=label)
+            added = batch.groupBy(*_GROUP).agg(
+                F.count("*").alias("messages"), F.count_if("is_late").alias("late_messages")
+            )
             self._add(added, self.seen_ids.read([first_seen]).select(*_GROUP, F.lit(1).alias("event_ids")), label)
 
     def read(self) -> DataFrame:

@@ -5,6 +5,8 @@ import time
 from collections.abc import Sequence
 from datetime import timedelta
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,7 +58,7 @@ class VaultService(StageLoader):
         self.retries = retries
         self.retry_delay = retry_delay
 
-    def serve(self, topic: Topic, interval: timedelta = LOAD_INTERVAL) -> StreamingQuery:
+    def serve(self, topic: Topic, interval: timedelta | None = LOAD_INTERVAL) -> StreamingQuery:
         """Clear any backlog, which a quiet topic would leave waiting, then load every `interval`."""
         self.load()
         return self.start(topic, interval)
@@ -70,7 +72,7 @@ class VaultService(StageLoader):
         for _ in range(self.retries):
             try:
                 return self._load_once()
-            except Exception:
+            except (PySparkException, Py4JError, OSError):
                 log.exception("The load failed; trying again in %s", self.retry_delay)
                 time.sleep(self.retry_delay.total_seconds())
         return self._load_once()

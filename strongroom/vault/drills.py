@@ -25,12 +25,12 @@ def interrupted_load(warehouse: Warehouse, stamp: Stamp, stop_after: Sequence[Va
 
     load_pending(warehouse, stamp)
 
-    counts = {
-        table.name: rows.agg(F.count("*").alias("rows_after"), F.count_distinct(*table.key).alias("distinct_keys")).select(
-            _count(before[table]).alias("rows_before"), "*"
-        )
-        for table, rows in warehouse.read_vault(REGULAR_TABLES).items()
-    }
+    def sizes(table: VaultTable) -> DataFrame:
+        rows = warehouse.table(table).read()
+        after = rows.agg(F.count("*").alias("rows_after"), F.count_distinct(*table.key).alias("distinct_keys"))
+        return after.select(_count(before[table]).alias("rows_before"), "*")
+
+    counts = {table.name: sizes(table) for table in REGULAR_TABLES}
     return stack("vault_table", counts).withColumns(
         {
             "pending_at_stop": _count(pending_at_stop),
@@ -53,7 +53,8 @@ def _strict_attempt(warehouse: Warehouse, stamp: Stamp, number: int) -> DataFram
     except UnloadableRowsError as refusal:
         status, report = "failed", refusal.report
     vault = warehouse.read_vault(REGULAR_TABLES)
-    return stack("vault_table", {table.name: rows.agg(F.count("*").alias("row_count")) for table, rows in vault.items()}).select(
+    counts = {table.name: rows.agg(F.count("*").alias("row_count")) for table, rows in vault.items()}
+    return stack("vault_table", counts).select(
         F.lit(number).alias("attempt"),
         "vault_table",
         F.lit(status).alias("status"),

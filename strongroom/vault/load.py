@@ -5,22 +5,23 @@ split into several or stopped anywhere and run again, and the vault ends up the
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import time_literal
 from strongroom.operators.keys import absent_rows
 from strongroom.operators.lookup import lookup
-from strongroom.plans.events import with_event
+from strongroom.plans.events import narrowed_event, with_event
 from strongroom.plans.feeds import Satellite, Stamp, VaultTable, load_order
 from strongroom.plans.model import REGULAR_TABLES
-from strongroom.plans.rules import keys_read_by, meets_rules, rejection
-from strongroom.session import cached, side_by_side
+from strongroom.plans.rules import is_loadable, keys_read_by, meets_rules, rejection
+from strongroom.session import side_by_side
+from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,16 +35,15 @@ class LoadReport(NamedTuple):
     rows: int = 0
     bad_rows: int = 0
     first_bad_id: int | None = None
-    first_bad_reason: str | None = None
 
 
 class UnloadableRowsError(ValueError):
     """A load in failing mode met rows that break a rule. Nothing was written."""
 
-    def __init__(self, report: LoadReport):
+    def __init__(self, report: LoadReport, first_reason: str):
         super().__init__(
             f"{report.bad_rows} of {report.rows} stage rows can't be loaded; "
-            f"the first is id {report.first_bad_id} ({report.first_bad_reason})"
+            f"the first is id {report.first_bad_id} ({first_reason})"
         )
         self.report = report
 
@@ -59,60 +59,70 @@ class Batch:
     warehouse: Warehouse
     events: DataFrame
     report: LoadReport
+    feeding_rows: Mapping[VaultTable, int]
     stamp: Stamp
 
+    def refuse_bad_rows(self) -> None:
+        if self.report.bad_rows:
+            first = self.events.where(F.col("id") == self.report.first_bad_id).select("reason").first()
+            raise UnloadableRowsError(self.report, first.reason)
+
     def quarantine(self) -> None:
         if self.report.bad_rows:
-            table = self.warehouse.quarantine
             bad = self.events.where("reason != ''").withColumn("quarantined_at", time_literal(self.stamp.load_time))
-            table.append(absent_rows(bad, table.read(), ["id"], self.report.bad_rows).hint("rebalance"))
+            self.warehouse.quarantine.append_absent(bad.hint("rebalance"), at_most=self.report.bad_rows)
 
     def insert(self, tables: Sequence[VaultTable]) -> None:
         for wave in load_order(tables):
             side_by_side(self.warehouse.spark, self._insert, wave)
 
     def _insert(self, table: VaultTable) -> None:
-        stored = self.warehouse.table(table)
-        offers = table.first_offers(self.events.where(F.col(f"suits.{table.name}")))
+        offers = table.offers(self.events.where(F.col(f"feeds.{table.name}"))).withColumns(table.stamps(self.stamp))
         if isinstance(table, Satellite) and table.needs_hub_row:
             self._check_hub_rows(table, offers)
-        absent = absent_rows(offers, stored.read(), table.key, self.report.rows)
-        stored.append(absent.withColumns(table.stamps(self.stamp)))
+        self.warehouse.table(table).append_absent(offers, table.precedence, at_most=self.feeding_rows[table])
 
     def _check_hub_rows(self, satellite: Satellite, offers: DataFrame) -> None:
         hub = satellite.hub
-        wanted = offers.select(hub.key).distinct()
-        orphan = absent_rows(wanted, self.warehouse.table(hub).read(), hub.key, self.report.rows).first()
+        orphan = absent_rows(offers.select(hub.key).distinct(), self.warehouse.table(hub).read(), hub.key).first()
         if orphan:
             raise MissingHubRowError(f"{satellite.name} needs the key {orphan[0]}, which {hub.name} lacks")
 
 
 @contextmanager
 def open_batch(
-    warehouse: Warehouse,
-    stage_rows: DataFrame,
-    stamp: Stamp,
-    tables: Sequence[VaultTable] = REGULAR_TABLES,
-    binding: Sequence[VaultTable] = REGULAR_TABLES,
+    warehouse: Warehouse, stage_rows: DataFrame, stamp: Stamp, tables: Sequence[VaultTable] = REGULAR_TABLES
 ) -> Iterator[Batch]:
-    """Parse and validate stage rows once for all of `tables`.
+    """Parse and validate stage rows once for all of `tables`, into a scratch table that lasts for the block.
 
-    A row that breaks a rule of a `binding` table feeds nothing. One that only breaks a rule of another table
-    is quarantined too, but is kept from that table alone.
+    A row that isn't loadable feeds nothing. One that only breaks a rule of a further table, or of that table's
+    hubs, is quarantined too, but is kept from those alone.
     """
-    others = [table for table in tables if table not in binding]
-    suits = [(F.col("loadable") & meets_rules(t) if t in others else F.col("loadable")).alias(t.name) for t in tables]
+    further = [t for t in dict.fromkeys(t for table in tables for t in (*table.hubs, table)) if t not in REGULAR_TABLES]
+
+    def feeds(table: VaultTable) -> Column:
+        taken = F.col("loadable") & table.takes()
+        return (taken & meets_rules(*table.hubs, table) if table in further else taken).alias(table.name)
+
+    is_bad = F.col("reason") != ""
     checked = (
-        with_event(stage_rows, keys=keys_read_by(*binding, *others))
-        .withColumn("reason", rejection(*binding, *others))
-        .withColumn("loadable", meets_rules(*binding) if others else F.col("reason") == "")
-        .withColumn("payload", F.when(F.col("reason") != "", F.col("payload")))
-        .select("id", "event_type", "event", "payload", "reason", F.struct(*suits).alias("suits"))
+        with_event(stage_rows, keys=keys_read_by(*REGULAR_TABLES, *further))
+        .withColumn("reason", rejection(*REGULAR_TABLES, *further))
+        .withColumn("loadable", is_loadable() if further else ~is_bad)
+        .select(
+            "id",
+            "event_type",
+            "reason",
+            narrowed_event(keys_read_by(*tables)),
+            F.when(is_bad, F.col("payload")).alias("payload"),
+            F.struct(*map(feeds, tables)).alias("feeds"),
+        )
     )
-    with cached(checked) as events:
-        bad_id = F.when(F.col("reason") != "", F.col("id"))
-        found = events.agg(F.count("*"), F.count(bad_id), F.min(bad_id), F.min_by("reason", bad_id)).first()
-        yield Batch(warehouse, events, LoadReport(*found), stamp)
+    with scratch_scope():
+        events = materialize(checked, "events")
+        counts = (F.count_if(f"feeds.{table.name}") for table in tables)
+        found = events.agg(F.count("*"), F.count_if(is_bad), F.min(F.when(is_bad, F.col("id"))), *counts).first()
+        yield Batch(warehouse, events, LoadReport(*found[:3]), dict(zip(tables, found[3:], strict=True)), stamp)
 
 
 def load_rows(
@@ -124,8 +134,8 @@ def load_rows(
 ) -> LoadReport:
     """Load any stage rows into `tables`, whatever their flag. Into an empty warehouse this is a rebuild."""
     with open_batch(warehouse, stage_rows, stamp or Stamp(), tables) as batch:
-        if batch.report.bad_rows and on_error == "fail":
-            raise UnloadableRowsError(batch.report)
+        if on_error == "fail":
+            batch.refuse_bad_rows()
         if batch.report.rows:
             batch.quarantine()
             batch.insert(tables)
@@ -149,14 +159,17 @@ def load_pending(
     return report
 
 
-def set_aside_unloadable(warehouse: Warehouse, stamp: Stamp | None = None) -> LoadReport:
+def set_aside_unloadable(
+    warehouse: Warehouse, stamp: Stamp | None = None, tables: Sequence[VaultTable] = REGULAR_TABLES
+) -> LoadReport:
     """Repair a stage that a load in failing mode refuses: move the offending rows to the quarantine."""
     stage = warehouse.stage
     claim = stage.claim()
-    with open_batch(warehouse, stage.pending(claim), stamp or Stamp()) as batch:
+    with open_batch(warehouse, stage.pending(claim), stamp or Stamp(), tables) as batch:
         if batch.report.bad_rows:
             batch.quarantine()
             parts = stage.parts_between(claim.parts[0], claim.parts[-1])
             bad_ids = batch.events.where("reason != ''").select("id")
-            stage.rewrite(parts, lookup(stage.read(parts), bad_ids, "id", "left_anti", table_rows=batch.report.bad_rows))
+            kept = lookup(stage.read(parts), bad_ids, "id", "left_anti", table_rows=batch.report.bad_rows)
+            stage.rewrite(parts, kept)
         return batch.report

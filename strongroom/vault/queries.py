@@ -10,7 +10,7 @@ from strongroom.functions.times import time_literal
 from strongroom.operators.stacking import stack
 from strongroom.operators.versions import close_versions
 from strongroom.plans.feeds import Hub, Satellite, Stamp, VaultTable
-from strongroom.plans.layouts import STG_EVENTS
+from strongroom.plans.layouts import POSITION, STG_EVENTS
 from strongroom.plans.model import (
     ALL_TABLES,
     HUB_CONTENT,
@@ -26,12 +26,13 @@ from strongroom.plans.model import (
 )
 from strongroom.plans.rules import events_feeding
 from strongroom.session import side_by_side
-from strongroom.sources.database import Database, embedded_database
+from strongroom.sources.database import Database, given_or_embedded
 from strongroom.sources.inputs import read_for_parsing, read_table, read_vault, working_copy
-from strongroom.sources.scratch import scratch_folder
+from strongroom.sources.scratch import materialize, scratch_folder
 from strongroom.sources.stage import pending
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.delivery import merge_hubs, store_rows
+from strongroom.vault.derived import effectivity, record_tracking
 from strongroom.vault.drills import interrupted_load, strict_load_and_repair
 from strongroom.vault.extracts import list_keys, list_rows, sample_users
 from strongroom.vault.history import History, with_valid_to_as_text
@@ -58,7 +59,7 @@ def vault_load_incremental(spark: SparkSession, data_dir: str, stamp: Stamp = RE
     """Run the scheduled load once, and return the rows that it inserted into any table."""
     warehouse = working_copy(spark, data_dir, STG_EVENTS, *REGULAR_TABLES)
     load_pending(warehouse, stamp)
-    return list_rows({table: warehouse.read_since_import(table).where("is_new") for table in REGULAR_TABLES})
+    return _inserted_rows(warehouse)
 
 
 def vault_load_retry(spark: SparkSession, data_dir: str, stamp: Stamp = REPEATABLE_STAMP) -> DataFrame:
@@ -79,6 +80,13 @@ def vault_rebuild_from_stage(spark: SparkSession, data_dir: str, stamp: Stamp =
     return list_rows(warehouse.read_vault(REGULAR_TABLES))
 
 
+def vault_reload_lost_events(spark: SparkSession, data_dir: str, stamp: Stamp = REPEATABLE_STAMP) -> DataFrame:
+    """Restore what events marked processed should have put into the vault, and return the restored rows."""
+    warehouse = working_copy(spark, data_dir, *REGULAR_TABLES)
+    load_rows(warehouse, read_for_parsing(spark, data_dir, STG_EVENTS).where("is_processed"), stamp)
+    return _inserted_rows(warehouse)
+
+
 def load_hub_user(spark: SparkSession, data_dir: str, stamp: Stamp = REPEATABLE_STAMP) -> DataFrame:
     """Add the users that pending events mention, and return the hub with `is_new` on them."""
     return _load_one(spark, data_dir, HUB_USER, stamp)
@@ -126,17 +134,18 @@ def mark_processed(spark: SparkSession, data_dir: str, run_start: datetime = RUN
     claim = stage.claim()
     stage.append(rows.where(arrives_later))
     stage.mark_processed(claim)
-    return stage.read_with_marks_of(claim).select("id", "event_type", "event_dts", "load_dts", "is_processed", "marked_now")
+    return stage.read_with_marks_of(claim).drop("payload", *POSITION)
 
 
 def hubs_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None, stamp: Stamp = REPEATABLE_STAMP
 ) -> DataFrame:
     """Put the hubs in a database, by default an embedded one, merge the pending keys and read them back."""
-    database = database or embedded_database(spark)
-    side_by_side(spark, lambda hub: store_rows(database, hub, read_table(spark, data_dir, hub)), HUBS)
-    merge_hubs(database, pending(read_for_parsing(spark, data_dir, STG_EVENTS)), stamp)
-    return stack("hub_name", {hub.name: database.read(hub.layout).select(*_generic_columns(hub)) for hub in HUBS})
+    with given_or_embedded(spark, database) as target:
+        side_by_side(spark, lambda hub: store_rows(target, hub, read_table(spark, data_dir, hub)), HUBS)
+        merge_hubs(target, pending(read_for_parsing(spark, data_dir, STG_EVENTS)), stamp)
+        stored = {hub.name: target.read(hub.layout).select(*_generic_columns(hub)) for hub in HUBS}
+        return materialize(stack("hub_name", stored), "database_hubs")
 
 
 def profile_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,14 +170,27 @@ def close_satellite_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store end-dated copies of both satellites, and return the validity of each of their rows."""
     warehouse = Warehouse.temporary(spark)
     stored = read_vault(spark, data_dir, *SATELLITES)
-    warehouse.import_tables({sat: close_versions(rows, sat.hub.hash_column, ["hash_diff"]) for sat, rows in stored.items()})
+    ended = {sat: close_versions(rows, sat.hub.hash_column, ["hash_diff"]) for sat, rows in stored.items()}
+    warehouse.import_tables(ended)
+    validity = ("hash_diff", "valid_from", "valid_to", "is_active")
     closed = {
-        sat.name: rows.select(F.col(sat.hub.hash_column).alias("hub_hk"), "hash_diff", "valid_from", "valid_to", "is_active")
+        sat.name: rows.select(F.col(sat.hub.hash_column).alias("hub_hk"), *validity)
         for sat, rows in warehouse.read_vault(SATELLITES).items()
     }
     return with_valid_to_as_text(stack("satellite", closed))
 
 
+def user_platform_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effectivity satellite of the login link: from when to when each user stayed on one platform."""
+    logins = read_table(spark, data_dir, LINK_LOGIN)
+    return with_valid_to_as_text(effectivity(logins, LINK_LOGIN, driving=HUB_USER, other=HUB_PLATFORM))
+
+
+def hub_key_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record-tracking satellite of the hubs: when the stage first and last mentioned each business key."""
+    return record_tracking(read_for_parsing(spark, data_dir, STG_EVENTS), read_vault(spark, data_dir, *HUBS))
+
+
 def vault_user_sample(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = QUARTER_OF_USERS) -> DataFrame:
     """Store a vault that holds a repeatable sample of the users, and return the keys of its rows."""
     warehouse = Warehouse.temporary(spark)
@@ -176,6 +198,10 @@ def vault_user_sample(spark: SparkSession, data_dir: str, prefixes: Sequence[str
     return list_keys(warehouse.read_vault(ALL_TABLES))
 
 
+def _inserted_rows(warehouse: Warehouse) -> DataFrame:
+    return list_rows({table: warehouse.read_since_import(table).where("is_new") for table in REGULAR_TABLES})
+
+
 def _load_one(spark: SparkSession, data_dir: str, table: VaultTable, stamp: Stamp) -> DataFrame:
     warehouse = working_copy(spark, data_dir, table)
     rows = pending(read_for_parsing(spark, data_dir, STG_EVENTS))

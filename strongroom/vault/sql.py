@@ -8,6 +8,7 @@ from strongroom.plans.sql import (
     STAGED,
     STORED_KEYS,
     first_offers,
+    offers,
     time_text,
     versions,
 )
@@ -53,6 +54,11 @@ VAULT_LOAD_INCREMENTAL = f"WITH {_INSERTED} SELECT {LISTED_COLUMNS}, load_dts, r
 
 VAULT_REBUILD_FROM_STAGE = f"WITH {STAGED} SELECT {LISTED_COLUMNS}, {_STAMP} FROM {first_offers('staged')}"
 
+VAULT_RELOAD_LOST_EVENTS = f"""
+WITH {STAGED}, {STORED_KEYS}, processed AS (FROM staged WHERE is_processed)
+SELECT {LISTED_COLUMNS}, {_STAMP} FROM {first_offers("processed")} ANTI JOIN stored_keys USING (vault_table, row_key)
+"""
+
 VAULT_LOAD_RETRY = f"""
 WITH {_SIZES}
 SELECT *, rows_after AS distinct_keys, (SELECT count(*) FROM pending) AS pending_at_stop,
@@ -147,6 +153,23 @@ FROM (
 WINDOW w AS (PARTITION BY satellite, hub_hk ORDER BY valid_from NULLS FIRST, hash_diff)
 """
 
+USER_PLATFORM_EFFECTIVITY = f"""
+WITH logins AS (
+    SELECT *, platform_hk AS hash_diff, event_dts AS valid_from FROM t_link_user_login
+    WHERE user_hk IS NOT NULL AND platform_hk IS NOT NULL AND event_dts IS NOT NULL
+)
+SELECT * RENAME (hash_diff AS platform_hk) FROM ({versions("logins", "user_hk", "login_hk", "valid_from, login_hk")})
+"""
+
+HUB_KEY_TRACKING = f"""
+WITH {STAGED}, {STORED_KEYS}
+SELECT vault_table AS hub_name, row_key AS hub_hk, count(held) > 0 AS in_hub, count(id) AS mentions,
+    min(load_dts) AS first_seen, max(load_dts) AS last_seen
+FROM (SELECT vault_table, row_key, id, load_dts FROM {offers("staged")} JOIN stg_events USING (id))
+FULL JOIN (SELECT *, true AS held FROM stored_keys) USING (vault_table, row_key)
+WHERE vault_table LIKE 'hub%' GROUP BY ALL
+"""
+
 VAULT_USER_SAMPLE = """
 WITH logins AS (FROM t_link_user_login WHERE user_hk[1] IN ('0', '1', '2', '3')),
 actions AS (FROM t_link_user_action WHERE user_hk[1] IN ('0', '1', '2', '3'))
