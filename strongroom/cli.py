@@ -11,6 +11,7 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from strongroom.catalog import all_queries
+from strongroom.functions.times import utc_now
 from strongroom.ingest.archive import archive_stage
 from strongroom.ingest.messages import encode_events
 from strongroom.ingest.offsets import STAGE_LOADER_GROUP, resume_staging
@@ -24,7 +25,7 @@ from strongroom.sources.files import Folder
 from strongroom.sources.inputs import read_table
 from strongroom.sources.topics import open_topic
 from strongroom.sources.warehouse import Warehouse
-from strongroom.streaming.vault import StageLoader, VaultService
+from strongroom.streaming.vault import StageLoader, VaultService, publish_and_consume
 from strongroom.vault.load import OnError, UnloadableRowsError, load_pending, load_rows, set_aside_unloadable
 
 PASSWORD_VARIABLE = "STRONGROOM_DB_PASSWORD"
@@ -43,9 +44,13 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish a Parquet table of typed events to the topic."""
+    """Publish a Parquet table of typed events to the topic, and optionally consume it into a stage."""
     events = spark.read.schema(APP_EVENTS.schema).parquet(args.events)
-    open_topic(spark, args.topic).publish(encode_events(events))
+    topic = open_topic(spark, args.topic)
+    if args.stage_into:
+        publish_and_consume(events, topic, Warehouse(spark, args.stage_into))
+    else:
+        topic.publish(encode_events(events))
 
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,7 +70,7 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the pending stage rows into the vault."""
-    stamp = Stamp(record_source=args.record_source)
+    stamp = Stamp(args.load_time, args.record_source)
     report = load_pending(Warehouse(spark, args.warehouse), stamp, _tables(args), args.on_error)
     print(f"Took {report.rows} stage rows and quarantined {report.bad_rows}")
 
@@ -79,7 +84,7 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every stage row, processed or not, into the vault at another location."""
     rows = Warehouse(spark, args.warehouse).stage.read()
-    report = load_rows(Warehouse(spark, args.target), rows, Stamp(record_source=args.record_source), _tables(args))
+    report = load_rows(Warehouse(spark, args.target), rows, Stamp(args.load_time, args.record_source), _tables(args))
     print(f"Took {report.rows} stage rows and quarantined {report.bad_rows}")
 
 
@@ -124,6 +129,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         for name in positional:
             options.add_argument(name, help="kafka://HOST:PORT/NAME, or a folder" if name == "topic" else None)
+        if command in (load, rebuild):
+            options.add_argument("--load-time", type=datetime.fromisoformat, default=utc_now(), help="default: now")
         if command in (load, rebuild, serve):
             options.add_argument("--record-source", default=DEFAULT_RECORD_SOURCE)
         if command in (load, repair, rebuild, serve):
@@ -131,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     add(init, "warehouse").add_argument("--exports", help="start from the <table>.parquet exports in this folder")
-    add(publish, "events", "topic")
+    add(publish, "events", "topic").add_argument("--stage-into", metavar="WAREHOUSE")
     add(stage, "topic", "warehouse")
     add(resume, "topic", "warehouse").add_argument("--group", default=STAGE_LOADER_GROUP)
     add(backfill, "folder", "warehouse").add_argument("--label", default="", help="stage once under this name")

@@ -41,9 +41,9 @@ def hourly_arrivals(stage: DataFrame, logins: DataFrame, actions: DataFrame) ->
         LOGIN: logins.selectExpr("login_hk AS event_hk", "platform_hk", "load_dts", "0 AS staged"),
         ACTION: actions.selectExpr("action_hk AS event_hk", "load_dts", "0 AS staged"),
     }
-    sightings = staged.unionByName(stack("event_type", linked)).dropna(subset=["load_dts"])
-    sightings = materialize(sightings, "sightings")
+    sightings = materialize(staged, "sightings").unionByName(stack("event_type", linked)).dropna(subset=["load_dts"])
     firsts = first_per_key(sightings, ["event_type", "event_hk"], ["load_dts", "staged", "platform_hk"])
+    # Every staged row is tallied as a replay, and taken back if it turns out to be its event's first arrival.
     tallies = sightings.selectExpr(*_SERIES, "load_dts", "0 AS events", "staged AS replays").unionByName(
         firsts.selectExpr(*_SERIES, "load_dts", "1 AS events", "-staged AS replays")
     )

@@ -47,7 +47,8 @@ def score_churn(
     if 0 < churners < examples:
         labelled = past.withColumn("label", F.col("churned").cast("double"))
         model = LogisticRegression(regParam=0.01, maxIter=30).fit(labelled)
-        scored = model.transform(present).withColumn("churn_score", vector_to_array("probability")[1])
+        # Later digits depend on the order in which tasks happened to finish.
+        scored = model.transform(present).withColumn("churn_score", F.round(vector_to_array("probability")[1], 6))
     else:
         scored = present.withColumn("churn_score", F.lit((churners + 1) / (examples + 2)))
     return scored.select("user_hk", "recent_actions", "churned", "churn_score")

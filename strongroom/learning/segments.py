@@ -16,6 +16,7 @@ def segment_users(actions: DataFrame, segments: int = 4, starts: int = 3) -> Dat
     """Each user's actions, each type's share of them and a `segment_no` learned from those shares.
 
     k-means can settle in a poor optimum, so it is run from several `starts` and the tightest result is kept.
+    Segments are numbered by their rising share of views, so a number means the same from one run to the next.
     """
     shares = [(F.count_if(F.col("action_type") == kind) / F.count("*")).alias(name) for kind, name in _SHARES.items()]
     known = actions.dropna(subset=["user_hk"]).where(F.col("action_type").isin(*ACTION_TYPES))
@@ -25,6 +26,9 @@ def segment_users(actions: DataFrame, segments: int = 4, starts: int = 3) -> Dat
     if k < 2:
         return users.withColumn("segment_no", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*_SHARES.values())))
-    learners = [KMeans(k=k, initSteps=k, seed=seed, predictionCol="segment_no") for seed in range(starts)]
+    learners = [KMeans(k=k, initSteps=k, seed=seed) for seed in range(starts)]
     models = side_by_side(actions.sparkSession, lambda learner: learner.fit(points), learners)
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return best.transform(points).select(*users.columns, F.get(numbers, "prediction").alias("segment_no"))

@@ -40,7 +40,7 @@ def user_dimension(users: DataFrame, profiles: DataFrame) -> DataFrame:
 def point_in_time(users: DataFrame, profiles: DataFrame, first: date, last: date, step_days: int = 7) -> DataFrame:
     """For each hub user and snapshot date, the key of the satellite row in force as that day began.
 
-    Rows are first reduced to one per user and snapshot, which bounds the window that carries them forward.
+    Rows are first reduced to one per user and snapshot, so a user's list is never longer than the snapshots.
     """
     first_day_in_force = F.date_add((F.col("valid_from") - F.lit(timedelta.resolution)).cast("date"), 1)
     steps = F.greatest(F.ceil(F.datediff(first_day_in_force, F.lit(first)) / step_days), F.lit(0))

@@ -138,10 +138,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_known_action_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of the action link's keys, and tell which pending actions may be repeats."""
-    key = LINK_ACTION.hash_column
-    known = materialize(build_filter(read_table(spark, data_dir, LINK_ACTION), key), "known_actions")
+    known = materialize(build_filter(read_table(spark, data_dir, LINK_ACTION), LINK_ACTION.key), "known_actions")
     offered = estimates.offered_link_keys(pending(read_for_parsing(spark, data_dir, STG_EVENTS)), LINK_ACTION)
-    return probe_filter(offered, key, known, "maybe_stored")
+    return probe_filter(offered, LINK_ACTION.key, known)
 
 
 def _user_events(spark: SparkSession, data_dir: str) -> DataFrame:

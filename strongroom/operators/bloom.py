@@ -5,6 +5,7 @@ row of four 64-bit words. Building is a `bit_or` aggregation and probing is an e
 block the filter takes about 2.5 bytes a key and wrongly admits about 0.15% of the keys that it never saw.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -17,32 +18,35 @@ _KEYS_PER_BLOCK = 16
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 
-def build_filter(rows: DataFrame, key: str) -> DataFrame:
-    """The filter of column `key`: one row for each block in use, which also records the number of `blocks`."""
-    blocks = rows.count() // _KEYS_PER_BLOCK + 1
+def blocks_for(keys: int) -> int:
+    return keys // _KEYS_PER_BLOCK + 1
+
+
+def build_filter(rows: DataFrame, key: Sequence[str], blocks: int | None = None) -> DataFrame:
+    """The filter of the rows' keys: one row for each block in use, which also records the number of `blocks`."""
+    blocks = blocks or blocks_for(rows.count())
     words = [F.bit_or(mask).alias(word) for word, mask in _masks(key).items()]
     return rows.groupBy(_block(key, blocks).alias("block")).agg(*words).withColumn("blocks", F.lit(blocks))
 
 
-def probe_filter(rows: DataFrame, key: str, stored_filter: DataFrame, answer: str) -> DataFrame:
-    """Add the column `answer`: false if the filter certainly never saw the row's key, else true."""
-    any_block = stored_filter.select("blocks").first()
-    if any_block is None:
-        return rows.withColumn(answer, F.lit(False))
-    placed = rows.withColumn("block", _block(key, any_block.blocks))
-    joined = lookup(placed, stored_filter.drop("blocks"), "block", table_rows=any_block.blocks)
+def probe_filter(rows: DataFrame, key: Sequence[str], bloom: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Add `maybe_stored`: false if the filter certainly never saw the row's key, else true."""
+    if blocks is None:
+        any_block = bloom.select("blocks").first()
+        blocks = any_block.blocks if any_block else 1
+    joined = lookup(rows.withColumn("block", _block(key, blocks)), bloom.drop("blocks"), "block", table_rows=blocks)
     all_set = reduce(and_, (F.col(word).bitwiseAND(mask) == mask for word, mask in _masks(key).items()))
-    return joined.select(*rows.columns, all_set.eqNullSafe(True).alias(answer))
+    return joined.select(*rows.columns, all_set.eqNullSafe(True).alias("maybe_stored"))
 
 
-def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks))
+def _block(key: Sequence[str], blocks: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(blocks))
 
 
-def _masks(key: str) -> dict[str, Column]:
-    """Two bits in each word, taken six hash bits at a time; a shift uses only the low six of its count."""
+def _masks(key: Sequence[str]) -> dict[str, Column]:
+    """Two bits in each word, each placed by six bits of a second hash."""
 
     def bit(number: int) -> str:
-        return f"shiftleft(1L, int(shiftright(xxhash64('bits', `{key}`), {6 * number}) & 63))"
+        return f"shiftleft(1L, int(shiftright(xxhash64('bits', {', '.join(key)}), {6 * number}) & 63))"
 
     return {word: F.expr(f"{bit(2 * i)} | {bit(2 * i + 1)}") for i, word in enumerate(_WORDS)}

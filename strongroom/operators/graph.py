@@ -24,40 +24,45 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     global total between steps, which lets several steps run as one job. The weights follow at the end.
     """
     spark = edges.sparkSession
-    nodes, edges = side_by_side(spark, lambda rows: materialize(rows, "graph"), (nodes, edges))
+    numbered = nodes.withColumn("number", F.monotonically_increasing_id())
+    nodes, edges = side_by_side(spark, lambda rows: materialize(rows, "graph"), (numbered, edges))
     node_count = nodes.count()
-    hot = None if fits_broadcast(spark, node_count) else hot_keys(edges, ["source"])
+    walks = _walks(nodes, _shares(nodes, edges, node_count, damping), node_count, iterations)
+
+    totals = dict(walks.groupBy("step").sum("mass").collect())
+    weights = F.lit(_walk_weights(totals, node_count, iterations))
+    scores = walks.groupBy("number").agg(F.sum(F.col("mass") * F.get(weights, "step")).alias("score"))
+    incoming = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
+    ranked = nodes.join(scores, "number").join(incoming, "node", "left")
+    return ranked.select("node", "in_weight", "score").fillna({"in_weight": 0})
 
-    def by_source(links: DataFrame, values: DataFrame) -> DataFrame:
-        if hot is None:
-            return links.join(F.broadcast(values), "source")
-        return salted_join(links, values, ["source"], "inner", hot)
 
+def _shares(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The edges between node numbers, which join faster than names, with the `share` of score that each carries."""
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    senders = outgoing.join(nodes.toDF("source", "number"), "source")
+    sent = lookup(edges, senders, "source", table_rows=node_count)
+    routed = lookup(sent, nodes.toDF("target", "receiver"), "target", table_rows=node_count, keys_like=edges)
     share = damping * F.col("weight") / F.col("outgoing")
-    shares = by_source(edges, outgoing).select("source", "target", share.alias("share"))
-    shares = materialize(shares, "shares")
-
-    walk = nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))
-    stored, unstored = [walk], []
-    for step in range(1, iterations + 1):
-        moved = by_source(shares, walk.selectExpr("node AS source", "mass"))
-        arrived = moved.groupBy(F.col("target").alias("node")).agg(F.expr("sum(mass * share) AS mass"))
-        walk = arrived.withColumn("step", F.lit(step))
-        unstored.append(walk)
-        if len(unstored) == _STEPS_PER_TABLE or step == iterations:
-            stored.append(materialize(union_all(unstored), "walks"))
-            walk, unstored = stored[-1].where(F.col("step") == step), []
+    return materialize(routed.select("number", "receiver", share.alias("share")), "shares")
 
-    walks = union_all(stored)
-    totals = dict(walks.groupBy("step").sum("mass").collect())
-    weights = F.array(*map(F.lit, _walk_weights(totals, node_count, iterations)))
-    scores = walks.select("node", (F.col("mass") * F.get(weights, "step")).alias("score"))
-    return (
-        scores.unionByName(edges.select(F.col("target").alias("node"), "weight"), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("in_weight"), F.sum("score").alias("score"))
-    )
+
+def _walks(nodes: DataFrame, shares: DataFrame, node_count: int, steps: int) -> DataFrame:
+    """The `mass` on each node `number` after each `step`, starting with one unit on every node."""
+    hot = None if fits_broadcast(shares.sparkSession, node_count) else hot_keys(shares, ["number"])
+    walk = nodes.select("number", F.lit(1.0).alias("mass"))
+    stored, unstored = [walk.withColumn("step", F.lit(0))], []
+    for step in range(1, steps + 1):
+        if hot is None:
+            moved = shares.join(F.broadcast(walk), "number")
+        else:
+            moved = salted_join(shares, walk, ["number"], "inner", hot)
+        walk = moved.groupBy(F.col("receiver").alias("number")).agg(F.expr("sum(mass * share) AS mass"))
+        unstored.append(walk.withColumn("step", F.lit(step)))
+        if len(unstored) == _STEPS_PER_TABLE or step == steps:
+            stored.append(materialize(union_all(unstored), "walks"))
+            walk, unstored = stored[-1].where(F.col("step") == step).drop("step"), []
+    return union_all(stored)
 
 
 def _walk_weights(totals: dict[int, float], node_count: int, iterations: int) -> list[float]:

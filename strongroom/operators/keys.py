@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.operators.bloom import blocks_for, build_filter, probe_filter
+from strongroom.operators.lookup import fits_broadcast
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row in `order`, nulls first. Every task reduces its own rows before the shuffle."""
@@ -16,20 +19,21 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, F.max_by)
 
 
-def absent_rows(
-    offered: DataFrame, stored: DataFrame, key: Sequence[str], few_keys: DataFrame | None = None
-) -> DataFrame:
-    """The offered rows whose key `stored` lacks. Keys are unique and not null on both sides.
+def keys_that_may_match(stored: DataFrame, offered: DataFrame, key: Sequence[str], at_most: int) -> DataFrame:
+    """The unique keys of a large `stored` table, thinned out for an anti-join by `at_most` so many offered rows.
 
-    A stored table grows for ever, and an anti-join can broadcast only that side. A caller that has checked
-    that the offered keys fit a broadcast passes them as `few_keys`. They then pick out their matches, so the
-    stored keys are scanned but never shuffled.
+    A stored table grows for ever, and an anti-join can broadcast only that side. So the offered keys are
+    broadcast instead to pick out their matches, or a Bloom filter of them if only that fits. The stored keys
+    are then scanned but not shuffled. Every key that was offered is kept.
     """
     key = list(key)
-    known = stored.select(key)
-    if few_keys is not None:
-        known = F.broadcast(known.join(F.broadcast(few_keys.select(key)), key, "left_semi"))
-    return offered.join(known, key, "left_anti")
+    keys = stored.select(key)
+    if fits_broadcast(stored.sparkSession, at_most):
+        return F.broadcast(keys.join(F.broadcast(offered.select(key)), key, "left_semi"))
+    blocks = blocks_for(at_most)
+    if fits_broadcast(stored.sparkSession, blocks):
+        return probe_filter(keys, key, build_filter(offered, key, blocks), blocks).where("maybe_stored").select(key)
+    return keys
 
 
 def _one_per_key(

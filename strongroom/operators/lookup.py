@@ -29,7 +29,8 @@ def lookup(
     """Join `facts` to `table` as `left`, `inner`, `left_semi` or `left_anti`.
 
     A table that is counted and found small is broadcast. Otherwise the facts of each hot key, the null key
-    included, are salted over as many tasks as they need, and that key's table row is copied to each.
+    included, are salted over as many tasks as they need, and that key's table row is copied to each. The salt
+    is a hash of the whole fact, so a task that runs again gives the same one.
 
     Two hints save work: `table_rows` is a known upper bound of the table's size, and `keys_like` is a
     frame with about the same keys as `facts` that is cheaper to sample.
@@ -44,8 +45,9 @@ def salted_join(facts: DataFrame, table: DataFrame, key: list[str], how: str, ho
     """The shuffled form of `lookup`, for `hot` keys that are already known."""
     if not hot:
         return facts.join(table, key, how)
-    entries = ", ".join(f"{code}L, {slices}" for code, slices in hot.items())
-    slices = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_code(key)), F.lit(1))
+    hottest_first = sorted(hot, key=hot.get, reverse=True)
+    by_code = F.expr("map({})".format(", ".join(f"{code}L, {hot[code]}" for code in hottest_first)))
+    slices = F.when(key_code(key).isin(hottest_first), by_code[key_code(key)]).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), slices))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")

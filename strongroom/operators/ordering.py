@@ -7,22 +7,26 @@ whatever the size of the data. Keys that aren't hot are left whole, and without
 plain window.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from strongroom.operators.skew import key_code, probe
 
 _SLICE = "_slice"
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class Scan(NamedTuple):
-    """A window function in the pieces that slicing needs."""
+    """A window function in the pieces that slicing needs.
+
+    `within` is the function over one slice's rows. `summary` aggregates a slice, given each row's position.
+    `inherited` derives a slice's starting point from the summaries of its key's slices. `combined` corrects a
+    row's own result by what its slice inherited. With `backwards`, rows and slices come in descending order.
+    """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
@@ -89,10 +93,10 @@ def _running(
 
 
 class _Cuts(NamedTuple):
-    """Where hot keys are cut: a sorted array of `count` positions, and whether a row's key has any."""
+    """Where hot keys are cut. In `table`, slice `_next_slice` begins after position `_cut`."""
 
-    positions: Column
-    count: int
+    table: DataFrame
+    most_per_key: int
     is_hot: Column
 
 
@@ -110,20 +114,8 @@ class Ordering:
 
         Cuts follow all columns of `order`, so a burst of rows with one and the same time is split too.
         """
-        uncut = cls(tuple(key), tuple(order))
-        found = probe(rows.select(*key, *order))
-        if found is None:
-            return uncut
-        sample, per_slice = found
-        positions = sample.select(uncut._position().alias("cut"))
-        rank = F.row_number().over(Window.partitionBy("cut._code").orderBy("cut"))
-        picked = positions.withColumn("rank", rank).where(F.pmod("rank", F.lit(per_slice)) == 0)
-        cuts = sorted(picked.select("cut._code", "rank", F.to_json("cut", _EXACT_TIMES)).collect())
-        if not cuts:
-            return uncut
-        as_json = F.lit("[" + ",".join(text for _, _, text in cuts) + "]")
-        constant = F.from_json(as_json, ArrayType(positions.schema["cut"].dataType), _EXACT_TIMES)
-        return replace(uncut, cuts=_Cuts(constant, len(cuts), key_code(key).isin({code for code, _, _ in cuts})))
+        found = probe(rows.select(_first_slice(key).alias(_SLICE), F.struct(*order).alias("_cut")))
+        return cls(tuple(key), tuple(order), _choose_cuts(key, *found) if found else None)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add a column for each scan. Successive calls on the same rows share one shuffle."""
@@ -144,17 +136,37 @@ class Ordering:
         joined = rows.join(F.broadcast(inherited), own_slice == F.col("_heir"), "left")
         return joined.withColumns(results).drop(*inherited.columns)
 
-    def _position(self) -> Column:
-        return F.struct(key_code(self.key).alias("_code"), *self.order)
-
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Number a hot row's slice by the cuts below it. This is a binary search, one projection per step."""
-        rows = rows.withColumns({_SLICE: F.lit(0), "_position": F.when(self.cuts.is_hot, self._position())})
-        for power in reversed(range(self.cuts.count.bit_length())):
-            further = F.col(_SLICE) + 2**power
-            is_below = F.col("_position") > F.get(self.cuts.positions, further - 1)
-            rows = rows.withColumn(_SLICE, F.when(is_below, further).otherwise(F.col(_SLICE)))
-        return rows.drop("_position")
+        """Find each hot row's slice by a binary search of its key's cuts, with one broadcast join per step."""
+        cuts = F.broadcast(self.cuts.table)
+        passed = F.when(F.col("_cut") < F.struct(*self.order), F.col("_next_slice"))
+        rows = rows.withColumn(_SLICE, F.when(self.cuts.is_hot, _first_slice(self.key)))
+        for power in reversed(range(self.cuts.most_per_key.bit_length())):
+            tried = rows.join(cuts, F.col("_next_slice") == F.col(_SLICE) + 2**power, "left")
+            rows = tried.withColumn(_SLICE, F.coalesce(passed, _SLICE)).drop(*cuts.columns)
+        return rows
+
+
+def _first_slice(key: Sequence[str]) -> Column:
+    """A key's slices are numbered on from here. The low bits are left free for counting them."""
+    return F.shiftleft(key_code(key), 20)
+
+
+def _choose_cuts(key: Sequence[str], sample: DataFrame, per_slice: int) -> _Cuts | None:
+    """Cut each key after every `per_slice` of its sampled rows, which gives about one cut per slice."""
+    rank = F.row_number().over(Window.partitionBy(_SLICE).orderBy("_cut"))
+    ends = sample.withColumn("filled", rank / per_slice).where("filled = floor(filled)")
+    # Fetching the cuts fixes them, so that every use of a plan slices its rows alike.
+    cuts = ends.toArrow()
+    if not cuts.num_rows:
+        return None
+    table = sample.sparkSession.createDataFrame(cuts, ends.schema)
+    per_key = Counter(cuts[_SLICE].to_pylist())
+    return _Cuts(
+        table.selectExpr(f"{_SLICE} + bigint(filled) AS _next_slice", "_cut"),
+        max(per_key.values()),
+        _first_slice(key).isin(*per_key),
+    )
 
 
 def _window(partition: Sequence[Column | str], order: Sequence[str], scan: Scan) -> WindowSpec:

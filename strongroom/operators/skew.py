@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 MIN_SLICE_ROWS_SETTING = "spark.strongroom.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 10_000
 
+# Slices are hashed to tasks, so several per task even out the load. Beyond many slices one per task must do.
 _SLICES_PER_TASK = 4
+_MANY_SLICES = 4096
 _SAMPLES_PER_SLICE = 20
 
 
@@ -37,7 +39,8 @@ def probe(rows: DataFrame) -> tuple[DataFrame, int] | None:
     total = rows.count()
     if total <= smallest:
         return None
-    slice_rows = max(smallest, total // (_SLICES_PER_TASK * task_count(spark)))
+    tasks = task_count(spark)
+    slice_rows = max(smallest, total // min(_SLICES_PER_TASK * tasks, max(tasks, _MANY_SLICES)))
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strongroom.operators.keys import absent_rows, first_per_key, last_per_key
+from strongroom.operators.keys import first_per_key, keys_that_may_match, last_per_key
 from strongroom.operators.lookup import ROW_BYTES, fits_broadcast
 from strongroom.plans.layouts import Field, Layout
 from strongroom.session import cached
@@ -111,9 +111,10 @@ class Table:
         if at_most is None and not is_small:
             with cached(rows):
                 return self.append_absent(rows, order, label, rows.count())
-        few_keys = None if is_small or not fits_broadcast(self.spark, at_most) else rows
-        offered = first_per_key(rows, self.layout.key, order) if order else rows
-        return self.append(absent_rows(offered, self.read(), self.layout.key, few_keys), label)
+        key = list(self.layout.key)
+        known = self.read() if is_small else keys_that_may_match(self.read(), rows, key, at_most)
+        offered = first_per_key(rows, key, order) if order else rows
+        return self.append(offered.join(known, key, "left_anti"), label)
 
     def rewrite(self, parts: Sequence[Part], rows: DataFrame) -> Part:
         """Put `rows` in the place of a run of neighbouring parts, in one step."""

@@ -8,13 +8,13 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import time_literal
-from strongroom.operators.keys import absent_rows
 from strongroom.operators.lookup import lookup
 from strongroom.plans.events import narrowed_event, with_event
 from strongroom.plans.feeds import Satellite, Stamp, VaultTable, load_order
@@ -84,7 +84,8 @@ class Batch:
 
     def _check_hub_rows(self, satellite: Satellite, offers: DataFrame) -> None:
         hub = satellite.hub
-        orphan = absent_rows(offers.select(hub.key).distinct(), self.warehouse.table(hub).read(), hub.key).first()
+        hub_rows = self.warehouse.table(hub).read()
+        orphan = offers.select(hub.key).distinct().join(hub_rows, hub.key, "left_anti").first()
         if orphan:
             raise MissingHubRowError(f"{satellite.name} needs the key {orphan[0]}, which {hub.name} lacks")
 
@@ -98,7 +99,8 @@ def open_batch(
     A row that isn't loadable feeds nothing. One that only breaks a rule of a further table, or of that table's
     hubs, is quarantined too, but is kept from those alone.
     """
-    further = [t for t in dict.fromkeys(t for table in tables for t in (*table.hubs, table)) if t not in REGULAR_TABLES]
+    involved = dict.fromkeys(chain.from_iterable((*table.hubs, table) for table in tables))
+    further = [table for table in involved if table not in REGULAR_TABLES]
 
     def feeds(table: VaultTable) -> Column:
         taken = F.col("loadable") & table.takes()

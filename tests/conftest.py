@@ -11,6 +11,9 @@ from strongroom.session import build_session
 from strongroom.sources.warehouse import Warehouse
 from tests import tangled
 
+# The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -21,7 +24,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/Berlin -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone=Europe/Berlin {QUICK_COMPILATION}",
             "spark.driver.memory": "8g",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -216,3 +216,8 @@ def test_a_database_takes_all_rows_or_none(spark):
         with pytest.raises(Py4JJavaError, match="truncation"):
             store_rows(database, HUB_PLATFORM, rows)
         assert database.read(HUB_PLATFORM.layout).isEmpty()
+
+
+def test_rows_that_a_repeated_task_sent_twice_are_stored_once(spark):
+    with embedded_database(spark) as database:
+        assert store_rows(database, HUB_USER, frame(spark, HUB_USER.layout.schema, [("a", 7, at(0), None)] * 2)) == 1

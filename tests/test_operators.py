@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.bloom import build_filter, probe_filter
 from strongroom.operators.graph import connected_components
-from strongroom.operators.keys import absent_rows, first_per_key, last_per_key
-from strongroom.operators.lookup import lookup
+from strongroom.operators.keys import first_per_key, keys_that_may_match, last_per_key
+from strongroom.operators.lookup import MAX_BROADCAST_ROWS_SETTING, lookup
 from strongroom.operators.ordering import Ordering, following, previous, running_max, running_sum, total, upcoming_min
 from strongroom.operators.pairs import shared_pairs
 from strongroom.operators.quantiles import exact_median
+from strongroom.operators.skew import MIN_SLICE_ROWS_SETTING
 from strongroom.operators.temporal import as_of_join, count_following
 from tests.builders import at, bag, frame
 
@@ -32,11 +33,13 @@ def test_first_and_last_rows_keep_their_nulls(spark):
     assert bag(last_per_key(rows, ["key"], ["turn"])) == bag([("a", 3, None)])
 
 
-def test_a_few_offered_keys_are_checked_without_shuffling_the_stored_ones(strained_spark):
-    offered = strained_spark.range(98, 102)
-    absent = absent_rows(offered, strained_spark.range(100), ["id"], few_keys=offered)
-    assert bag(absent) == bag([(100,), (101,)])
-    assert "Exchange hashpartitioning" not in absent._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize(("max_broadcast_rows", "most_kept"), [(2_000, 1_000), (200, 1_400), (20, 100_000)])
+def test_stored_keys_are_thinned_as_far_as_a_broadcast_allows(spark, max_broadcast_rows, most_kept):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_ROWS_SETTING, max_broadcast_rows)
+    kept = keys_that_may_match(session.range(100_000), session.range(99_000, 101_000), ["id"], at_most=2_000)
+    assert kept.where("id >= 99000").count() == 1_000
+    assert kept.count() <= most_kept
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -85,6 +88,16 @@ def test_scans_equal_a_walk_over_each_key(any_spark, key):
     assert bag(scanned, "number", *scans) == bag(expected)
 
 
+def test_a_thousand_cuts_of_one_key_are_searched_correctly(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 250)
+    session.conf.set(MIN_SLICE_ROWS_SETTING, 50)
+    ordering = Ordering.of(session.range(100_000), [], ["id"])
+    assert ordering.cuts.most_per_key > 900
+    numbered = ordering.scan(session.range(100_000), number=running_sum(F.lit(1)))
+    assert numbered.where("number = id + 1").count() == 100_000
+
+
 def test_a_hot_key_is_sliced_even_if_all_its_rows_share_one_time(spark):
     rows = spark.range(300_000).selectExpr("if(id < 100000, -1, id) AS key", "0 AS time", "id")
     sliced = Ordering.of(rows, ["key"], ["time", "id"]).scan(rows, before=previous("id"))
@@ -142,9 +155,9 @@ def test_exact_median(any_spark):
 
 def test_a_bloom_filter_never_forgets_and_rarely_invents(spark):
     keys = spark.range(100_000).select("id", F.md5(F.col("id").cast("string")).alias("key"))
-    answers = probe_filter(keys, "key", build_filter(keys.where("id < 50000"), "key"), "maybe")
-    assert answers.where("id < 50000 AND NOT maybe").isEmpty()
-    assert answers.where("id >= 50000 AND maybe").count() < 0.004 * 50_000
+    answers = probe_filter(keys, ["key"], build_filter(keys.where("id < 50000"), ["key"]))
+    assert answers.where("id < 50000 AND NOT maybe_stored").isEmpty()
+    assert answers.where("id >= 50000 AND maybe_stored").count() < 0.004 * 50_000
 
 
 def test_shared_pairs_equal_the_intersections_of_all_items(any_spark):

@@ -40,7 +40,7 @@ def both_results(spark: SparkSession, data_dir: str, name: str) -> tuple[Counter
 def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected comparisons, run a few at a time: on small tables one query leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(7)
     yield {
         (p["case"], p["name"]): pool.submit(both_results, *map(request.getfixturevalue, CASES[p["case"]]), p["name"])
         for p in selected

@@ -68,7 +68,7 @@ def test_a_rewrite_replaces_only_its_parts_and_deletes_nothing(spark, table):
     assert bag(table.read(), "id") == bag([(0,), (9,), (3,), (4,)])
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 5, 1_000_000])
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1, 5, 1_000_000])
 def test_append_absent_keeps_stored_rows_and_first_arrivals(spark, tmp_path, max_broadcast_rows):
     session = spark.newSession()
     session.conf.set(MAX_BROADCAST_ROWS_SETTING, max_broadcast_rows)
