@@ -25,11 +25,18 @@ from strongroom.sources.files import Folder
 from strongroom.sources.inputs import read_table
 from strongroom.sources.topics import open_topic
 from strongroom.sources.warehouse import Warehouse
+from strongroom.streaming.journeys import LoginConversions, UserSessions
+from strongroom.streaming.profiles import CurrentProfiles, ProfileHistory
+from strongroom.streaming.traffic import EventCounts
 from strongroom.streaming.vault import StageLoader, VaultService, publish_and_consume
 from strongroom.vault.load import OnError, UnloadableRowsError, load_pending, load_rows, set_aside_unloadable
 
 PASSWORD_VARIABLE = "STRONGROOM_DB_PASSWORD"
 
+_STREAMING_TABLES = {
+    job.name: job for job in (ProfileHistory, CurrentProfiles, EventCounts, UserSessions, LoginConversions)
+}
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -91,8 +98,13 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
 def serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep staging the topic and loading the vault, and optionally a database."""
     service = VaultService(Warehouse(spark, args.warehouse), _tables(args), _database(spark, args), args.record_source)
-    interval = None if args.once else timedelta(seconds=args.every)
-    service.serve(open_topic(spark, args.topic), interval).awaitTermination()
+    service.serve(open_topic(spark, args.topic), _interval(args)).awaitTermination()
+
+
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep one of the streaming tables up to date from the topic."""
+    job = _STREAMING_TABLES[args.table](Warehouse(spark, args.warehouse))
+    job.start(open_topic(spark, args.topic), _interval(args)).awaitTermination()
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,6 +147,9 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("--record-source", default=DEFAULT_RECORD_SOURCE)
         if command in (load, repair, rebuild, serve):
             options.add_argument("--all-tables", action="store_true", help="feed the platform satellite too")
+        if command in (serve, follow):
+            options.add_argument("--every", type=float, default=LOAD_INTERVAL.total_seconds(), metavar="SECONDS")
+            options.add_argument("--once", action="store_true", help="stop when the topic is read")
         return options
 
     add(init, "warehouse").add_argument("--exports", help="start from the <table>.parquet exports in this folder")
@@ -146,10 +161,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(repair, "warehouse")
     add(rebuild, "warehouse", "target")
     serving = add(serve, "topic", "warehouse")
-    serving.add_argument("--every", type=float, default=LOAD_INTERVAL.total_seconds(), metavar="SECONDS")
-    serving.add_argument("--once", action="store_true", help="stop when the topic is read")
     serving.add_argument("--database-url", help=f"a JDBC URL; the password is read from {PASSWORD_VARIABLE}")
     serving.add_argument("--database-user")
+    add(follow, "topic", "warehouse").add_argument("table", choices=_STREAMING_TABLES)
     add(archive, "warehouse", "archive").add_argument("--before", type=datetime.fromisoformat, required=True)
     add(compact, "warehouse")
     querying = add(query)
@@ -171,6 +185,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _interval(args: argparse.Namespace) -> timedelta | None:
+    return None if args.once else timedelta(seconds=args.every)
+
+
 def _tables(args: argparse.Namespace) -> Sequence[VaultTable]:
     return ALL_TABLES if args.all_tables else REGULAR_TABLES
 

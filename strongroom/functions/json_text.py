@@ -101,7 +101,7 @@ def _sealed_object(text: Column, seal: Column) -> Column:
         key = F.when(trimmed.rlike(_EMPTY_OBJECT), f'"{_SEAL}":"').otherwise(f',"{_SEAL}":"')
         return F.when(trimmed.endswith("}"), F.concat(opened, key, seal, F.lit('"}')))
 
-    return _bind(F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE))), sealed)
+    return _bind(F.when(text.endswith("}"), text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE))), sealed)
 
 
 def _plain_decimal(field: Column, text: Column) -> Column:

@@ -34,7 +34,7 @@ def archive_stage(stage: Stage, archive_path: str, before: datetime) -> int:
         return 0
     parts = stage.parts_between(Part.parse(first_part), Part.parse(last_part))
     rows = stage.read(parts)
-    archived = read_archive(stage, archive_path).where(F.col("load_date").between(first_date, last_date))
+    archived = read_archive(stage, archive_path).where(F.col("load_date").between(str(first_date), str(last_date)))
     leaving = _dated(rows.where(is_old)).join(archived.select("id"), "id", "left_anti")
     leaving.write.mode("append").partitionBy("load_date").parquet(archive_path)
     stage.rewrite(parts, rows.where(~is_old))

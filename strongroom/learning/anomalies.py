@@ -21,6 +21,7 @@ from strongroom.sources.scratch import materialize
 
 _OTHER_TYPE = "OTHER"
 _SERIES = ("event_type", "platform_hk")
+_RETIRED_AFTER = timedelta(days=28)
 # Normal noise stays within 1.96 standard deviations 95% of the time.
 _USUAL_SHARE, _USUAL_DEVIATIONS = 0.95, 1.96
 
@@ -75,14 +76,16 @@ def flag_anomalies(arrivals: DataFrame, threshold: float = 4.0, factor: float =
 
 
 def _with_silent_hours(arrivals: DataFrame) -> DataFrame:
-    """Add zeros from each series' first hour to the last hour of any, so that one that dies for good shows.
+    """Add zeros for the hours without traffic, up to the last hour of any series, so that one that dies shows.
 
-    Only the stage keeps replays, so they are unknown before its first hour.
+    A series counts as retired once it has been silent for `_RETIRED_AFTER`. Only the stage keeps replays, so
+    they are unknown before its first hour.
     """
     hour = F.lit(timedelta(hours=1))
     next_hour = F.lead("hour_start").over(Window.partitionBy(*_SERIES).orderBy("hour_start"))
+    silent_until = F.coalesce(next_hour - hour, arrivals.agg(F.max("hour_start")).scalar())
     bounds = {
-        "until": F.coalesce(next_hour - hour, arrivals.agg(F.max("hour_start")).scalar()),
+        "until": F.least(silent_until, F.col("hour_start") + F.lit(_RETIRED_AFTER)),
         "stage_start": arrivals.where("in_stage").agg(F.min("hour_start")).scalar(),
     }
     return (

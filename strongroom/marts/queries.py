@@ -1,4 +1,7 @@
-"""Marts and reports, each built from the tables of a data folder."""
+"""Marts and reports, each built from the tables of a data folder.
+
+Those that store a table put it in the folder `target`, or without one in scratch space.
+"""
 
 from datetime import date
 
@@ -32,11 +35,11 @@ def current_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_point_in_time(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_MONDAY
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_MONDAY, target: str | None = None
 ) -> DataFrame:
     """Store and return a weekly table that points each user to the satellite row then in force."""
     users, satellite = read_tables(spark, data_dir, HUB_USER, SAT_USER_PROFILE)
-    return materialize(profiles.point_in_time(users, satellite, first, last), "profile_point_in_time")
+    return materialize(profiles.point_in_time(users, satellite, first, last), "profile_point_in_time", target)
 
 
 def subscribers_daily(spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
@@ -69,10 +72,10 @@ def logins_by_platform_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.logins_per_release(*read_tables(spark, data_dir, LINK_LOGIN, SAT_PLATFORM, HUB_PLATFORM))
 
 
-def user_content_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_content_bridge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store and return the bridge between users and the content they acted on."""
     pairs = facts.bridge(*read_tables(spark, data_dir, LINK_ACTION, HUB_USER, HUB_CONTENT))
-    return materialize(pairs, "user_content_bridge")
+    return materialize(pairs, "user_content_bridge", target)
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +123,9 @@ def purchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.purchase_communities(read_table(spark, data_dir, LINK_ACTION))
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a small sketch of each day's users, and estimate days, weeks and months from the sketches."""
-    sketches = materialize(estimates.daily_user_sketches(_user_events(spark, data_dir)), "daily_user_sketches")
+    sketches = materialize(estimates.daily_user_sketches(_user_events(spark, data_dir)), "daily_user_sketches", target)
     return estimates.active_user_estimates(sketches)
 
 
@@ -136,9 +139,10 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.dominant_keys(read_table(spark, data_dir, LINK_ACTION), ["user_hk", "content_hk"])
 
 
-def approx_known_action_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_known_action_filter(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a Bloom filter of the action link's keys, and tell which pending actions may be repeats."""
-    known = materialize(build_filter(read_table(spark, data_dir, LINK_ACTION), LINK_ACTION.key), "known_actions")
+    actions = read_table(spark, data_dir, LINK_ACTION)
+    known = materialize(build_filter(actions, LINK_ACTION.key), "known_actions", target)
     offered = estimates.offered_link_keys(pending(read_for_parsing(spark, data_dir, STG_EVENTS)), LINK_ACTION)
     return probe_filter(offered, LINK_ACTION.key, known)
 

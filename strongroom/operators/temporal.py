@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.operators.ordering import Ordering, running_max, running_sum, upcoming_min
@@ -74,3 +74,9 @@ def count_following(
             F.when(matches > 0, F.min("upcoming")).alias("first_match"),
         )
     )
+
+
+def size_and_start(rows: DataFrame, time: str) -> tuple[int, Column]:
+    """How many rows there are, and their earliest time as a literal, by which a scan can skip older files."""
+    size, start = rows.agg(F.count("*"), F.min(time).cast("string")).first()
+    return size, F.lit(start).cast("timestamp_ntz")

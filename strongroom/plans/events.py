@@ -1,4 +1,7 @@
-"""The event: its declared keys, and how a plan reads them once `with_event` has parsed a row."""
+"""The event: its declared keys, and how a plan reads them once `with_event` has parsed a row.
+
+Expressions are immutable, and building one takes many calls into the JVM, so those in constant use are cached.
+"""
 
 from functools import cache
 
@@ -47,21 +50,25 @@ def narrowed_event(keys: tuple[str, ...]) -> Column:
     return F.struct(*map(event_text, (*keys, LISTED_KEYS))).alias("event")
 
 
+@cache
 def event_text(key: str) -> Column:
     """A top-level key's value as text; null if the key is absent or holds JSON null."""
     return F.col(f"event.`{key}`")
 
 
+@cache
 def has_key(key: str) -> Column:
     """Whether the event has the top-level key, even one that holds JSON null. Never null."""
     return event_text(key).isNotNull() | F.array_contains(event_text(LISTED_KEYS), key).eqNullSafe(True)
 
 
+@cache
 def event_value(field: Field) -> Column:
     """The event's value for a column, in that column's type and under its name."""
     return convert(event_text(field.source), field.data_type).alias(field.name)
 
 
+@cache
 def event_time() -> Column:
     """When the event happened; null unless its `timestamp` is valid."""
     return to_time(event_text("timestamp"))

@@ -42,9 +42,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to a scratch table and read them back, which cuts their lineage and fixes their content."""
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/{purpose}"
+def materialize(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write `rows` as a new table and read them back, which cuts their lineage and fixes their content.
+
+    The table is put in `folder`, by default a scratch folder.
+    """
+    path = f"{folder or scratch_folder(rows.sparkSession, name)}/{name}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

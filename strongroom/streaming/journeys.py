@@ -11,7 +11,7 @@ from strongroom.functions.times import time_bucket
 from strongroom.ingest.messages import loadable_messages
 from strongroom.operators.lookup import lookup
 from strongroom.operators.sessions import SESSION_GAP, event_spans, merge_spans
-from strongroom.operators.temporal import count_following
+from strongroom.operators.temporal import count_following, size_and_start
 from strongroom.plans.events import ACTION, LOGIN, event_text
 from strongroom.plans.layouts import ARRIVAL, EVENT_TYPE, Field, Layout, hash_field, number_field, time_field
 from strongroom.plans.model import HUB_USER
@@ -87,8 +87,7 @@ class UserSessions(_JourneyJob):
         spans = event_spans(
             fresh, "user_hk", "event_dts", self.span, logins=F.count_if(_is_login()), actions=F.count_if(~_is_login())
         )
-        users, bound = fresh.select("user_hk").distinct(), fresh.count()
-        stored = self.result.read(lambda rows: lookup(rows, users, "user_hk", "left_semi", table_rows=bound))
+        stored = self._sessions_within_reach(fresh)
         merged = merge_spans(
             spans.unionByName(stored.withColumn("stored_start", F.col("session_start")), allowMissingColumns=True),
             "user_hk",
@@ -105,6 +104,16 @@ class UserSessions(_JourneyJob):
             .withColumns({"is_deleted": F.col("start") != F.col("session_start"), "session_start": F.col("start")})
         )
 
+    def _sessions_within_reach(self, fresh: DataFrame) -> DataFrame:
+        bound, earliest = size_and_start(fresh, "event_dts")
+
+        def narrow(changes: DataFrame) -> DataFrame:
+            # Sessions only grow, so if any change of one ends late enough, its latest change does too.
+            recent = changes.where(F.col("session_end") >= earliest - F.lit(self.span))
+            return lookup(recent, fresh.select("user_hk").distinct(), "user_hk", "left_semi", table_rows=bound)
+
+        return self.result.read(narrow)
+
 
 class LoginConversions(_JourneyJob):
     """Each login with its user's purchases in the following `span`, whichever of them arrives first."""
@@ -136,8 +145,10 @@ class LoginConversions(_JourneyJob):
             .groupBy("user_hk", (stretch + F.col("shift")).alias("stretch"))
             .agg((F.min("shift") <= 0).alias("is_recounted"))
         )
-        logged = self.events.read().where(matters).withColumn("stretch", stretch)
-        near = lookup(logged, nearby, ["user_hk", "stretch"], "inner", table_rows=3 * causes.count())
+        bound, earliest = size_and_start(causes, "event_dts")
+        recent = self.events.read().where(matters & (F.col("event_dts") >= earliest - F.lit(2 * self.span)))
+        logged = recent.withColumn("stretch", stretch)
+        near = lookup(logged, nearby, ["user_hk", "stretch"], "inner", table_rows=3 * bound)
         near = materialize(near.where("is_purchase OR is_recounted"), "conversions")
         counted = count_following(
             near.where(_is_login()),

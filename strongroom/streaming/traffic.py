@@ -49,16 +49,18 @@ class EventCounts(StreamJob):
             identity = F.md5(F.to_json(F.struct(*_GROUP, "event_id"))).alias("seen_hk")
             ids = batch.dropna(subset=["event_id"]).select(identity, *_GROUP).distinct()
             first_seen = self.seen_ids.append_absent(ids, label=label)
-            added = batch.groupBy(*_GROUP).agg(
-                F.count("*").alias("messages"), F.count_if("is_late").alias("late_messages")
-            )
-            self._add(added, self.seen_ids.read([first_seen]).select(*_GROUP, F.lit(1).alias("event_ids")), label)
+            self.counts.upsert(self._changed_counts(batch, self.seen_ids.read([first_seen])), label)
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
-    def _add(self, added: DataFrame, new_ids: DataFrame, label: str) -> None:
-        windows = added.select("window_start").distinct()
-        stored = self.counts.read(lambda rows: rows.join(windows, "window_start", "left_semi"))
+    def _changed_counts(self, batch: DataFrame, new_ids: DataFrame) -> DataFrame:
+        """The stored counts of the batch's windows, plus what the batch adds to them."""
+        windows = batch.select("window_start").distinct()
+        terms = [
+            self.counts.read(lambda changes: changes.join(windows, "window_start", "left_semi")),
+            batch.selectExpr(*_GROUP, "1 AS messages", "int(is_late) AS late_messages"),
+            new_ids.selectExpr(*_GROUP, "1 AS event_ids"),
+        ]
         sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _MEASURES]
-        self.counts.upsert(union_all([stored, added, new_ids]).groupBy(*_GROUP).agg(*sums), label)
+        return union_all(terms).groupBy(*_GROUP).agg(*sums)

@@ -1,4 +1,7 @@
-"""Vault loads and history builds, each run on a working copy of the tables of a data folder."""
+"""Vault loads and history builds, each run on a working copy of the tables of a data folder.
+
+Those that build new tables put them in the folder `target`, or without one in scratch space.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -73,9 +76,11 @@ def vault_load_strict(spark: SparkSession, data_dir: str, stamp: Stamp = REPEATA
     return strict_load_and_repair(working_copy(spark, data_dir, STG_EVENTS, *REGULAR_TABLES), stamp)
 
 
-def vault_rebuild_from_stage(spark: SparkSession, data_dir: str, stamp: Stamp = REPEATABLE_STAMP) -> DataFrame:
+def vault_rebuild_from_stage(
+    spark: SparkSession, data_dir: str, stamp: Stamp = REPEATABLE_STAMP, target: str | None = None
+) -> DataFrame:
     """Build a new vault from all stage rows, processed or not, and return its rows. The stage isn't touched."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
     load_rows(warehouse, read_for_parsing(spark, data_dir, STG_EVENTS), stamp)
     return list_rows(warehouse.read_vault(REGULAR_TABLES))
 
@@ -148,27 +153,27 @@ def hubs_to_database(
         return materialize(stack("hub_name", stored), "database_hubs")
 
 
-def profile_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_history_scd2(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store and return each user's profile versions, each closed by the next, from all staged updates."""
-    return _history_from_stage(spark, data_dir, SAT_USER_PROFILE)
+    return _history_from_stage(spark, data_dir, SAT_USER_PROFILE, target)
 
 
-def platform_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_history_scd2(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store and return each platform's release versions, each closed by the next, from all staged updates."""
-    return _history_from_stage(spark, data_dir, SAT_PLATFORM)
+    return _history_from_stage(spark, data_dir, SAT_PLATFORM, target)
 
 
-def profile_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_scd2_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Start a history from the stored satellite, merge the pending updates into it and return it."""
-    history = History(spark, scratch_folder(spark, "history"), SAT_USER_PROFILE)
+    history = History(spark, target or scratch_folder(spark, "history"), SAT_USER_PROFILE)
     history.merge_satellite(read_table(spark, data_dir, SAT_USER_PROFILE))
     history.merge_events(events_feeding(pending(read_for_parsing(spark, data_dir, STG_EVENTS)), SAT_USER_PROFILE))
     return with_valid_to_as_text(history.read())
 
 
-def close_satellite_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def close_satellite_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store end-dated copies of both satellites, and return the validity of each of their rows."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
     stored = read_vault(spark, data_dir, *SATELLITES)
     ended = {sat: close_versions(rows, sat.hub.hash_column, ["hash_diff"]) for sat, rows in stored.items()}
     warehouse.import_tables(ended)
@@ -191,9 +196,11 @@ def hub_key_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_tracking(read_for_parsing(spark, data_dir, STG_EVENTS), read_vault(spark, data_dir, *HUBS))
 
 
-def vault_user_sample(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = QUARTER_OF_USERS) -> DataFrame:
+def vault_user_sample(
+    spark: SparkSession, data_dir: str, prefixes: Sequence[str] = QUARTER_OF_USERS, target: str | None = None
+) -> DataFrame:
     """Store a vault that holds a repeatable sample of the users, and return the keys of its rows."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
     warehouse.import_tables(sample_users(read_vault(spark, data_dir, *ALL_TABLES), prefixes))
     return list_keys(warehouse.read_vault(ALL_TABLES))
 
@@ -209,8 +216,8 @@ def _load_one(spark: SparkSession, data_dir: str, table: VaultTable, stamp: Stam
     return warehouse.read_since_import(table)
 
 
-def _history_from_stage(spark: SparkSession, data_dir: str, satellite: Satellite) -> DataFrame:
-    history = History(spark, scratch_folder(spark, "history"), satellite)
+def _history_from_stage(spark: SparkSession, data_dir: str, satellite: Satellite, target: str | None) -> DataFrame:
+    history = History(spark, target or scratch_folder(spark, "history"), satellite)
     history.merge_events(events_feeding(read_for_parsing(spark, data_dir, STG_EVENTS), satellite))
     return with_valid_to_as_text(history.read()).drop("origin")
 

@@ -83,6 +83,16 @@ def test_a_stream_takes_a_limited_number_of_files_at_a_time(spark, warehouse, tm
     assert len(warehouse.stage.parts()) == len(bag(warehouse.stage.read(), "id")) == 3
 
 
+def test_batches_of_a_new_checkpoint_are_not_taken_for_those_of_an_old_one(spark, warehouse, topic):
+    class SecondLoader(StageLoader):
+        name = "second_loader"
+
+    topic.restore(messages_of(spark, [login("e")]))
+    for loader in (StageLoader, SecondLoader, StageLoader):
+        loader(warehouse).catch_up(topic)
+    assert warehouse.stage.read().count() == 2
+
+
 def test_the_service_clears_its_backlog_and_then_follows_the_topic_into_a_database(spark, warehouse, topic):
     warehouse.stage.append(stage_of(spark, [login("backlog")]))
     with embedded_database(spark) as database:
