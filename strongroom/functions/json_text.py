@@ -5,15 +5,17 @@ Before parsing, a *seal* holding the text's own hash is therefore added at the v
 its own hash, so the seal comes back only if the parser read the whole text as one value.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Field of `object_fields` that tells a key holding JSON null from an absent one.
+# Field of `with_object_fields` that tells a key holding JSON null from an absent one.
 LISTED_KEYS = "_listed_keys"
 
+_STEP = "_json"
 _SEAL = "_seal"
 _BROKEN = "_broken"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
@@ -26,28 +28,39 @@ _STRING_MARK = "s"
 _JVM_EXPONENT = r"\A-?\d\.\d+E(-[4-6]|[7-9]|1[0-5])\z"
 
 
-def object_fields(text: Column, keys: Sequence[str]) -> Column:
-    """A struct of the top-level `keys` as text, or null unless `text` is exactly one JSON object.
+def with_object_fields(rows: DataFrame, source: str, keys: tuple[str, ...], name: str) -> DataFrame:
+    """Add the struct `name`: the top-level `keys` of column `source` as text; null unless that is one JSON object.
 
     Strings are unescaped, other values read as JSON, and of repeated keys the last counts. A field is null
     if its key is absent or holds JSON null. Whenever the latter is possible, the extra field `LISTED_KEYS`
     lists the object's keys; the many texts without a null are spared that second parse.
+
+    The struct leaves through a one-row generator. Catalyst pushes no filter through a generator, so a row is
+    parsed once instead of once for every field that a later filter mentions.
     """
-    schema = StructType([StructField(name, StringType()) for name in (*keys, _SEAL, _BROKEN)])
+    for step in _reading_steps(source, keys):
+        rows = rows.withColumn(_STEP, step)
+    return rows.selectExpr(f"* EXCEPT ({_STEP})", f"explode_outer(array({_STEP})) AS {name}")
 
-    def mended(values: Column) -> Column:
-        each = F.transform(values, lambda value: _plain_decimal(value, text))
-        return F.when(F.concat_ws("", values).contains("E"), each).otherwise(values)
 
-    def named(values: Column) -> Column:
-        listed = F.when(text.contains("null"), F.json_object_keys(text)).alias(LISTED_KEYS)
-        return F.struct(*(values[index].alias(key) for index, key in enumerate(keys)), listed)
+@cache
+def _reading_steps(source: str, keys: tuple[str, ...]) -> tuple[Column, Column, Column]:
+    """Seal, parse and pick the fields. As separate projections, all but the parse run in generated code."""
+    text, earlier = F.col(source), F.col(_STEP)
+    schema = StructType([StructField(key, StringType()) for key in (*keys, _SEAL, _BROKEN)])
+    listed = F.when(text.contains("null"), F.json_object_keys(text)).alias(LISTED_KEYS)
 
-    def fields(parsed: Column) -> Column:
-        whole = parsed[_BROKEN].isNull() & (parsed[_SEAL] == _seal(text))
-        return F.when(whole, _bind(_bind(F.array(*(parsed[key] for key in keys)), mended), named))
+    def named(values: Column | list[Column]) -> Column:
+        return F.struct(*(values[index].alias(key) for index, key in enumerate(keys)), listed)
 
-    return _bind(F.from_json(_sealed_object(text, _seal(text)), schema, _STRICT), fields)
+    fields = [earlier[key] for key in keys]
+    mended = _bind(F.transform(F.array(*fields), lambda field: _plain_decimal(field, text)), named)
+    picked = F.when(F.concat_ws("", *fields).contains("E"), mended).otherwise(named(fields))
+    return (
+        _sealed_object(text, _seal(text)),
+        F.when(earlier.isNotNull(), F.from_json(earlier, schema, _STRICT)),
+        F.when(earlier[_BROKEN].isNull() & (earlier[_SEAL] == _seal(text)), picked),
+    )
 
 
 def object_entries(text: Column) -> Column:
@@ -101,12 +114,12 @@ def _sealed_object(text: Column, seal: Column) -> Column:
         key = F.when(trimmed.rlike(_EMPTY_OBJECT), f'"{_SEAL}":"').otherwise(f',"{_SEAL}":"')
         return F.when(trimmed.endswith("}"), F.concat(opened, key, seal, F.lit('"}')))
 
-    return _bind(F.when(text.endswith("}"), text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE))), sealed)
+    return F.coalesce(sealed(text), sealed(F.btrim(text, F.lit(_WHITE_SPACE))))
 
 
 def _plain_decimal(field: Column, text: Column) -> Column:
     """Undo the exponent that the JVM gives a number such as 0.00042; a string that has one keeps it."""
-    reprinted = field.contains("E") & field.rlike(_JVM_EXPONENT) & ~text.contains(F.concat(field, F.lit('"')))
+    reprinted = field.rlike(_JVM_EXPONENT) & ~text.contains(F.concat(field, F.lit('"')))
     digits = field.try_cast("decimal(38,22)").cast("string")
     return F.when(reprinted, F.regexp_replace(digits, r"(\.\d+?)0*\z", "$1")).otherwise(field)
 

@@ -9,7 +9,7 @@ from strongroom.functions.json_text import object_entries
 from strongroom.functions.times import seconds_between
 from strongroom.operators.lookup import lookup
 from strongroom.operators.ordering import Ordering, running_max
-from strongroom.operators.quantiles import exact_median
+from strongroom.operators.ranks import exact_median
 from strongroom.plans.events import EVENT_SHAPES, event_text, event_time, event_value, with_event
 from strongroom.plans.layouts import APP_EVENTS
 from strongroom.plans.model import LOAD_INTERVAL

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.operators.lookup import lookup
-from strongroom.operators.ordering import Ordering, following, running_sum
+from strongroom.operators.ordering import Ordering, running_sum
+from strongroom.operators.ranks import first_free_places
 from strongroom.sources.scratch import materialize
 
 # The list of all items, by popularity. It fills up what a group's own list can't.
@@ -22,33 +23,18 @@ def recommend(actions: DataFrame, count: int = 10, refinements: int = 1, prior_u
     usage = materialize(actions.groupBy("user_hk", "content_hk").agg(F.count("*").alias("uses")), "usage")
     pairs, users, uses = usage.agg(F.count("*"), F.count_distinct("user_hk"), F.sum("uses")).first()
     groups = _taste_groups(usage, pairs, uses, refinements)
-
     seen = lookup(usage, groups, "user_hk", table_rows=users).select(
         "user_hk", "content_hk", F.explode(F.array("group", F.lit(_EVERYONE))).alias("list")
     )
-    priors = usage.groupBy("content_hk").agg((F.count("*") * prior_users / max(users, 1)).alias("prior"))
-    fans = seen.groupBy("list", "content_hk").agg(F.count_if(F.col("list") != _EVERYONE).alias("fans"))
-    lists = _numbered(
-        lookup(fans, priors, "content_hk", table_rows=pairs, keys_like=usage).select(
-            "list", "content_hk", (F.col("fans") + F.col("prior")).alias("support")
-        )
-    )
+    lists = _ranked_lists(seen, usage, pairs, prior_per_user=prior_users / max(users, 1))
 
     taken = lookup(seen, lists, ["list", "content_hk"], table_rows=2 * pairs).select("user_hk", "list", "place")
-    free = _first_free_places(materialize(taken, "places"), count)
-    offers = lookup(free, lists, ["list", "place"], "inner", table_rows=2 * pairs)
-    sizes = groups.groupBy("group").agg(F.count("*").alias("members"))
-    best_first = Window.partitionBy("user_hk").orderBy(F.desc("support"), "content_hk")
-    return (
-        offers.repartition("user_hk")
-        .groupBy("user_hk", "content_hk")
-        .agg(F.max("support").alias("support"))
-        .withColumn("rank_no", F.row_number().over(best_first))
-        .where(F.col("rank_no") <= count)
-        .join(lookup(groups, sizes, "group", table_rows=users), "user_hk")
-        .withColumn("score", F.col("support") / (F.col("members") + prior_users))
-        .select("user_hk", "rank_no", "content_hk", "score")
-    )
+    free = first_free_places(materialize(taken, "places"), ["user_hk", "list"], count)
+    best = _best_offers(lookup(free, lists, ["list", "place"], "inner", table_rows=2 * pairs), count)
+
+    sizes = lookup(groups, groups.groupBy("group").agg(F.count("*").alias("members")), "group", table_rows=users)
+    score = F.col("support") / (F.col("members") + prior_users)
+    return best.join(sizes, "user_hk").select("user_hk", "rank_no", "content_hk", score.alias("score"))
 
 
 def _taste_groups(usage: DataFrame, pairs: int, uses: int, refinements: int) -> DataFrame:
@@ -69,28 +55,28 @@ def _taste_groups(usage: DataFrame, pairs: int, uses: int, refinements: int) ->
     return materialize(groups, "groups")
 
 
-def _numbered(lists: DataFrame) -> DataFrame:
-    """Add each item's `place` in its list, from 1 for the best supported."""
-    rows = materialize(lists.withColumn("lack", -F.col("support")), "lists")
+def _ranked_lists(seen: DataFrame, usage: DataFrame, pairs: int, prior_per_user: float) -> DataFrame:
+    """Every item of every list with its `support` and its `place`, from 1 for the best supported.
+
+    Support is the number of the group's members who used the item, plus a little for each user anywhere.
+    """
+    priors = usage.groupBy("content_hk").agg((F.count("*") * prior_per_user).alias("prior"))
+    fans = seen.groupBy("list", "content_hk").agg(F.count_if(F.col("list") != _EVERYONE).alias("fans"))
+    supported = lookup(fans, priors, "content_hk", table_rows=pairs, keys_like=usage).selectExpr(
+        "list", "content_hk", "fans + prior AS support"
+    )
+    rows = materialize(supported, "lists").withColumn("lack", -F.col("support"))
     placed = Ordering.of(rows, ["list"], ["lack", "content_hk"]).scan(rows, place=running_sum(F.lit(1)))
-    return materialize(placed.select(*lists.columns, "place"), "lists")
+    return materialize(placed.select(*supported.columns, "place"), "lists")
 
 
-def _first_free_places(taken: DataFrame, count: int) -> DataFrame:
-    """The lowest `count` places that a user hasn't `taken` in each list, read off the gaps between those."""
-    gaps = Ordering.of(taken, ["user_hk", "list"], ["place"]).scan(
-        taken, so_far=running_sum(F.lit(1)), next_place=following("place")
-    )
-    # The n-th free place is n plus the number of taken places below it.
-    free_below = F.col("place") - F.col("so_far")
-    free_below_next = F.coalesce(F.col("next_place") - F.col("so_far") - 1, F.lit(count))
-    n = F.col("n")
-    place = F.when((n > free_below) & (n <= free_below_next), n + F.col("so_far")).when(
-        (F.col("so_far") == 1) & (n <= free_below), n
-    )
+def _best_offers(offers: DataFrame, count: int) -> DataFrame:
+    """Merge the `count` offers from each of a user's two lists. Their best are the best of all unseen items."""
+    best_first = Window.partitionBy("user_hk").orderBy(F.desc("support"), "content_hk")
     return (
-        gaps.where((F.col("so_far") == 1) | (free_below < count))
-        .withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(count))))
-        .select("user_hk", "list", place.alias("place"))
-        .dropna(subset=["place"])
+        offers.repartition("user_hk")
+        .groupBy("user_hk", "content_hk")
+        .agg(F.max("support").alias("support"))
+        .withColumn("rank_no", F.row_number().over(best_first))
+        .where(F.col("rank_no") <= count)
     )

@@ -133,17 +133,25 @@ class Ordering:
             results[name] = scan.combined(scan.within(in_slice), F.col(f"_{name}"), in_slice)
         slices = rows.where(self.cuts.is_hot).groupBy(*self.key, _SLICE).agg(*summaries)
         inherited = slices.select(own_slice.alias("_heir"), *legacies)
+        # One row per slice of a hot key: at most twice as many as the cuts, which were few enough to fetch.
         joined = rows.join(F.broadcast(inherited), own_slice == F.col("_heir"), "left")
         return joined.withColumns(results).drop(*inherited.columns)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Find each hot row's slice by a binary search of its key's cuts, with one broadcast join per step."""
         cuts = F.broadcast(self.cuts.table)
-        passed = F.when(F.col("_cut") < F.struct(*self.order), F.col("_next_slice"))
+        steps = [2**power for power in reversed(range(self.cuts.most_per_key.bit_length()))]
         rows = rows.withColumn(_SLICE, F.when(self.cuts.is_hot, _first_slice(self.key)))
-        for power in reversed(range(self.cuts.most_per_key.bit_length())):
-            tried = rows.join(cuts, F.col("_next_slice") == F.col(_SLICE) + 2**power, "left")
-            rows = tried.withColumn(_SLICE, F.coalesce(passed, _SLICE)).drop(*cuts.columns)
+        for step in steps:
+            further = F.col(_SLICE) + step
+            if self.key or step != steps[0]:
+                tried = rows.join(cuts, F.col("_next_slice") == further, "left")
+            else:
+                # Without a key all rows start at the same cut, which leaves nothing to join on.
+                middle = self.cuts.table.where(F.col("_next_slice") == step)
+                tried = rows.withColumn("_cut", middle.select("_cut").scalar())
+            moved = F.when(F.col("_cut") < F.struct(*self.order), further).otherwise(F.col(_SLICE))
+            rows = tried.withColumn(_SLICE, moved).drop(*cuts.columns)
         return rows
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.conversions import convert, to_time
-from strongroom.functions.json_text import LISTED_KEYS, object_fields
+from strongroom.functions.json_text import LISTED_KEYS, with_object_fields
 from strongroom.plans.layouts import APP_EVENTS, Field
 
 LOGIN = "LOGIN"
@@ -32,17 +32,8 @@ EVENT_KEYS = tuple(field.source for field in APP_EVENTS.fields)
 
 
 def with_event(rows: DataFrame, source: str = "payload", keys: tuple[str, ...] = EVENT_KEYS) -> DataFrame:
-    """Add the struct `event`: the `keys` of the JSON in column `source`, null if that isn't a JSON object.
-
-    The struct comes out of a one-row generator. Catalyst pushes no filter through a generator, so a row is
-    parsed once instead of once for every field that a later filter mentions.
-    """
-    return rows.select("*", _parsed_event(source, keys))
-
-
-@cache
-def _parsed_event(source: str, keys: tuple[str, ...]) -> Column:
-    return F.explode_outer(F.array(object_fields(F.col(source), keys))).alias("event")
+    """Add the struct `event`: the `keys` of the JSON in column `source`, null if that isn't a JSON object."""
+    return with_object_fields(rows, source, keys, "event")
 
 
 def narrowed_event(keys: tuple[str, ...]) -> Column:

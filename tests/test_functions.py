@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.conversions import to_flag, to_integer, to_number, to_time
 from strongroom.functions.hashing import hash_diff, hash_key
-from strongroom.functions.json_text import LISTED_KEYS, is_json_value, object_entries, object_fields
+from strongroom.functions.json_text import LISTED_KEYS, is_json_value, object_entries, with_object_fields
 from strongroom.functions.times import (
     OPEN_END,
     hour_start,
@@ -26,6 +26,10 @@ def applied(spark, function, texts):
     return dict(frame(spark, "text string", zip(texts)).select("text", function(F.col("text"))).collect())
 
 
+def parsed(spark, texts):
+    return with_object_fields(frame(spark, "text string", zip(texts)), "text", ("a", "b"), "fields")
+
+
 def mutated_texts(count):
     """Made-up JSON, deliberately corrupted by a few random edits each."""
     rng = random.Random(1)
@@ -53,10 +57,9 @@ def strictly_parsed(text):
 
 
 def test_json_is_read_like_a_strict_parser_reads_it(spark):
-    def readings(text):
-        return F.struct(is_json_value(text), object_fields(text, ["a", "b"]), object_entries(text))
-
-    for text, (is_value, fields, entries) in applied(spark, readings, set(mutated_texts(30_000))).items():
+    rows = parsed(spark, set(mutated_texts(30_000)))
+    rows = rows.select("*", is_json_value(rows.text), object_entries(rows.text))
+    for text, fields, is_value, entries in rows.collect():
         valid, value = strictly_parsed(text)
         assert is_value == valid, text
         assert (fields is not None) == (entries is not None) == isinstance(value, dict), text
@@ -86,7 +89,7 @@ def test_numbers_read_in_their_shortest_plain_form(spark):
         '"4.2E-4"': "4.2E-4",
     }
     expected = {f'{{"a": {number}}}': text for number, text in readings.items()}
-    assert applied(spark, lambda text: object_fields(text, ["a"])["a"], expected) == expected
+    assert dict(parsed(spark, expected).select("text", "fields.a").collect()) == expected
 
 
 @pytest.mark.parametrize("ansi", [True, False])

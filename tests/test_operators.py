@@ -15,7 +15,7 @@ from strongroom.operators.keys import first_per_key, keys_that_may_match, last_p
 from strongroom.operators.lookup import MAX_BROADCAST_ROWS_SETTING, lookup
 from strongroom.operators.ordering import Ordering, following, previous, running_max, running_sum, total, upcoming_min
 from strongroom.operators.pairs import shared_pairs
-from strongroom.operators.quantiles import exact_median
+from strongroom.operators.ranks import exact_median, first_free_places
 from strongroom.operators.skew import MIN_SLICE_ROWS_SETTING
 from strongroom.operators.temporal import as_of_join, count_following
 from tests.builders import at, bag, frame
@@ -153,6 +153,13 @@ def test_exact_median(any_spark):
     assert dict(exact_median(rows, "key", "value").collect()) == {k: statistics.median(v) for k, v in groups.items()}
 
 
+def test_first_free_places(any_spark):
+    taken = {"late": [50], "first": [1], "dense": [n for n in range(1, 80) if n != 30], "gaps": [2, 3, 6, 7, 9]}
+    rows = frame(any_spark, "key string, place long", [(key, n) for key, places in taken.items() for n in places])
+    expected = [(key, n) for key, places in taken.items() for n in sorted(set(range(1, 99)) - set(places))[:4]]
+    assert bag(first_free_places(rows, ["key"], 4)) == bag(expected)
+
+
 def test_a_bloom_filter_never_forgets_and_rarely_invents(spark):
     keys = spark.range(100_000).select("id", F.md5(F.col("id").cast("string")).alias("key"))
     answers = probe_filter(keys, ["key"], build_filter(keys.where("id < 50000"), ["key"]))
