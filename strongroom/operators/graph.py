@@ -50,6 +50,9 @@ def _shares(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float)
 def _walks(nodes: DataFrame, shares: DataFrame, node_count: int, steps: int) -> DataFrame:
     """The `mass` on each node `number` after each `step`, starting with one unit on every node."""
     hot = None if fits_broadcast(shares.sparkSession, node_count) else hot_keys(shares, ["number"])
+    # A walk is both stored and moved on. Catalyst would infer this filter for the latter use only, and the two
+    # would no longer share their shuffle.
+    shares = shares.where("receiver IS NOT NULL")
     walk = nodes.select("number", F.lit(1.0).alias("mass"))
     stored, unstored = [walk.withColumn("step", F.lit(0))], []
     for step in range(1, steps + 1):
