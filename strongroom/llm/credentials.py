@@ -25,7 +25,8 @@ SHAPES = {
 BY_COST = "credential"
 KINDS = (*SHAPES, BY_COST)
 
-_NAME = r"(?:pass(?:word|wd|phrase|code)|\bpass|pwd|secret|token|credentials?|(?:api|access|auth|private|secret)[-_]?key)"
+_KEY_NAME = r"(?:api|access|auth|private|secret)[-_]?key"
+_NAME = rf"(?:pass(?:word|wd|phrase|code)|\bpass|pwd|secret|token|credentials?|{_KEY_NAME})"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;)]))"""
 # Where credentials stand: after their name, in a sentence, on a command line, in a header and in a URL.
 _CONTEXTS = (

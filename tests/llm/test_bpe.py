@@ -57,7 +57,9 @@ def test_clashing_columns_are_replaced_and_nothing_is_shuffled(spark, vocabulary
 
 def test_the_query_digests_ids_and_bytes(spark, vocabulary, sample_dir):
     expected = library_encoder(vocabulary)
-    pairs = zip(in_order(read_documents(spark, sample_dir)), in_order(queries.token_round_trip(spark, sample_dir)), strict=True)
+    pairs = zip(
+        in_order(read_documents(spark, sample_dir)), in_order(queries.token_round_trip(spark, sample_dir)), strict=True
+    )
     for doc, row in pairs:
         ids = expected(doc.text)
         digests = [hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), doc.text.encode())]

@@ -43,7 +43,9 @@ def test_any_text_and_role_is_read_back_unchanged(spark):
     rows = [(number // 7, number, rng.choice(roles), text) for number, text in enumerate(texts)]
     parts = format_conversations(turns(spark, rows)).orderBy("conv_id", "part")
     read = parts.select(parse_turns("formatted").alias("turns"), loss_text("segments").alias("loss")).collect()
-    assert [tuple(turn) for part in read for turn in part.turns] == [(role or "", text or "") for *_, role, text in rows]
+    assert [tuple(turn) for part in read for turn in part.turns] == [
+        (role or "", text or "") for *_, role, text in rows
+    ]
     assert "".join(part.loss for part in read) == "".join(text or "" for *_, role, text in rows if role == "assistant")
 
 
@@ -59,7 +61,9 @@ def test_a_huge_conversation_is_sliced_without_changing_its_result(spark, strain
     whole, sliced = (sorted(format_turns(turns(session, rows)).collect()) for session in (spark, strained_spark))
     assert sliced == whole
     assert [row.position for row in sliced if row.conv_id == 0 and row.violation] == [301, 302]
-    parts = sorted(format_conversations(turns(strained_spark, rows), part_characters=500).where("conv_id = 0").collect())
+    parts = sorted(
+        format_conversations(turns(strained_spark, rows), part_characters=500).where("conv_id = 0").collect()
+    )
     assert max(len(part.formatted) for part in parts) < 530
     assert "".join(part.formatted for part in parts) == "".join(s.text for row in whole[:600] for s in row.segments)
 

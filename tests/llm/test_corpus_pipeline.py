@@ -9,7 +9,9 @@ from strongroom.llm.corpus import read_corpus
 from strongroom.sources.scratch import materialize
 from tests.llm.texts import edited, prose
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = [
+    query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__
+]
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +28,10 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark):
     # The credential is made up for the test.
     planted = {50: None, 51: "12345", 52: clean[0], 53: edited(clean[1], 1, 1), 56: f"{prose(56, 60)} pwd=k9#Vq2!xLp7"}
     planted |= {54: f"{prose(54, 90)}<{passage}", 55: f"{passage}>{prose(55, 90)}"}
-    rows = [(key, text, ("en", "fr")[key % 2] if key in clean else None, None, -1) for key, text in (clean | planted).items()]
+    rows = [
+        (key, text, ("en", "fr")[key % 2] if key in clean else None, None, -1)
+        for key, text in (clean | planted).items()
+    ]
     docs = spark.createDataFrame([*rows, rows[5]], "doc_id long, text string, lang string, source string, n_chars long")
     extras = ("score", "lang_pred", "class_id", "kept_bytes", "secrets", "row", "n_tokens")
     docs = docs.withColumns(dict.fromkeys(extras, F.lit("mine")))

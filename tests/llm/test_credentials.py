@@ -39,7 +39,11 @@ def test_passwords_are_cut_into_their_patterns(password, patterns):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["pass", "word", "1999", "12", "qwe", "aa", "Z", "7!", "key", "é"]), min_size=1, max_size=7))
+@given(
+    st.lists(
+        st.sampled_from(["pass", "word", "1999", "12", "qwe", "aa", "Z", "7!", "key", "é"]), min_size=1, max_size=7
+    )
+)
 def test_the_cost_is_the_least_over_all_segmentations(parts):
     password = "".join(parts)
     matches = list(MODEL.matches(password))
@@ -87,7 +91,9 @@ def test_redaction_leaves_nothing_to_find_and_keeps_other_columns(spark):
     docs = documents(spark, [f"é token={HEX}, {ACCESS}."] * 2 + [None, "plain"]).withColumn("secrets", F.lit(1))
     redacted = redact_secrets(docs.withColumn("kind", F.lit("mine")))
     texts = ["é token=[REDACTED], [REDACTED]."] * 2 + [None, "plain"]
-    assert [(row.text, row.kind, row.secrets) for row in in_order(find_secrets(redacted))] == [(t, "mine", []) for t in texts]
+    assert [
+        (row.text, row.kind, row.secrets) for row in in_order(find_secrets(redacted))
+    ] == [(t, "mine", []) for t in texts]
 
 
 def test_the_query_lists_and_digests_spans(spark, tmp_path):

@@ -18,13 +18,19 @@ def brute_force(text):
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
+    return len(words), len("".join(words)), len(
+        re.findall("[#*$%&|<>]", text)
+    ), len(lines) - len(set(lines)), len(covered)
 
 
 def test_counts_match_brute_force(spark):
-    texts = [*ODD_TEXTS, "a a", "a a a", "a a a a", "a b c x a b c <#>", "ab c d a bc d", "l\n l\nl\n\n\n", prose(1, 100_000)]
+    texts = [
+        *ODD_TEXTS, "a a", "a a a", "a a a a", "a b c x a b c <#>", "ab c d a bc d", "l\n l\nl\n\n\n", prose(1, 100_000)
+    ]
     rows = in_order(judge_quality(documents(spark, texts + texts[:3])))
-    assert [tuple(row.quality.counts[name] for name in COUNTS) for row in rows] == list(map(brute_force, texts + texts[:3]))
+    assert [
+        tuple(row.quality.counts[name] for name in COUNTS) for row in rows
+    ] == list(map(brute_force, texts + texts[:3]))
 
 
 def test_each_kind_of_junk_fails_its_rule(spark):

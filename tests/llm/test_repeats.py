@@ -40,7 +40,9 @@ def test_suffixes_come_out_sorted(text):
 def test_groups_are_those_of_equal_lyndon_prefixes(text):
     smaller, slots = lyndon_groups(text)
     positions = range(len(text))
-    assert smaller == [max((before for before in range(at) if text[before:] < text[at:]), default=-1) for at in positions]
+    assert smaller == [
+        max((before for before in range(at) if text[before:] < text[at:]), default=-1) for at in positions
+    ]
     prefixes = [text[at : min(end for end in range(at, len(text) + 1) if text[end:] < text[at:])] for at in positions]
     assert slots == [sum(other < prefix for other in prefixes) for prefix in prefixes]
 
@@ -68,7 +70,9 @@ def test_short_windows_over_a_tiny_alphabet_in_tiny_shards(strained_spark, lengt
 
 def test_a_passage_and_a_text_that_each_hold_a_third_of_the_rows(strained_spark):
     passage, copy = prose(1, 45), prose(2, 50)
-    texts = [text for seed in range(3, 203) for text in (copy, prose(seed, 40), prose(seed + 500, 9) + passage + str(seed))]
+    texts = [
+        text for seed in range(3, 203) for text in (copy, prose(seed, 40), prose(seed + 500, 9) + passage + str(seed))
+    ]
     assert_exact(strained_spark, texts, 200, shard_segments=16)
 
 

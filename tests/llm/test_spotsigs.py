@@ -20,7 +20,9 @@ def spots(text, rule=SpotRule()):
 @pytest.mark.parametrize("rule", [SpotRule(), SpotRule(("the", "of"), distance=2, chain=2)])
 def test_signatures_overlap_as_their_chains_do(spark, rule):
     original = prose(1, 200)
-    texts = [*ODD_TEXTS, original, original.upper(), edited(original, 1, 9), "the the of", "no|menu|here", prose(2, 40_000)]
+    texts = [
+        *ODD_TEXTS, original, original.upper(), edited(original, 1, 9), "the the of", "no|menu|here", prose(2, 40_000)
+    ]
     rows = in_order(with_fingerprints(documents(spark, texts).withColumn("signatures", F.lit(0)), rule))
     expected = [spots(text, rule) for text in texts]
     assert [len(row.signatures) for row in rows] == list(map(len, expected))
@@ -41,13 +43,17 @@ def test_matching_finds_every_link(any_spark):
     texts = [None, "", "?!"]
     for seed in range(8):
         original = f"{prose(99, 30)} {prose(seed, 60 + 25 * seed)}"
-        texts += [original, original, original[: len(original) * 9 // 10], *(edited(original, n, n) for n in (2, 6, 12))]
+        texts += [
+            original, original, original[: len(original) * 9 // 10], *(edited(original, n, n) for n in (2, 6, 12))
+        ]
     docs = documents(any_spark, texts).withColumn("id", F.lit("mine"))
     matches = match_documents(docs.union(docs.limit(5)))
 
     sets = [spots(text) for text in texts]
     classes = [sets.index(found) for found in sets]
-    likeness = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sorted(set(classes)), 2)}
+    likeness = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sorted(set(classes)), 2)
+    }
     assert [row.class_id for row in in_order(matches.members)] == classes
     assert sorted(map(tuple, matches.links.collect())) == [(*pair, s) for pair, s in likeness.items() if s >= 0.8]
 

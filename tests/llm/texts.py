@@ -18,7 +18,9 @@ _COMMON = {"en": "the of and to".split(), "fr": "de la le et".split(), "de": "de
 def prose(seed: int, words: int, lang: str = "en") -> str:
     rng = random.Random(seed)
     made = [
-        rng.choice(_COMMON[lang]) if rng.random() < 0.25 else "".join(rng.choices(_SYLLABLES[lang], k=rng.randint(1, 4)))
+        rng.choice(_COMMON[lang]) if rng.random() < 0.25 else "".join(
+            rng.choices(_SYLLABLES[lang], k=rng.randint(1, 4))
+        )
         for _ in range(words)
     ]
     return " ".join(made) + "."
