@@ -18,20 +18,28 @@ LISTED_KEYS = "_listed_keys"
 _STEP = "_json"
 _SEAL = "_seal"
 _BROKEN = "_broken"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _BROKEN,
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
 
 _WHITE_SPACE = " \t\r\n"
 _EMPTY_OBJECT = r"\A\s*\{\s*\}"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
-# How the JVM prints the doubles from 0.000001 to 0.001 and from 10^7 to 10^16.
-_JVM_EXPONENT = r"\A-?\d\.\d+E(-[4-6]|[7-9]|1[0-5])\z"
+_NUMBER_TOKEN = r"(-?\d[\d.eE+-]*+)"
+_DECIMAL = r"\A(-?)(\d+)\.?(\d*)(?:[eE]([+-]?\d+))?\z"
+# What the parser makes of the numbers that it respells: -0, and decimals that are small, large or beyond a double.
+_RESPELT = r'\n(?:0|-?\d\.\d+E-?\d+|"-?Infinity")\n'
 
 
 def with_object_fields(rows: DataFrame, source: str, keys: tuple[str, ...], name: str) -> DataFrame:
     """Add the struct `name`: the top-level `keys` of column `source` as text; null unless that is one JSON object.
 
-    Strings are unescaped, other values read as JSON, and of repeated keys the last counts. A field is null
+    Strings are unescaped, other values read as JSON, and of repeated keys the last counts. Integers read as written.
+    A decimal of any size reads as its double in plain digits, or as written if no double holds it. A field is null
     if its key is absent or holds JSON null. Whenever the latter is possible, the extra field `LISTED_KEYS`
     lists the object's keys; the many texts without a null are spared that second parse.
 
@@ -48,14 +56,18 @@ def _reading_steps(source: str, keys: tuple[str, ...]) -> tuple[Column, Column,
     """Seal, parse and pick the fields. As separate projections, all but the parse run in generated code."""
     text, earlier = F.col(source), F.col(_STEP)
     schema = StructType([StructField(key, StringType()) for key in (*keys, _SEAL, _BROKEN)])
-    listed = F.when(text.contains("null"), F.json_object_keys(text)).alias(LISTED_KEYS)
+    # `json_object_keys` is the cheaper parse, but its limits on depth and on numbers can't be lifted.
+    listed = F.when(text.contains("null"), F.coalesce(F.json_object_keys(text), _present_keys(text, keys)))
 
     def named(values: Column | list[Column]) -> Column:
-        return F.struct(*(values[index].alias(key) for index, key in enumerate(keys)), listed)
+        return F.struct(*(values[index].alias(key) for index, key in enumerate(keys)), listed.alias(LISTED_KEYS))
+
+    def exact(tokens: Column) -> Column:
+        return F.zip_with(F.array(*fields), F.array(*(tokens[f":{key}"] for key in keys)), _exact)
 
     fields = [earlier[key] for key in keys]
-    mended = _bind(F.transform(F.array(*fields), lambda field: _plain_decimal(field, text)), named)
-    picked = F.when(F.concat_ws("", *fields).contains("E"), mended).otherwise(named(fields))
+    is_respelt = F.concat_ws("\n", F.lit(""), *fields, F.lit("")).rlike(_RESPELT)
+    picked = F.when(is_respelt, _bind(_bind(_tokens(text, keys), exact), named)).otherwise(named(fields))
     return (
         _sealed_object(text, _seal(text)),
         F.when(earlier.isNotNull(), F.from_json(earlier, schema, _STRICT)),
@@ -117,11 +129,38 @@ def _sealed_object(text: Column, seal: Column) -> Column:
     return F.coalesce(sealed(text), sealed(F.btrim(text, F.lit(_WHITE_SPACE))))
 
 
-def _plain_decimal(field: Column, text: Column) -> Column:
-    """Undo the exponent that the JVM gives a number such as 0.00042; a string that has one keeps it."""
-    reprinted = field.rlike(_JVM_EXPONENT) & ~text.contains(F.concat(field, F.lit('"')))
-    digits = field.try_cast("decimal(38,22)").cast("string")
-    return F.when(reprinted, F.regexp_replace(digits, r"(\.\d+?)0*\z", "$1")).otherwise(field)
+def _present_keys(text: Column, keys: tuple[str, ...]) -> Column:
+    """Those of `keys` that the object has. It is parsed with every JSON null turned into a value."""
+    without_nulls = F.regexp_replace(text, r"(?<=[:\s])null\b", "true")
+    parsed = F.from_json(without_nulls, StructType([StructField(key, StringType()) for key in keys]), _STRICT)
+    return _bind(parsed, lambda found: F.array_compact(F.array(*(F.when(found[k].isNotNull(), k) for k in keys))))
+
+
+def _tokens(text: Column, keys: tuple[str, ...]) -> Column:
+    """The object parsed so that a string or key `x` reads `:x`, and a number such as `1e3` reads `1e3:`."""
+    quoted = F.regexp_replace(text, f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$2:$1"')
+    return F.from_json(quoted, StructType([StructField(f":{key}", StringType()) for key in keys]), _STRICT)
+
+
+def _exact(field: Column, marked: Column) -> Column:
+    """A parsed field, spelt anew if its own token is a number."""
+
+    def spelt(token: Column) -> Column:
+        shorter = F.when(F.length(token) < F.length(field), token).otherwise(field)
+        number = F.when(field.contains("E"), _bind(shorter, _plain_digits)).when(field.contains("."), field)
+        return F.when(token.rlike(_DECIMAL), number.otherwise(token)).otherwise(field)
+
+    return _bind(F.substring_index(marked, ":", 1), spelt)
+
+
+def _plain_digits(decimal: Column) -> Column:
+    """A decimal with its point moved by its exponent, and with no more zeros at either end than it needs."""
+    sign, whole, fraction, exponent = (F.regexp_extract(decimal, _DECIMAL, group) for group in range(1, 5))
+    shift = F.coalesce(exponent.try_cast("int"), F.lit(0))
+    zeros = F.repeat(F.lit("0"), F.abs(shift) + 1)
+    point = F.length(zeros) + F.length(whole) + shift
+    moved = F.overlay(F.concat(zeros, whole, fraction, zeros), F.lit("."), point + 1, 0)
+    return F.concat(sign, F.regexp_extract(moved, r"\A0*(\d+\.\d+?)0*\z", 1))
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:

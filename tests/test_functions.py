@@ -87,11 +87,32 @@ def test_numbers_read_in_their_shortest_plain_form(spark):
         "12345678.0": "12345678.0",
         "123456789012345678901234567890": "123456789012345678901234567890",
         '"4.2E-4"': "4.2E-4",
+        '"4.2\\u0045-4"': "4.2E-4",
+        '0.00042, "note": "4.2E-4"': "0.00042",
+        '"1.0E7", "a": 1e7': "10000000.0",
+        "0.0000001": "0.0000001",
+        "-120e-9": "-0.00000012",
+        "2e23": "2" + "0" * 23 + ".0",
+        "1.5E+300": "15" + "0" * 299 + ".0",
+        "1e999": "1e999",
+        '"\\"Infinity\\""': '"Infinity"',
+        "0": "0",
+        "-0": "-0",
+        '1.50, "b": -0': "1.5",
+        '"1.50", "b": 1e-9': "1.50",
+        "9" * 1200: "9" * 1200,
     }
     expected = {f'{{"a": {number}}}': text for number, text in readings.items()}
     assert dict(parsed(spark, expected).select("text", "fields.a").collect()) == expected
 
 
+def test_depth_and_long_numbers_cost_an_object_none_of_its_fields(spark):
+    deep = "[" * 1100 + "]" * 1100
+    texts = [f'{{"other": {value}, "a": 1e-9, "b": null}}' for value in (deep, "9" * 1200)]
+    for row in parsed(spark, texts).collect():
+        assert row.fields.a == "0.000000001" and "b" in row.fields[LISTED_KEYS]
+
+
 @pytest.mark.parametrize("ansi", [True, False])
 @pytest.mark.parametrize(
     ("conversion", "accepted", "refused"),
