@@ -1,9 +1,9 @@
 """Outages, floods and replay storms in the hourly arrival of events.
 
-A *series* is an event type on a platform. What is normal for it is learned per hour of the day, weekends
-apart, as the median count, and its noise from how far nineteen hours in twenty stray from that. The incidents
-themselves hardly move either. Counts are compared on Anscombe's scale, where the noise of a steady source is
-about 1 at any volume.
+A *series* is an event type on a platform. What is normal for it is learned from its *ordinary* days, those near its
+usual daily total, so an incident doesn't set its own standard however long it lasts. The level is the median count
+per hour of the day, weekends apart, and the noise is the median distance from that level. Counts are compared on
+Anscombe's scale, where the noise of a steady source is about 1 at any volume.
 """
 
 from datetime import timedelta
@@ -21,9 +21,10 @@ from strongroom.sources.scratch import materialize
 
 _OTHER_TYPE = "OTHER"
 _SERIES = ("event_type", "platform_hk")
-_RETIRED_AFTER = timedelta(days=28)
-# Normal noise stays within 1.96 standard deviations 95% of the time.
-_USUAL_SHARE, _USUAL_DEVIATIONS = 0.95, 1.96
+# Half of normal noise stays within this many standard deviations.
+_MEDIAN_DEVIATIONS = 0.6745
+# A series is known to be in regular use once it has had so many ordinary days, and has so many events on a usual one.
+_ESTABLISHED_DAYS, _ESTABLISHED_EVENTS = 7, 5
 
 
 def hourly_arrivals(stage: DataFrame, logins: DataFrame, actions: DataFrame) -> DataFrame:
@@ -56,36 +57,66 @@ def hourly_arrivals(stage: DataFrame, logins: DataFrame, actions: DataFrame) ->
 def flag_anomalies(arrivals: DataFrame, threshold: float = 4.0, factor: float = 2.0) -> DataFrame:
     """Every hour of every series with what was expected of it, its deviations and a `verdict`.
 
-    An hour is abnormal if it lies `threshold` deviations from normal and also differs from it by `factor`.
+    An hour is abnormal if it lies `threshold` deviations from normal and also differs from it by `factor`. A silence
+    is also judged as a whole, so that a thin series is missed after some hours although no single hour proves much.
     """
-    hours = _with_silent_hours(materialize(arrivals, "arrivals"))
-    peers = Window.partitionBy(*_SERIES, F.weekday("hour_start") >= 5, F.hour("hour_start"))
+    hours = _with_ordinary_days(_with_silent_hours(materialize(arrivals, "arrivals")), factor)
+    series = Window.partitionBy(*_SERIES)
+    peers = Window.partitionBy(*_SERIES, _is_weekend(), F.hour("hour_start"))
+
+    def if_ordinary(value: Column) -> Column:
+        return F.when(F.col("is_ordinary"), value)
+
     for measure in ("events", "replays"):
+        level = F.coalesce(F.median(if_ordinary(F.col(measure))).over(peers), F.lit(0.0))
         residual = _steadied(F.col(measure)) - _steadied(F.col(f"expected_{measure}"))
-        usual = F.percentile(F.abs(residual), _USUAL_SHARE).over(Window.partitionBy(*_SERIES))
-        hours = hours.withColumn(f"expected_{measure}", F.median(measure).over(peers)).withColumn(
-            f"{measure}_deviation", residual / F.greatest(usual / _USUAL_DEVIATIONS, F.lit(1.0))
-        )
+        noise = F.greatest(F.median(if_ordinary(F.abs(residual))).over(series) / _MEDIAN_DEVIATIONS, F.lit(1.0))
+        hours = hours.withColumn(f"expected_{measure}", level).withColumn(f"{measure}_deviation", residual / noise)
+
+    is_silent = F.col("events") == 0
+    ordinary_days = F.count_if("is_ordinary").over(series) / 24
+    is_established = (ordinary_days >= _ESTABLISHED_DAYS) & (F.col("usual_day") >= _ESTABLISHED_EVENTS)
+    rate = F.when(is_established, F.avg(if_ordinary(F.col("events"))).over(peers))
+    hours = hours.withColumns({"rate": rate, "silence": F.count_if(~is_silent).over(series.orderBy("hour_start"))})
+    missed = F.sum(F.when(is_silent, F.col("rate"))).over(Window.partitionBy(*_SERIES, "silence"))
 
     def surges(measure: str) -> Column:
         return (F.col(f"{measure}_deviation") >= threshold) & (F.col(measure) >= factor * F.col(f"expected_{measure}"))
 
     dries_up = (F.col("events_deviation") <= -threshold) & (factor * F.col("events") <= F.col("expected_events"))
-    verdict = F.when(surges("replays"), "replay_storm").when(surges("events"), "flood").when(dries_up, "outage")
-    return hours.withColumn("verdict", verdict.otherwise("normal"))
+    # A count that should be n has a deviation of sqrt(n).
+    is_out = dries_up | (is_silent & (F.sqrt(missed) >= threshold))
+    verdict = F.when(surges("replays"), "replay_storm").when(surges("events"), "flood").when(is_out, "outage")
+    return hours.withColumn("verdict", verdict.otherwise("normal")).drop("usual_day", "is_ordinary", "rate", "silence")
+
+
+def _is_weekend() -> Column:
+    return F.weekday("hour_start") >= 5
+
+
+def _with_ordinary_days(hours: DataFrame, factor: float) -> DataFrame:
+    """Add `usual_day`, the upper quartile of the daily totals above zero, and `is_ordinary` for days near it."""
+    total, usual = F.col("day_total"), F.col("usual_day")
+    by_day = Window.partitionBy(*_SERIES, F.col("hour_start").cast("date"))
+    quartile = F.percentile(F.nullif(total, F.lit(0)), 0.75).over(Window.partitionBy(*_SERIES, _is_weekend()))
+    return (
+        hours.repartition(*_SERIES)
+        .withColumn("day_total", F.sum("events").over(by_day))
+        .withColumn("usual_day", quartile)
+        .withColumn("is_ordinary", total.between(usual / factor**2, usual * factor))
+        .drop("day_total")
+    )
 
 
 def _with_silent_hours(arrivals: DataFrame) -> DataFrame:
     """Add zeros for the hours without traffic, up to the last hour of any series, so that one that dies shows.
 
-    A series counts as retired once it has been silent for `_RETIRED_AFTER`. Only the stage keeps replays, so
-    they are unknown before its first hour.
+    Only the stage keeps replays, so they are unknown before its first hour.
     """
     hour = F.lit(timedelta(hours=1))
     next_hour = F.lead("hour_start").over(Window.partitionBy(*_SERIES).orderBy("hour_start"))
-    silent_until = F.coalesce(next_hour - hour, arrivals.agg(F.max("hour_start")).scalar())
     bounds = {
-        "until": F.least(silent_until, F.col("hour_start") + F.lit(_RETIRED_AFTER)),
+        "until": F.coalesce(next_hour - hour, arrivals.agg(F.max("hour_start")).scalar()),
         "stage_start": arrivals.where("in_stage").agg(F.min("hour_start")).scalar(),
     }
     return (

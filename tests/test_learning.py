@@ -151,6 +151,25 @@ def test_planted_incidents_are_flagged_and_the_daily_rhythm_is_not(spark):
     assert flagged == bag([(outage, "outage"), (flood, "flood"), (storm, "replay_storm")])
 
 
+@pytest.mark.parametrize(
+    ("rate", "first", "length"), [(200, 900, 1), (200, 900, 168), (200, 1008, 1008), (2, 400, 168)]
+)
+def test_outages_of_any_length_are_flagged_hour_by_hour(spark, rate, first, length):
+    counts = np.random.default_rng(3).poisson(rate, 12 * 168)
+    counts[first : first + length] = 0
+    traffic = frame(spark, "load_dts timestamp_ntz, n long", [(at(60 * h), int(n)) for h, n in enumerate(counts) if n])
+    actions = traffic.selectExpr(
+        "load_dts", "explode(sequence(1, n)) AS n"
+    ).selectExpr("*", "load_dts || n AS action_hk")
+    stage = stage_of(spark, [login("the last hour")], first_id=60 * (len(counts) - 1))
+    judged = flag_anomalies(hourly_arrivals(stage, frame(spark, LINK_LOGIN.layout.schema, []), actions))
+
+    verdicts = dict(judged.where("event_type = 'ACTION'").select("hour_start", "verdict").collect())
+    assert verdicts.keys() == {at(60 * hour) for hour in range(np.flatnonzero(counts)[0], len(counts))}
+    assert {verdicts.pop(at(60 * hour)) for hour in range(first, first + length)} == {"outage"}
+    assert sum(verdict != "normal" for verdict in verdicts.values()) <= 5
+
+
 def test_ordinary_traffic_raises_few_alarms(spark, sample_dir):
     verdicts = bag(queries.traffic_anomalies(spark, sample_dir).where("event_type = 'ACTION'"), "verdict")
     assert verdicts["normal",] > 0.99 * verdicts.total() > 0
