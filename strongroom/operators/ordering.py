@@ -7,7 +7,6 @@ whatever the size of the data. Keys that aren't hot are left whole, and without
 plain window.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.skew import key_code, probe
 
-_SLICE = "_slice"
+_SLICE, _PLACE = "_slice", "_place"
 
 
 class Scan(NamedTuple):
@@ -93,10 +92,10 @@ def _running(
 
 
 class _Cuts(NamedTuple):
-    """Where hot keys are cut. In `table`, slice `_next_slice` begins after position `_cut`."""
+    """Where hot keys are cut: `places` is a sorted array of `count` pairs of a key's code and a position."""
 
-    table: DataFrame
-    most_per_key: int
+    places: Column
+    count: int
     is_hot: Column
 
 
@@ -114,7 +113,7 @@ class Ordering:
 
         Cuts follow all columns of `order`, so a burst of rows with one and the same time is split too.
         """
-        found = probe(rows.select(_first_slice(key).alias(_SLICE), F.struct(*order).alias("_cut")))
+        found = probe(rows.select(_place(key, order).alias("place")))
         return cls(tuple(key), tuple(order), _choose_cuts(key, *found) if found else None)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
@@ -138,43 +137,29 @@ class Ordering:
         return joined.withColumns(results).drop(*inherited.columns)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Find each hot row's slice by a binary search of its key's cuts, with one broadcast join per step."""
-        cuts = F.broadcast(self.cuts.table)
-        steps = [2**power for power in reversed(range(self.cuts.most_per_key.bit_length()))]
-        rows = rows.withColumn(_SLICE, F.when(self.cuts.is_hot, _first_slice(self.key)))
-        for step in steps:
-            further = F.col(_SLICE) + step
-            if self.key or step != steps[0]:
-                tried = rows.join(cuts, F.col("_next_slice") == further, "left")
-            else:
-                # Without a key all rows start at the same cut, which leaves nothing to join on.
-                middle = self.cuts.table.where(F.col("_next_slice") == step)
-                tried = rows.withColumn("_cut", middle.select("_cut").scalar())
-            moved = F.when(F.col("_cut") < F.struct(*self.order), further).otherwise(F.col(_SLICE))
-            rows = tried.withColumn(_SLICE, moved).drop(*cuts.columns)
-        return rows
-
-
-def _first_slice(key: Sequence[str]) -> Column:
-    """A key's slices are numbered on from here. The low bits are left free for counting them."""
-    return F.shiftleft(key_code(key), 20)
+        """A hot row's slice is the number of cuts before it, found by a binary search that needs no join."""
+        rows = rows.withColumns({_SLICE: F.when(self.cuts.is_hot, 0), _PLACE: _place(self.key, self.order)})
+        for power in reversed(range(self.cuts.count.bit_length())):
+            further = F.col(_SLICE) + 2**power
+            is_beyond = F.get(self.cuts.places, further - 1) < F.col(_PLACE)
+            rows = rows.withColumn(_SLICE, F.when(is_beyond, further).otherwise(F.col(_SLICE)))
+        return rows.drop(_PLACE)
+
+
+def _place(key: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(key_code(key).alias("code"), F.struct(*order).alias("position"))
 
 
 def _choose_cuts(key: Sequence[str], sample: DataFrame, per_slice: int) -> _Cuts | None:
     """Cut each key after every `per_slice` of its sampled rows, which gives about one cut per slice."""
-    rank = F.row_number().over(Window.partitionBy(_SLICE).orderBy("_cut"))
-    ends = sample.withColumn("filled", rank / per_slice).where("filled = floor(filled)")
+    rank = F.row_number().over(Window.partitionBy("place.code").orderBy("place"))
+    ends = sample.withColumn("rank", rank).where(F.col("rank") % per_slice == 0).select("place")
     # Fetching the cuts fixes them, so that every use of a plan slices its rows alike.
     cuts = ends.toArrow()
     if not cuts.num_rows:
         return None
-    table = sample.sparkSession.createDataFrame(cuts, ends.schema)
-    per_key = Counter(cuts[_SLICE].to_pylist())
-    return _Cuts(
-        table.selectExpr(f"{_SLICE} + bigint(filled) AS _next_slice", "_cut"),
-        max(per_key.values()),
-        _first_slice(key).isin(*per_key),
-    )
+    places = sample.sparkSession.createDataFrame(cuts, ends.schema).agg(F.sort_array(F.collect_list("place")))
+    return _Cuts(places.scalar(), cuts.num_rows, key_code(key).isin(*set(cuts.flatten()["place.code"].to_pylist())))
 
 
 def _window(partition: Sequence[Column | str], order: Sequence[str], scan: Scan) -> WindowSpec:

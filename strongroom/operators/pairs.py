@@ -9,7 +9,7 @@ The largest basket is trimmed to nothing, and the second largest to its overlap
 which is a result. In general the n-th largest yields at most about n candidates per result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.lookup import lookup
@@ -26,38 +26,36 @@ def shared_pairs(holdings: DataFrame, block_items: int = _BLOCK_ITEMS) -> DataFr
     sized = lookup(holdings, holdings.groupBy("owner").agg(F.count("*").alias("size")), "owner")
     items = sized.groupBy("item").agg(F.count("*").alias("owners"), F.max(F.struct("size", "owner")).alias("patron"))
     items = materialize(items.where("owners > 1"), "items")
-    item_rows = items.count()
-
-    trimmed = lookup(holdings, items, "item", "inner", table_rows=item_rows).where("owner != patron.owner")
-    counted = (
-        _pairs_by_blocks(materialize(trimmed.select("owner", "item"), "trimmed"), block_items)
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("common"))
-    )
-    pairs = candidates = materialize(counted, "candidates")
-    for side in "ab":
-        about = items.toDF(*(f"{name}_{side}" for name in items.columns))
-        pairs = lookup(pairs, about, f"item_{side}", table_rows=item_rows, keys_like=candidates)
+    trimmed = lookup(holdings, items, "item", "inner").where("owner != patron.owner")
+    trimmed = materialize(trimmed.select("owner", F.struct("item", "owners", "patron").alias("held")), "trimmed")
+    counted = _pairs_by_blocks(trimmed, block_items).groupBy(*_flat("a"), *_flat("b")).agg(F.count("*").alias("common"))
 
     # The higher patron can't own the other item, or they would be its patron too. The lower one may.
-    a_is_lower = F.col("patron_a") <= F.col("patron_b")
+    a_is_lower = F.expr("struct(size_a AS size, patron_a AS owner) <= struct(size_b AS size, patron_b AS owner)")
     question = {
-        "owner": F.least("patron_a", "patron_b")["owner"],
+        "owner": F.when(a_is_lower, F.col("patron_a")).otherwise(F.col("patron_b")),
         "item": F.when(a_is_lower, F.col("item_b")).otherwise(F.col("item_a")),
     }
-    answered = lookup(pairs.withColumns(question), holdings.withColumn("owns_both", F.lit(1)), ["owner", "item"])
+    # An (owner, item) is asked about once for each item of that owner, and adaptive execution splits what that skews.
+    answered = counted.withColumns(question).join(holdings.withColumn("owns_both", F.lit(1)), list(question), "left")
     return answered.selectExpr(
         "item_a", "item_b", "common + coalesce(owns_both, 0) AS common", "owners_a", "owners_b"
     ).where("common > 1")
 
 
+def _flat(side: str) -> list[Column]:
+    fields = {"item": "item", "owners": "owners", "size": "patron.size", "patron": "patron.owner"}
+    return [F.col(f"{side}.{field}").alias(f"{name}_{side}") for name, field in fields.items()]
+
+
 def _pairs_by_blocks(baskets: DataFrame, block_items: int) -> DataFrame:
+    """The pairs `a` < `b` of what each owner has `held`. Any two blocks of a basket meet once."""
     counts = baskets.groupBy("owner").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
-    placed = lookup(baskets, counts, "owner").withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")))
-    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    cell = ["owner", "block_a", "block_b"]
-    left = placed.select("owner", "block", every_block, "item").toDF(*cell, "item_a")
-    right = placed.select("owner", every_block, "block", "item").toDF(*cell, "item_b")
+    placed = lookup(baskets, counts, "owner").withColumn("block", F.pmod(F.xxhash64("held.item"), F.col("blocks")))
+    cell = ["owner", "low", "high"]
+    left = placed.selectExpr("owner", "block", "explode(sequence(block, blocks - 1))", "held").toDF(*cell, "left")
+    right = placed.selectExpr("owner", "explode(sequence(0L, block))", "block", "held").toDF(*cell, "right")
     # The join's output is far larger than its input, so the tasks mustn't be merged by their input size.
-    tasks = task_count(baskets.sparkSession)
-    return left.repartition(tasks, *cell).join(right.hint("shuffle_hash"), cell).where("item_a < item_b")
+    met = left.repartition(task_count(baskets.sparkSession), *cell).join(right.hint("shuffle_hash"), cell)
+    pairs = met.where("low < high OR left.item < right.item")
+    return pairs.select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"))

@@ -93,7 +93,7 @@ def test_a_thousand_cuts_of_one_key_are_searched_correctly(spark):
     session.conf.set("spark.sql.shuffle.partitions", 250)
     session.conf.set(MIN_SLICE_ROWS_SETTING, 50)
     ordering = Ordering.of(session.range(100_000), [], ["id"])
-    assert ordering.cuts.most_per_key > 900
+    assert ordering.cuts.count > 900
     numbered = ordering.scan(session.range(100_000), number=running_sum(F.lit(1)))
     assert numbered.where("number = id + 1").count() == 100_000
 
