@@ -1,15 +1,20 @@
 """Keeping the stage small: old processed rows move to an archive with one folder per load date."""
 
+import hashlib
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import time_literal
+from strongroom.operators.stacking import union_all
 from strongroom.sources.files import Folder
 from strongroom.sources.stage import Stage
 from strongroom.sources.tables import Part
 
+_ARCHIVED_TO = "_archived_to_"
+
 
 def read_archive(stage: Stage, archive_path: str) -> DataFrame:
     """The archived rows of a stage, with their `load_date`."""
@@ -18,6 +23,18 @@ def read_archive(stage: Stage, archive_path: str) -> DataFrame:
     return stage.spark.read.schema(stage.layout.schema.add("load_date", "date")).parquet(archive_path)
 
 
+def read_with_archives(stage: Stage, moved_to: Sequence[str] = ()) -> DataFrame:
+    """Every row that the stage holds or has archived. It remembers its archives, unless they were `moved_to` elsewhere.
+
+    An archive that can't be found is an error, since a vault rebuilt without it would silently lack rows.
+    """
+    paths = moved_to or [stage.folder.read_text(name) for name in stage.folder.find(f"{_ARCHIVED_TO}*")]
+    for path in paths:
+        if not Folder(stage.spark, path).exists():
+            raise FileNotFoundError(f"The stage's archive {path} is missing")
+    return union_all([stage.read(), *(read_archive(stage, path).drop("load_date") for path in paths)])
+
+
 def archive_stage(stage: Stage, archive_path: str, before: datetime) -> int:
     """Move the processed rows staged `before` a time to the archive. Returns how many moved.
 
@@ -37,6 +54,8 @@ def archive_stage(stage: Stage, archive_path: str, before: datetime) -> int:
     archived = read_archive(stage, archive_path).where(F.col("load_date").between(str(first_date), str(last_date)))
     leaving = _dated(rows.where(is_old)).join(archived.select("id"), "id", "left_anti")
     leaving.write.mode("append").partitionBy("load_date").parquet(archive_path)
+    location = Folder(stage.spark, archive_path).location
+    stage.folder.write_once(_ARCHIVED_TO + hashlib.sha256(location.encode()).hexdigest()[:16], location)
     stage.rewrite(parts, rows.where(~is_old))
     return moved
 

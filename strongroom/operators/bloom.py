@@ -12,9 +12,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.lookup import lookup
+from strongroom.operators.lookup import ROW_BYTES, lookup
 
 _KEYS_PER_BLOCK = 16
+_BLOCK_BYTES = 50
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 
@@ -22,6 +23,11 @@ def blocks_for(keys: int) -> int:
     return keys // _KEYS_PER_BLOCK + 1
 
 
+def as_usual_rows(blocks: int) -> int:
+    """How many rows of a usual table weigh as much as a filter of so many blocks."""
+    return -(-blocks * _BLOCK_BYTES // ROW_BYTES)
+
+
 def build_filter(rows: DataFrame, key: Sequence[str], blocks: int | None = None) -> DataFrame:
     """The filter of the rows' keys: one row for each block in use, which also records the number of `blocks`."""
     blocks = blocks or blocks_for(rows.count())
@@ -34,7 +40,8 @@ def probe_filter(rows: DataFrame, key: Sequence[str], bloom: DataFrame, blocks:
     if blocks is None:
         any_block = bloom.select("blocks").first()
         blocks = any_block.blocks if any_block else 1
-    joined = lookup(rows.withColumn("block", _block(key, blocks)), bloom.drop("blocks"), "block", table_rows=blocks)
+    placed = rows.withColumn("block", _block(key, blocks))
+    joined = lookup(placed, bloom.drop("blocks"), "block", table_rows=as_usual_rows(blocks))
     all_set = reduce(and_, (F.col(word).bitwiseAND(mask) == mask for word, mask in _masks(key).items()))
     return joined.select(*rows.columns, all_set.eqNullSafe(True).alias("maybe_stored"))
 

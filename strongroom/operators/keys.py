@@ -5,8 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.bloom import blocks_for, build_filter, probe_filter
-from strongroom.operators.lookup import fits_broadcast
+from strongroom.operators.bloom import as_usual_rows, blocks_for, build_filter, probe_filter
+from strongroom.operators.lookup import fits_broadcast, max_broadcast_rows
+from strongroom.operators.stacking import union_all
+from strongroom.sources.scratch import materialize
+
+# Scanning the stored keys more often than this costs more than shuffling them once.
+_MOST_SCANS = 16
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,16 +29,25 @@ def keys_that_may_match(stored: DataFrame, offered: DataFrame, key: Sequence[str
 
     A stored table grows for ever, and an anti-join can broadcast only that side. So the offered keys are
     broadcast instead to pick out their matches, or a Bloom filter of them if only that fits. The stored keys
-    are then scanned but not shuffled. Every key that was offered is kept.
+    are then scanned but not shuffled. A filter that doesn't fit either is built and used one slice of the keys at
+    a time, which at the default limit serves 250 million offered rows. Every key that was offered is kept.
     """
     key = list(key)
     keys = stored.select(key)
     if fits_broadcast(stored.sparkSession, at_most):
         return F.broadcast(keys.join(F.broadcast(offered.select(key)), key, "left_semi"))
-    blocks = blocks_for(at_most)
-    if fits_broadcast(stored.sparkSession, blocks):
-        return probe_filter(keys, key, build_filter(offered, key, blocks), blocks).where("maybe_stored").select(key)
-    return keys
+    limit, size = max_broadcast_rows(stored.sparkSession), as_usual_rows(blocks_for(at_most))
+    if size > _MOST_SCANS * limit:
+        return keys
+    slices = -(-size // limit)
+    blocks = blocks_for(at_most // slices)
+
+    def matches(number: int) -> DataFrame:
+        is_own = F.pmod(F.hash(*key), F.lit(slices)) == number
+        bloom = build_filter(offered.where(is_own), key, blocks)
+        return probe_filter(keys.where(is_own), key, bloom, blocks).where("maybe_stored").select(key)
+
+    return matches(0) if slices == 1 else union_all([materialize(matches(n), "matches") for n in range(slices)])
 
 
 def _one_per_key(

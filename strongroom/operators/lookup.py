@@ -13,8 +13,12 @@ _DEFAULT_MAX_BROADCAST_ROWS = 500_000
 ROW_BYTES = 100
 
 
+def max_broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_DEFAULT_MAX_BROADCAST_ROWS)))
+
+
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
-    return rows <= int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_DEFAULT_MAX_BROADCAST_ROWS)))
+    return rows <= max_broadcast_rows(spark)
 
 
 def lookup(

@@ -1,6 +1,7 @@
 """Table layouts: the declared columns, length limits and keys of everything around the vault."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql.types import (
     BinaryType,
@@ -57,6 +58,9 @@ class Layout:
     def schema(self) -> StructType:
         return StructType([StructField(field.name, _SPARK_TYPES[field.data_type]) for field in self.fields])
 
+    def without(self, *names: str) -> Self:
+        return replace(self, fields=tuple(field for field in self.fields if field.name not in names))
+
 
 def hash_field(name: str) -> Field:
     return Field(name, max_length=HASH_LENGTH)
@@ -122,8 +126,18 @@ TRACED_STG_EVENTS = Layout(STG_EVENTS.name, (*STG_EVENTS.fields, *POSITION_FIELD
 
 DEAD_LETTERS = Layout("dead_letters", (*TOPIC_MESSAGES.fields, Field("file_name"), Field("reason")))
 
+MESSAGE_REPAIRS = Layout(
+    "message_repairs", (number_field("repair_id"), *POSITION_FIELDS, Field("message", "binary")), ("repair_id",)
+)
+
 QUARANTINE = Layout(
     "quarantine",
     (number_field("id"), EVENT_TYPE, Field("payload"), Field("reason"), time_field("quarantined_at")),
     ("id",),
 )
+
+LOAD_RUNS = Layout(
+    "load_runs",
+    (time_field("tick_dts"), Field("status"), *map(number_field, ("attempts", "taken_rows", "quarantined"))),
+    ("tick_dts",),
+)

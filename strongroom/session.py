@@ -42,6 +42,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session hasn't chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `job` for each of a few items at once. All jobs end before the first failure is raised."""
     items = list(items)

@@ -3,6 +3,7 @@
 import re
 import uuid
 from contextlib import closing
+from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,15 +19,24 @@ class Folder:
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path = path.rstrip("/")
 
+    @cached_property
+    def location(self) -> str:
+        """The path in full, which means the same from any working directory."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self, name: str = ".") -> bool:
         return self._files.exists(self._inside(name))
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern."""
         literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
-        found = self._files.globStatus(self._path_class(f"{literal}/{pattern}")) or []
-        depth = pattern.count("/") + 1
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+        found = self._files.globStatus(self._path_class(f"{literal}/{pattern}"))
+        if not found:
+            return []
+        # One text for all paths, since every object fetched from the JVM costs a round trip.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{self.location}/")[1:]
 
     def size(self, name: str = ".") -> int:
         return self._files.getContentSummary(self._inside(name)).getLength()
@@ -46,8 +56,11 @@ class Folder:
     def write_once(self, name: str, text: str = "") -> None:
         """Create a small file. One that is there already stays as it is."""
         if not self.exists(name):
-            with closing(self._files.create(self._inside(name), False)) as stream:
-                stream.write(text.encode())
+            self.write_text(name, text)
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._inside(name), True)) as stream:
+            stream.write(text.encode())
 
     def _inside(self, name: str) -> JavaObject:
         return self._path_class(self._root, name)
@@ -61,6 +74,17 @@ class TemporaryFolder(Folder):
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
 
+    def hand_over(self, name: str, destination: str) -> None:
+        """Move something that was written here to a new path on the same file system."""
+        if not self._files.rename(self._inside(name), self._path_class(destination)):
+            raise OSError(f"Couldn't move {self.path}/{name} to {destination}")
+
+    def remove_inside(self, name: str) -> None:
+        """Remove something that was written here."""
+        if not re.fullmatch(r"\w[\w.=-]*(/\w[\w.=-]*)*", name):
+            raise ValueError(f"{name!r} isn't a name inside the folder")
+        self._files.delete(self._inside(name), True)
+
     def remove(self) -> None:
         """Remove the folder now rather than when the application ends."""
         self._files.delete(self._root, True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.plans.feeds import VaultTable
 from strongroom.plans.layouts import STG_EVENTS, Layout
 from strongroom.sources.files import Folder
-from strongroom.sources.warehouse import Warehouse, layout_of
+from strongroom.sources.warehouse import TemporaryWarehouse, Warehouse, layout_of
 
 _WORTH_SPREADING_BYTES = 1 << 20
 
@@ -41,7 +41,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, layout: Layout) -> Data
     return rows
 
 
-def working_copy(spark: SparkSession, data_dir: str, *tables: Layout | VaultTable) -> Warehouse:
+def working_copy(spark: SparkSession, data_dir: str, *tables: Layout | VaultTable) -> TemporaryWarehouse:
     """A temporary warehouse that holds copies of `tables`."""
     warehouse = Warehouse.temporary(spark)
     readers = {table: read_for_parsing if table == STG_EVENTS else read_table for table in tables}

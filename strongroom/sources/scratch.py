@@ -27,11 +27,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    return scratch_space(spark, purpose).path
+
+
+def scratch_space(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder inside the shared one, kept until the `scratch_scope` or else the application ends."""
     folder = TemporaryFolder(spark, shared_folder(spark), f"strongroom-{purpose}")
     if scope := _scope.get():
         scope.callback(folder.remove)
-    return folder.path
+    return folder
 
 
 @contextmanager

@@ -40,46 +40,58 @@ class Stage(Table):
     def read_with_part(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """Stage rows with the marks applied to `is_processed`."""
         parts = self.parts() if parts is None else parts
-        marked = set(parts).intersection(self.flagged(f"{_PROCESSED_BY}*"))
-        rows = super().read_with_part(parts)
-        if not marked:
-            return rows
-        return rows.withColumn("is_processed", F.when(_taken(marked), True).otherwise(F.col("is_processed")))
+        unmarked = _in_parts(self._without_mark(parts))
+        taken = ~unmarked & F.col("is_processed").eqNullSafe(False)
+        return super().read_with_part(parts).withColumn("is_processed", taken | F.col("is_processed"))
 
     def read_with_marks_of(self, claim: Claim) -> DataFrame:
         """The whole stage, with `marked_now` telling the rows that the claim's run has marked."""
-        own = _taken(self.flagged(f"{_PROCESSED_BY}{claim.run_id}"))
-        anyone = _taken(self.flagged(f"{_PROCESSED_BY}*"))
-        marks = {"is_processed": F.when(anyone, True).otherwise(F.col("is_processed")), "marked_now": own}
-        return super().read_with_part().withColumns(marks).drop("part")
+        own = _in_parts(self.flagged(f"{_PROCESSED_BY}{claim.run_id}"))
+        parts, was_pending = self.parts(), F.col("is_processed").eqNullSafe(False)
+        taken = ~_in_parts(self._without_mark(parts)) & was_pending
+        marks = {"is_processed": taken | F.col("is_processed"), "marked_now": own & was_pending}
+        return super().read_with_part(parts).withColumns(marks).drop("part")
 
     def claim(self) -> Claim:
         """Fix the work of a run: every part that no run has marked."""
-        return Claim(tuple(self.unflagged(f"{_PROCESSED_BY}*")))
+        return Claim(tuple(self.unflagged(_PROCESSED_BY)))
 
     def pending(self, claim: Claim | None = None) -> DataFrame:
         """The pending rows of a claim, by default all that are pending now."""
-        return pending(self.read((claim or self.claim()).parts))
+        return pending(super().read_with_part((claim or self.claim()).parts)).drop("part")
 
     def mark_processed(self, claim: Claim) -> None:
-        self.flag(claim.parts, f"{_PROCESSED_BY}{claim.run_id}")
+        self.flag(claim.parts, _PROCESSED_BY, claim.run_id)
 
     def next_id(self) -> int:
         """An id above every one that the stage has held, archived rows included."""
-        highest = max((int(name.rsplit("_", 1)[1]) for name in self.folder.find(f"part=*/_{_IDS_UP_TO}*")), default=0)
-        unmeasured = self.unflagged(f"{_IDS_UP_TO}*")
-        if unmeasured:
-            highest = max(highest, self.read(unmeasured).agg(F.max("id")).first()[0] or 0)
-            self.flag(unmeasured, f"{_IDS_UP_TO}{highest}")
+        begun = self._begun()
+        bookmark = self._bookmark(_IDS_UP_TO, begun)
+        since = (*bookmark.lacking, *(part.folder for part in begun[bookmark.count :]))
+        notes = [name.rsplit("_", 1)[1] for folder in since for name in self.folder.find(f"{folder}/_{_IDS_UP_TO}*")]
+        highest = max(map(int, [bookmark.note or 0, *notes]))
+        if unmeasured := self.unflagged(_IDS_UP_TO):
+            highest = max(highest, super().read_with_part(unmeasured).agg(F.max("id")).first()[0] or 0)
+            self.record_ids(unmeasured, highest)
         return highest + 1
 
+    def record_ids(self, parts: Sequence[Part], highest: int) -> None:
+        """Note the highest id that the stage has held now that it has `parts`, which spares reading them for it."""
+        if unmeasured := [part for part in parts if not self.folder.find(f"{part.folder}/_{_IDS_UP_TO}*")]:
+            self.flag(unmeasured, _IDS_UP_TO, str(highest))
+
     def rewrite(self, parts: Sequence[Part], rows: DataFrame) -> Part:
-        """Rewrite parts without forgetting the ids that they used."""
-        highest = self.next_id() - 1
+        """Rewrite parts without forgetting the ids that they used, or that all of them were processed."""
+        highest, was_processed = self.next_id() - 1, not self._without_mark(parts)
         part = super().rewrite(parts, rows)
-        self.flag([part], f"{_IDS_UP_TO}{highest}")
+        self.record_ids([part], highest)
+        if was_processed:
+            self.mark_processed(Claim((part,)))
         return part
 
+    def _without_mark(self, parts: Sequence[Part]) -> set[Part]:
+        return set(parts).difference(self.flagged(f"{_PROCESSED_BY}*"))
+
 
-def _taken(parts: Iterable[Part]) -> Column:
-    return F.col("part").isin([part.name for part in parts]) & F.col("is_processed").eqNullSafe(False)
+def _in_parts(parts: Iterable[Part]) -> Column:
+    return F.col("part").isin([part.name for part in parts])

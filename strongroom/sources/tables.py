@@ -1,28 +1,34 @@
 """Parquet tables that a failed or repeated job can't damage.
 
 Each write goes to a new sub-folder, a *part*, and counts once Spark has left its `_SUCCESS` file there.
-Nothing is ever renamed, overwritten or deleted, so this is as safe on an object store as on HDFS, and a
+No part is ever renamed, overwritten or deleted, so this is as safe on an object store as on HDFS, and a
 reader that has listed the parts keeps a fixed view. A table has one appending job at a time.
 """
 
+import hashlib
+import json
 import math
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from itertools import takewhile
+from collections.abc import Sequence
+from contextlib import suppress
+from itertools import groupby
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strongroom.operators.keys import first_per_key, keys_that_may_match, last_per_key
+from strongroom.operators.keys import first_per_key, keys_that_may_match
 from strongroom.operators.lookup import ROW_BYTES, fits_broadcast
-from strongroom.plans.layouts import Field, Layout
+from strongroom.plans.layouts import Layout
 from strongroom.session import cached
 from strongroom.sources.files import Folder
 from strongroom.sources.scratch import scratch_scope
 
+FILE_BYTES = 128 << 20
+
 
 class Part(NamedTuple):
     """One write. An append has one number; a rewrite stands for the numbers from `first` to `last`."""
@@ -52,9 +58,20 @@ def part_number() -> Column:
     return F.substring_index("part", "_", 1).cast("bigint")
 
 
+class Bookmark(NamedTuple):
+    """Of the first `count` part folders, whose names hash to `digest`, only those `lacking` may lack a flag."""
+
+    count: int = 0
+    digest: str = ""
+    lacking: Sequence[str] = ()
+    note: str | None = None
+
+
 class Table:
     """A table that grows by whole parts."""
 
+    folder_columns = {"part": "string"}
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
@@ -73,16 +90,11 @@ class Table:
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows of `parts`, by default of the whole table. A table that was never written is empty."""
-        return self.read_with_part(parts).drop("part")
+        return self.read_with_part(parts).drop(*self.folder_columns)
 
     def read_with_part(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """As `read`, with the name of each row's part in the column `part`. Later parts sort higher."""
-        parts = self.parts() if parts is None else parts
-        schema = self.layout.schema.add("part", "string")
-        if not parts:
-            columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-            return self.spark.range(0).selectExpr(*columns).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*map(self._path, parts))
+        return self._read_folders([part.folder for part in (self.parts() if parts is None else parts)])
 
     def stored_schema(self) -> StructType:
         """The schema in the files of the latest part."""
@@ -92,29 +104,35 @@ class Table:
         """Add `rows` as one part. An append with a `label` happens once, however often it is repeated."""
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
             raise ValueError(f"A label becomes part of a folder's name, which {label!r} can't")
-        written = self.flagged("SUCCESS")
-        for part in written:
-            if label and part.label == label and not part.revision:
+        begun = self._begun()
+        for part in begun:
+            if label and part.label == label and not part.revision and self._is_complete(part):
                 return part
-        number = written[-1].last + 1 if written else 1
+        number = next((part.last for part in reversed(begun) if self._is_complete(part)), 0) + 1
         return self._write(rows, Part(number, 0, number, _attempt(), label))
 
     def append_absent(
-        self, rows: DataFrame, order: Sequence[str] = (), label: str = "", at_most: int | None = None
+        self,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        label: str = "",
+        at_most: int | None = None,
+        among: DataFrame | None = None,
     ) -> Part:
         """Add the rows whose key the table lacks. If keys repeat among `rows`, `order` picks the first.
 
         How a large table is best compared depends on the number of `rows`; they are counted unless `at_most`
-        gives a bound.
+        gives a bound. `among` are the only stored rows that can have their keys, by default all.
         """
         is_small = not self.folder.exists() or fits_broadcast(self.spark, self.folder.size() // ROW_BYTES)
         if at_most is None and not is_small:
             with cached(rows):
-                return self.append_absent(rows, order, label, rows.count())
-        key = list(self.layout.key)
-        known = self.read() if is_small else keys_that_may_match(self.read(), rows, key, at_most)
-        offered = first_per_key(rows, key, order) if order else rows
-        return self.append(offered.join(known, key, "left_anti"), label)
+                return self.append_absent(rows, order, label, rows.count(), among)
+        key, stored = list(self.layout.key), self.read() if among is None else among
+        with scratch_scope():
+            known = stored if is_small else keys_that_may_match(stored, rows, key, at_most)
+            offered = first_per_key(rows, key, order) if order else rows
+            return self.append(offered.join(known, key, "left_anti"), label)
 
     def rewrite(self, parts: Sequence[Part], rows: DataFrame) -> Part:
         """Put `rows` in the place of a run of neighbouring parts, in one step."""
@@ -124,34 +142,85 @@ class Table:
         revision = max(part.revision for part in parts) + 1
         return self._write(rows, Part(last.last, revision, first.first, _attempt(), last.label))
 
-    def compact(self, small_bytes: int = 1 << 30) -> None:
-        """Fold the latest run of small parts, such as a day of five-minute loads leaves, into one."""
-        latest_first = reversed(self.parts())
-        small = sorted(takewhile(lambda part: self.folder.size(part.folder) < small_bytes, latest_first))
-        if len(small) > 1:
-            self.rewrite(small, self.read(small).hint("rebalance"))
+    def compact(self, file_bytes: int = FILE_BYTES) -> bool:
+        """Fold each run of parts with small files into files of about `file_bytes`. Tells whether there were any."""
+        measured = [(part, self.folder.size(part.folder), self.file_count([part])) for part in self.parts()]
+        runs = groupby(measured, lambda part: part[1] < part[2] * file_bytes / 2)
+        rewritten = False
+        for parts, sizes, files in (zip(*run) for is_small, run in runs if is_small):
+            if sum(files) > (enough := sum(sizes) // file_bytes + 1):
+                self.rewrite(parts, self.read(parts).repartition(enough))
+                rewritten = True
+        return rewritten
+
+    def file_count(self, parts: Sequence[Part]) -> int:
+        return sum(len(self.folder.find(f"{part.folder}/*.parquet")) for part in parts)
 
     def parts_between(self, first: Part, last: Part) -> list[Part]:
         return [part for part in self.parts() if first <= part <= last]
 
+    def replaced_parts(self) -> list[Part]:
+        current = set(self.parts())
+        return [part for part in self.flagged("SUCCESS") if part not in current]
+
     def replaced_folders(self) -> list[str]:
         """Folders that rewrites have replaced. Their owner can delete them once no reader is using them."""
-        current = set(self.parts())
-        return [self._path(part) for part in self.flagged("SUCCESS") if part not in current]
+        return list(map(self._path, self.replaced_parts()))
+
+    def flag(self, parts: Sequence[Part], flag: str, note: str = "") -> None:
+        """Record durably that something has been done with `parts`, as an empty file beside `_SUCCESS`.
 
-    def flag(self, parts: Sequence[Part], flag: str) -> None:
-        """Record durably that something has been done with `parts`, as an empty file beside `_SUCCESS`."""
+        A bookmark then spares later calls of `unflagged` a look at the parts that have the flag.
+        """
         for part in parts:
-            self.folder.write_once(f"{part.folder}/_{flag}")
+            self.folder.write_once(f"{part.folder}/_{flag}{note}")
+        begun = self._begun()
+        lacking = [part.folder for part in self._lacking(flag, begun)]
+        self.folder.write_text(f"_{flag}.json", json.dumps(Bookmark(len(begun), _digest(begun), lacking, note)))
 
     def flagged(self, flag: str) -> list[Part]:
-        """All parts ever given a flag, oldest first. `flag` may be a glob pattern."""
+        """All parts ever given a flag and note, oldest first."""
         return sorted({Part.parse(name.split("/")[0]) for name in self.folder.find(f"part=*/_{flag}")})
 
     def unflagged(self, flag: str) -> list[Part]:
         """The current parts that lack a flag."""
-        done = set(self.flagged(flag))
-        return [part for part in self.parts() if part not in done]
+        return list(filter(self._is_complete, self._lacking(flag, self._begun())))
+
+    def _begun(self) -> list[Part]:
+        """Every part that has a folder, whether complete, replaced or neither. This takes a single listing."""
+        return sorted(map(Part.parse, self.folder.find("part=*")))
+
+    def _is_complete(self, part: Part) -> bool:
+        return self.folder.exists(f"{part.folder}/_SUCCESS")
+
+    def _bookmark(self, flag: str, begun: list[Part]) -> Bookmark:
+        """A bookmark is only a shortcut. One that is torn, or was made for other folders, is ignored."""
+        if self.folder.exists(f"_{flag}.json"):
+            with suppress(ValueError, Py4JJavaError):
+                bookmark = Bookmark(*json.loads(self.folder.read_text(f"_{flag}.json")))
+                if bookmark.digest == _digest(begun[: bookmark.count]):
+                    return bookmark
+        return Bookmark()
+
+    def _lacking(self, flag: str, begun: list[Part]) -> list[Part]:
+        """The parts that have neither the flag nor a replacement, incomplete ones included."""
+        bookmark, rewrites = self._bookmark(flag, begun), [part for part in begun if part.revision]
+        return [
+            part
+            for part in (*map(Part.parse, bookmark.lacking), *begun[bookmark.count :])
+            if not self.folder.find(f"{part.folder}/_{flag}*")
+            and not any(new > part and new.first <= part.last and self._is_complete(new) for new in rewrites)
+        ]
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        schema = self.layout.schema
+        for name, data_type in self.folder_columns.items():
+            schema.add(name, data_type)
+        if not names:
+            columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+            return self.spark.range(0).selectExpr(*columns).limit(0)
+        paths = (f"{self.folder.path}/{name}" for name in names)
+        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
     def _write(self, rows: DataFrame, part: Part) -> Part:
         given = set(rows.columns)
@@ -159,61 +228,20 @@ class Table:
             f"CAST({field.name if field.name in given else 'NULL'} AS {field.data_type}) AS {field.name}"
             for field in self.layout.fields
         )
-        writer = rows.selectExpr(*columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._path(part))
+        writer = self._writer(rows.selectExpr(*columns))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(part))
         return part
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
     def _path(self, part: Part) -> str:
         return f"{self.folder.path}/{part.folder}"
 
 
-class UpsertTable:
-    """A keyed table stored as its changes: an update writes only the rows it touches, and the latest wins.
-
-    A change whose column `is_deleted` is true removes its key. Every `max_parts` updates the changes are
-    folded into one part, which keeps reads cheap.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, max_parts: int = 64):
-        self.layout = layout
-        self.max_parts = max_parts
-        self.changes = Table(spark, path, Layout(layout.name, (*layout.fields, Field("is_deleted", "boolean"))))
-
-    def is_new(self) -> bool:
-        return not self.changes.parts()
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `narrow` picks some keys before the changes are shuffled and compared."""
-        return self._current(self.changes.parts(), narrow)
-
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Store at most one change per key. An update with a `label` happens once."""
-        self.changes.append(rows, label)
-        parts = self.changes.parts()
-        if len(parts) > self.max_parts:
-            self.changes.rewrite(parts, self._current(parts))
-
-    def follow(self, log: Table, changes_for: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert the changes that result from the rows added to `log` since the last call.
-
-        Each update is labelled with the last part of `log` that it covers, so a job that stopped between
-        writing the log and this table picks up where it was.
-        """
-        applied = self.changes.parts()
-        covered = int(applied[-1].label) if applied else 0
-        fresh = [part for part in log.parts() if part.last > covered]
-        if fresh:
-            with scratch_scope():
-                self.upsert(changes_for(log.read(fresh)), str(fresh[-1].last))
-
-    def _current(self, parts: Sequence[Part], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        rows = self.changes.read_with_part(parts)
-        if narrow:
-            rows = narrow(rows)
-        if len(parts) > 1:
-            rows = last_per_key(rows, self.layout.key, ["part"])
-        return rows.where("is_deleted IS NOT TRUE").drop("is_deleted", "part")
-
-
 def _attempt() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def _digest(parts: Sequence[Part]) -> str:
+    return hashlib.sha256(" ".join(part.attempt for part in parts).encode()).hexdigest()

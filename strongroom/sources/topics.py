@@ -1,20 +1,26 @@
 """The event topic: Kafka, or a folder of Parquet files that stands in for it. Both yield `TOPIC_MESSAGES`."""
 
 import json
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from typing import Protocol
-from urllib.parse import urlsplit
-
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from itertools import batched
+from typing import Protocol, Self
+from urllib.parse import parse_qs, urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import time_literal, utc_now
 from strongroom.plans.layouts import POSITION, TOPIC_MESSAGES
-from strongroom.sources.tables import Table
+from strongroom.sources.files import Folder, TemporaryFolder
 
 # `monotonically_increasing_id` counts a task's rows in this many low bits.
 _ROW_BITS = 33
+# What Kafka takes as the offset of a partition's earliest message.
+_EARLIEST = -2
+_MOST_PUSHED_RANGES = 32
 
 
 class Topic(Protocol):
@@ -29,10 +35,35 @@ class Topic(Protocol):
     def read_stream(self) -> DataFrame:
         """The messages as a stream of batches of limited size."""
 
+    def starting_at(self, offsets: Mapping[int, int]) -> Self:
+        """The same topic, read from these offsets on without fetching what lies before. Other partitions are whole."""
+
+
+def row_in_task() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+
+
+def from_offsets(messages: DataFrame, offsets: Mapping[int, int]) -> DataFrame:
+    """The messages from their partition's offset on; all of them where it has none.
+
+    The first condition is one that Parquet can skip data by. Partitions at similar offsets share one of its terms.
+    """
+    if not offsets:
+        return messages
+    groups = batched(sorted(offsets, key=offsets.get), len(offsets) // _MOST_PUSHED_RANGES + 1)
+    ranges = [f"src_partition IN ({', '.join(map(str, own))}) AND src_offset >= {offsets[own[0]]}" for own in groups]
+    pushed = " OR ".join([*ranges, f"src_partition NOT IN ({', '.join(map(str, offsets))})"])
+    starts = ", ".join(f"{partition}L, {offset}L" for partition, offset in offsets.items())
+    return messages.where(pushed).where(f"(src_offset < try_element_at(map({starts}), src_partition)) IS NOT TRUE")
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. It needs Spark's `spark-sql-kafka` connector; `options` go to that unchanged."""
+    """A Kafka topic. It needs Spark's `spark-sql-kafka` connector; `options` go to that unchanged.
+
+    To start at given offsets the connector wants every partition named. Give their number as `partitions` if the
+    last ones may have no offset.
+    """
 
     spark: SparkSession
     servers: str
@@ -40,6 +71,7 @@ class KafkaTopic:
     messages_per_batch: int = 50_000_000
     start_offsets: Mapping[int, int] | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    partitions: int = 0
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("message").alias("value"))
@@ -51,6 +83,10 @@ class KafkaTopic:
     def read_stream(self) -> DataFrame:
         return from_kafka_records(self.spark.readStream.format("kafka").options(**self.stream_options()).load())
 
+    def starting_at(self, offsets: Mapping[int, int]) -> Self:
+        every = range(max(self.partitions, max(offsets, default=-1) + 1))
+        return replace(self, start_offsets={number: offsets.get(number, _EARLIEST) for number in every} or None)
+
     def read_options(self) -> dict[str, str]:
         """Reading starts at the earliest offsets, or at `start_offsets`, which must name every partition."""
         start = "earliest" if self.start_offsets is None else json.dumps({self.name: dict(self.start_offsets)})
@@ -75,39 +111,82 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 class FolderTopic:
-    """A topic kept as a table. A stream takes at most `files_per_batch` of its files at a time."""
-
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
+    """A topic kept in a folder. A stream takes at most `files_per_batch` of its files at a time.
+
+    Messages are written out of sight and then moved into view, a whole folder at a time, so no reader meets a write
+    that is unfinished. That needs a file system that renames folders in one step, as HDFS does.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        files_per_batch: int | None = None,
+        start_offsets: Mapping[int, int] | None = None,
+    ):
         self.spark = spark
         self.files_per_batch = files_per_batch or spark.sparkContext.defaultParallelism
-        self._log = Table(spark, path, TOPIC_MESSAGES)
+        self._folder = Folder(spark, path)
+        self._start_offsets = start_offsets or {}
+
+    def starting_at(self, offsets: Mapping[int, int]) -> Self:
+        return type(self)(self.spark, self._folder.path, self.files_per_batch, offsets)
 
     def publish(self, messages: DataFrame) -> None:
         """Each task writes a topic partition of its own, at offsets above those of earlier publications."""
-        start = len(self._log.parts()) << _ROW_BITS
-        row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+        start = len(self._folder.find("committed-*")) << _ROW_BITS
         placed = {
-            "src_partition": F.spark_partition_id(),
-            "src_offset": row_in_task + start,
+            "src_partition": F.spark_partition_id().cast("bigint"),
+            "src_offset": row_in_task() + start,
             "broker_ts": time_literal(utc_now()),
         }
-        self._log.append(messages.withColumns(placed))
+        self._append(messages.withColumns(placed))
 
     def restore(self, messages: DataFrame) -> None:
         """Append archived messages at their own offsets, in few enough files to be read as one batch."""
-        self._log.append(messages.repartition(self.files_per_batch, *POSITION))
+        self._append(messages.repartition(self.files_per_batch, *POSITION))
+
+    def restore_in_batches(self, messages: DataFrame, batch: Column, batches: int) -> Iterator[int]:
+        """Write all messages in one pass. Each step then appends those of the next `batch` number that has any."""
+        files = self.files_per_batch
+        numbered = messages.select(*TOPIC_MESSAGES.columns, batch.alias("batch"))
+        dealt = numbered.repartitionById(batches * files, F.col("batch") * files + F.pmod(F.hash(*POSITION), files))
+        with self._out_of_sight() as hidden:
+            dealt.write.partitionBy("batch").parquet(f"{hidden.path}/messages")
+            for number in sorted(int(name.split("=")[1]) for name in hidden.find("messages/batch=*")):
+                self._commit(hidden, f"messages/batch={number}")
+                yield number
 
     def read(self) -> DataFrame:
-        return self._log.read()
+        paths = [f"{self._folder.path}/{name}" for name in self._folder.find("committed-*")]
+        return from_offsets(self.spark.read.schema(TOPIC_MESSAGES.schema).parquet(*paths), self._start_offsets)
 
     def read_stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(TOPIC_MESSAGES.schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.option("recursiveFileLookup", True).parquet(f"{self._log.folder.path}/part=*")
+        messages = reader.option("recursiveFileLookup", True).parquet(f"{self._folder.path}/committed-*")
+        return from_offsets(messages, self._start_offsets)
+
+    def _append(self, messages: DataFrame) -> None:
+        with self._out_of_sight() as hidden:
+            messages.select(TOPIC_MESSAGES.columns).write.parquet(f"{hidden.path}/messages")
+            self._commit(hidden, "messages")
+
+    @contextmanager
+    def _out_of_sight(self) -> Iterator[TemporaryFolder]:
+        hidden = TemporaryFolder(self.spark, self._folder.path, "writing")
+        try:
+            yield hidden
+        finally:
+            hidden.remove()
+
+    def _commit(self, hidden: TemporaryFolder, name: str) -> None:
+        hidden.hand_over(name, f"{self._folder.path}/committed-{uuid.uuid4().hex}")
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at `kafka://HOST:PORT/NAME`, or in any other location, which is taken as a folder."""
+    """The topic at `kafka://HOST:PORT/NAME[?partitions=N]`. Any other location is taken as a folder."""
     address = urlsplit(location)
     if address.scheme == "kafka":
-        return KafkaTopic(spark, address.netloc, address.path.strip("/"))
+        partitions = int(parse_qs(address.query).get("partitions", [0])[0])
+        return KafkaTopic(spark, address.netloc, address.path.strip("/"), partitions=partitions)
     return FolderTopic(spark, location)

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from typing import Self
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,14 @@ from strongroom.plans.feeds import VaultTable
 from strongroom.plans.layouts import CONSUMER_OFFSETS, DEAD_LETTERS, QUARANTINE, STG_EVENTS, Layout
 from strongroom.plans.model import ALL_TABLES
 from strongroom.session import side_by_side
-from strongroom.sources.scratch import scratch_folder
+from strongroom.sources.lease import LEASE_DURATION, Lease
+from strongroom.sources.scratch import scratch_space
 from strongroom.sources.stage import Stage
 from strongroom.sources.tables import Table
 
 _CONSTRAINTS_FILE = "_constraints.json"
 _IMPORT = "import"
+_STAGING_PATIENCE = timedelta(days=1)
 _DECLARED = (STG_EVENTS, *(table.layout for table in ALL_TABLES))
 
 
@@ -32,10 +34,10 @@ class Warehouse:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> Self:
+    @staticmethod
+    def temporary(spark: SparkSession) -> "TemporaryWarehouse":
         """An empty warehouse in the shared scratch space, kept until this application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return TemporaryWarehouse(spark)
 
     @property
     def stage(self) -> Stage:
@@ -56,6 +58,17 @@ class Warehouse:
         """The positions that consumer groups have committed."""
         return self.table(CONSUMER_OFFSETS)
 
+    def lease(self, name: str, duration: timedelta = LEASE_DURATION, patience: timedelta = timedelta()) -> Lease:
+        return Lease(self.spark, self.path_of(f"_leases/{name}"), duration, patience)
+
+    def load_lease(self, duration: timedelta = LEASE_DURATION, patience: timedelta = timedelta()) -> Lease:
+        """What a job must hold to change the vault. A second job is refused."""
+        return self.lease("load", duration, patience)
+
+    def staging_lease(self) -> Lease:
+        """What a job must hold to give out stage ids. A second job waits for its turn."""
+        return self.lease("staging", patience=_STAGING_PATIENCE)
+
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -114,3 +127,16 @@ class Warehouse:
             for number, field in enumerate(declared, start=1)
         ]
         return table.read().agg(F.count("*").alias("row_count")).select(F.inline(F.array(*columns)), "row_count")
+
+
+class TemporaryWarehouse(Warehouse):
+    """A warehouse in a folder that this object makes. Unlike any other, it may remove files."""
+
+    def __init__(self, spark: SparkSession):
+        self._space = scratch_space(spark, "warehouse")
+        super().__init__(spark, self._space.path)
+
+    def remove_replaced(self, tables: Sequence[Layout | VaultTable]) -> None:
+        for table in tables:
+            for part in self.table(table).replaced_parts():
+                self._space.remove_inside(f"{table.name}/{part.folder}")

@@ -11,12 +11,12 @@ from strongroom.functions.times import time_bucket
 from strongroom.ingest.messages import loadable_messages
 from strongroom.operators.lookup import lookup
 from strongroom.operators.sessions import SESSION_GAP, event_spans, merge_spans
-from strongroom.operators.temporal import count_following, size_and_start
+from strongroom.operators.temporal import count_following
 from strongroom.plans.events import ACTION, LOGIN, event_text
 from strongroom.plans.layouts import ARRIVAL, EVENT_TYPE, Field, Layout, hash_field, number_field, time_field
 from strongroom.plans.model import HUB_USER
 from strongroom.sources.scratch import materialize
-from strongroom.sources.tables import Table, UpsertTable
+from strongroom.sources.state import DatedTable, UpsertTable, day_of, size_and_days
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.job import StreamJob
 
@@ -41,8 +41,8 @@ class _JourneyJob(StreamJob):
     def __init__(self, warehouse: Warehouse, span: timedelta = SESSION_GAP):
         super().__init__(warehouse)
         self.span = span
-        self.events = Table(self.spark, f"{self.path}/events", _EVENTS)
-        self.result = UpsertTable(self.spark, f"{self.path}/{self.layout.name}", self.layout)
+        self.events = DatedTable(self.spark, f"{self.path}/events", _EVENTS, day_of("event_dts"))
+        self.result = UpsertTable(self.spark, f"{self.path}/{self.layout.name}", self.layout, day=self.result_day())
 
     def transform(self, messages: DataFrame) -> DataFrame:
         events = loadable_messages(messages).where(F.col("event_type").isin(LOGIN, ACTION))
@@ -58,10 +58,15 @@ class _JourneyJob(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         self.events.append_absent(batch, ARRIVAL)
         self.result.follow(self.events, self.changes_for)
+        self.events.fold()
 
     def read(self) -> DataFrame:
         return self.result.read()
 
+    @abstractmethod
+    def result_day(self) -> Column:
+        """The day or days under which a row of the result is stored."""
+
     @abstractmethod
     def changes_for(self, fresh: DataFrame) -> DataFrame:
         """The changes to the result that newly logged events cause."""
@@ -83,6 +88,10 @@ class UserSessions(_JourneyJob):
         ("user_hk", "session_start"),
     )
 
+    def result_day(self) -> Column:
+        """Every day of the session. Sessions only grow, so a change reaches all days that hold an earlier one."""
+        return F.explode(F.sequence(day_of("session_start"), day_of("session_end")))
+
     def changes_for(self, fresh: DataFrame) -> DataFrame:
         spans = event_spans(
             fresh, "user_hk", "event_dts", self.span, logins=F.count_if(_is_login()), actions=F.count_if(~_is_login())
@@ -105,14 +114,9 @@ class UserSessions(_JourneyJob):
         )
 
     def _sessions_within_reach(self, fresh: DataFrame) -> DataFrame:
-        bound, earliest = size_and_start(fresh, "event_dts")
-
-        def narrow(changes: DataFrame) -> DataFrame:
-            # Sessions only grow, so if any change of one ends late enough, its latest change does too.
-            recent = changes.where(F.col("session_end") >= earliest - F.lit(self.span))
-            return lookup(recent, fresh.select("user_hk").distinct(), "user_hk", "left_semi", table_rows=bound)
-
-        return self.result.read(narrow)
+        bound, days = size_and_days(fresh, "event_dts", self.span)
+        users = fresh.select("user_hk").distinct()
+        return self.result.read(days, lambda changes: lookup(changes, users, "user_hk", "left_semi", table_rows=bound))
 
 
 class LoginConversions(_JourneyJob):
@@ -131,6 +135,9 @@ class LoginConversions(_JourneyJob):
         ("login_hk",),
     )
 
+    def result_day(self) -> Column:
+        return day_of("login_dts")
+
     def changes_for(self, fresh: DataFrame) -> DataFrame:
         """Count again for the logins near a fresh login or purchase.
 
@@ -145,9 +152,8 @@ class LoginConversions(_JourneyJob):
             .groupBy("user_hk", (stretch + F.col("shift")).alias("stretch"))
             .agg((F.min("shift") <= 0).alias("is_recounted"))
         )
-        bound, earliest = size_and_start(causes, "event_dts")
-        recent = self.events.read().where(matters & (F.col("event_dts") >= earliest - F.lit(2 * self.span)))
-        logged = recent.withColumn("stretch", stretch)
+        bound, days = size_and_days(causes, "event_dts", 2 * self.span)
+        logged = self.events.read_days(days).where(matters).select(*_EVENTS.columns, stretch.alias("stretch"))
         near = lookup(logged, nearby, ["user_hk", "stretch"], "inner", table_rows=3 * bound)
         near = materialize(near.where("is_purchase OR is_recounted"), "conversions")
         counted = count_following(

@@ -1,7 +1,10 @@
 """User profiles on the stream: their history, their latest state, and actions enriched with them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.ingest.messages import loadable_messages
 from strongroom.marts.profiles import latest_profiles
@@ -18,13 +21,22 @@ from strongroom.plans.layouts import (
     time_field,
 )
 from strongroom.plans.model import HUB_CONTENT, HUB_USER, LINK_ACTION, SAT_USER_PROFILE
-from strongroom.session import cached
+from strongroom.session import cached, default_settings
 from strongroom.sources.scratch import materialize
-from strongroom.sources.tables import Table, UpsertTable
+from strongroom.sources.state import UpsertTable
+from strongroom.sources.tables import Table
+from strongroom.sources.topics import Topic
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.job import StreamJob
 from strongroom.vault.history import History
 
+# State on disk rather than on the heap, with only its changes saved after each batch.
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _CURRENT_PROFILES = Layout(
     "profiles",
     (hash_field("user_hk"), *SAT_USER_PROFILE.attributes, time_field("updated_at"), number_field("updates")),
@@ -75,6 +87,10 @@ class CurrentProfiles(StreamJob):
         super().__init__(warehouse)
         self.profiles = UpsertTable(self.spark, f"{self.path}/profiles", _CURRENT_PROFILES)
 
+    def start(self, topic: Topic, interval: timedelta | None = None) -> StreamingQuery:
+        with default_settings(self.spark, _DISK_STATE):
+            return super().start(topic, interval)
+
     def transform(self, messages: DataFrame) -> DataFrame:
         updates = loadable_messages(messages).where(SAT_USER_PROFILE.takes() & F.col("event_dts").isNotNull())
         profile = F.struct(*map(event_value, SAT_USER_PROFILE.attributes), F.col("event_dts").alias("updated_at"))
@@ -86,7 +102,7 @@ class CurrentProfiles(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         # No label: Spark saves its state only if the batch is computed, and a repeated upsert is harmless.
-        self.profiles.upsert(batch.hint("rebalance"))
+        self.profiles.upsert(batch)
 
     def read(self) -> DataFrame:
         return self.profiles.read()

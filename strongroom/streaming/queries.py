@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strongroom.audit.staged import link_deliveries
 from strongroom.audit.stored import run_log
+from strongroom.functions.times import utc_now
 from strongroom.ingest.offsets import STAGE_LOADER_GROUP, unread
 from strongroom.operators.stacking import stack
 from strongroom.plans.events import event_text, with_event
@@ -59,7 +60,7 @@ def live_vault_service(spark: SparkSession, data_dir: str, database: Database |
     """
     warehouse = working_copy(spark, data_dir, STG_EVENTS, *REGULAR_TABLES)
     service = VaultService(warehouse, database=database)
-    service.load()
+    service.load(utc_now())
     messages, commits = read_tables(spark, data_dir, TOPIC_MESSAGES, CONSUMER_OFFSETS)
     service.replay(unread(messages, commits, STAGE_LOADER_GROUP), min_batches=2)
     return run_log(warehouse, REGULAR_TABLES)

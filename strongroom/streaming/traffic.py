@@ -11,7 +11,7 @@ from strongroom.plans.events import event_text
 from strongroom.plans.layouts import EVENT_TYPE, Layout, hash_field, number_field, time_field
 from strongroom.plans.model import LOAD_INTERVAL
 from strongroom.session import cached
-from strongroom.sources.tables import Table, UpsertTable
+from strongroom.sources.state import DatedTable, DayFilter, UpsertTable, day_of, size_and_days
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.job import StreamJob
 
@@ -32,8 +32,8 @@ class EventCounts(StreamJob):
         super().__init__(warehouse)
         self.window = window
         self.late_after = late_after
-        self.seen_ids = Table(self.spark, f"{self.path}/seen_ids", _SEEN_IDS)
-        self.counts = UpsertTable(self.spark, f"{self.path}/counts", _COUNTS)
+        self.seen_ids = DatedTable(self.spark, f"{self.path}/seen_ids", _SEEN_IDS, day_of("window_start"))
+        self.counts = UpsertTable(self.spark, f"{self.path}/counts", _COUNTS, day=day_of("window_start"))
 
     def transform(self, messages: DataFrame) -> DataFrame:
         timed = stageable(messages, ("event_id", *ENVELOPE_KEYS)).dropna(subset=["event_dts"])
@@ -48,17 +48,20 @@ class EventCounts(StreamJob):
         with cached(batch):
             identity = F.md5(F.to_json(F.struct(*_GROUP, "event_id"))).alias("seen_hk")
             ids = batch.dropna(subset=["event_id"]).select(identity, *_GROUP).distinct()
-            first_seen = self.seen_ids.append_absent(ids, label=label)
-            self.counts.upsert(self._changed_counts(batch, self.seen_ids.read([first_seen])), label)
+            size, days = size_and_days(batch, "window_start")
+            seen = self.seen_ids.read_days(days)
+            first_seen = self.seen_ids.append_absent(ids, label=label, at_most=size, among=seen)
+            self.counts.upsert(self._changed_counts(batch, self.seen_ids.read([first_seen]), days), label)
+        self.seen_ids.fold()
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
-    def _changed_counts(self, batch: DataFrame, new_ids: DataFrame) -> DataFrame:
+    def _changed_counts(self, batch: DataFrame, new_ids: DataFrame, days: DayFilter) -> DataFrame:
         """The stored counts of the batch's windows, plus what the batch adds to them."""
         windows = batch.select("window_start").distinct()
         terms = [
-            self.counts.read(lambda changes: changes.join(windows, "window_start", "left_semi")),
+            self.counts.read(days, lambda changes: changes.join(windows, "window_start", "left_semi")),
             batch.selectExpr(*_GROUP, "1 AS messages", "int(is_late) AS late_messages"),
             new_ids.selectExpr(*_GROUP, "1 AS event_ids"),
         ]

@@ -1,15 +1,11 @@
 """From the topic to the stage, and on into the vault."""
 
-import logging
-import time
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
+from strongroom.functions.times import utc_now
 from strongroom.ingest.messages import encode_events
 from strongroom.ingest.staging import stage_messages
 from strongroom.plans.feeds import DEFAULT_RECORD_SOURCE, Stamp, VaultTable
@@ -19,9 +15,8 @@ from strongroom.sources.topics import Topic
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.job import StreamJob
 from strongroom.vault.delivery import mirror_vault
-from strongroom.vault.load import load_pending
-
-log = logging.getLogger(__name__)
+from strongroom.vault.load import LoadReport, load_pending
+from strongroom.vault.schedule import RETRY_DELAY, LoadSchedule
 
 
 class StageLoader(StreamJob):
@@ -48,39 +43,43 @@ class VaultService(StageLoader):
         tables: Sequence[VaultTable] = REGULAR_TABLES,
         database: Database | None = None,
         record_source: str = DEFAULT_RECORD_SOURCE,
-        retries: int = 1,
-        retry_delay: timedelta = timedelta(minutes=1),
     ):
         super().__init__(warehouse)
         self.tables = tables
         self.database = database
         self.record_source = record_source
-        self.retries = retries
-        self.retry_delay = retry_delay
 
-    def serve(self, topic: Topic, interval: timedelta | None = LOAD_INTERVAL) -> StreamingQuery:
-        """Clear any backlog, which a quiet topic would leave waiting, then load every `interval`."""
-        self.load()
-        return self.start(topic, interval)
+    def serve(
+        self,
+        topic: Topic,
+        interval: timedelta = LOAD_INTERVAL,
+        retry_delay: timedelta = RETRY_DELAY,
+        is_wanted: Callable[[datetime], bool] = lambda tick: True,
+    ) -> None:
+        """Stage the topic as it fills, and load on the clock, up to the first tick that isn't wanted.
+
+        The load doesn't wait for messages, so it also takes what other writers stage, and a run that fails doesn't
+        end the service. A failure of the stream does, and is raised.
+        """
+        staging = StageLoader(self.warehouse).start(topic, interval / 2)
+        try:
+            schedule = LoadSchedule(self.warehouse, self.load, interval, retry_delay=retry_delay)
+            schedule.serve(lambda tick: staging.isActive and is_wanted(tick))
+            if failure := staging.exception():
+                raise failure
+        finally:
+            staging.stop()
 
     def store(self, batch: DataFrame, label: str) -> None:
+        """When catching up there is no tick to wait for: each batch is loaded at once."""
         super().store(batch, label)
-        self.load()
-
-    def load(self) -> None:
-        """One run. A failed one is retried after a pause; if the last try fails too, the stream stops."""
-        for _ in range(self.retries):
-            try:
-                return self._load_once()
-            except (PySparkException, Py4JError, OSError):
-                log.exception("The load failed; trying again in %s", self.retry_delay)
-                time.sleep(self.retry_delay.total_seconds())
-        return self._load_once()
-
-    def _load_once(self) -> None:
-        load_pending(self.warehouse, Stamp(record_source=self.record_source), self.tables)
+        self.load(utc_now())
+
+    def load(self, run_time: datetime) -> LoadReport:
+        report = load_pending(self.warehouse, Stamp(run_time, self.record_source), self.tables)
         if self.database:
             mirror_vault(self.warehouse, self.database, self.tables)
+        return report
 
 
 def publish_and_consume(events: DataFrame, topic: Topic, warehouse: Warehouse) -> None:

@@ -1,11 +1,12 @@
 """The vault load: validate, insert the keys that are absent, and only then mark the stage.
 
 Every write adds only what its table lacks, and the first arrival wins. A load can therefore be repeated,
-split into several or stopped anywhere and run again, and the vault ends up the same.
+split into several or stopped anywhere and run again, and the vault ends up the same. A lease keeps two loads
+from adding the same key at once.
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain
@@ -15,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import time_literal
-from strongroom.operators.lookup import lookup
+from strongroom.operators.lookup import fits_broadcast, lookup
 from strongroom.plans.events import narrowed_event, with_event
-from strongroom.plans.feeds import Satellite, Stamp, VaultTable, load_order
+from strongroom.plans.feeds import Hub, Satellite, Stamp, VaultTable, load_order
 from strongroom.plans.model import REGULAR_TABLES
 from strongroom.plans.rules import is_loadable, keys_read_by, meets_rules, rejection
 from strongroom.session import side_by_side
+from strongroom.sources.lease import Lease
 from strongroom.sources.scratch import materialize, scratch_scope
+from strongroom.sources.stage import Claim
 from strongroom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,17 +73,21 @@ class Batch:
     def quarantine(self) -> None:
         if self.report.bad_rows:
             bad = self.events.where("reason != ''").withColumn("quarantined_at", time_literal(self.stamp.load_time))
-            self.warehouse.quarantine.append_absent(bad.hint("rebalance"), at_most=self.report.bad_rows)
+            self.warehouse.quarantine.append_absent(bad, ["id"], at_most=self.report.bad_rows)
 
-    def insert(self, tables: Sequence[VaultTable]) -> None:
+    def insert(self, tables: Sequence[VaultTable], before_write: Callable[[], None] = lambda: None) -> None:
         for wave in load_order(tables):
-            side_by_side(self.warehouse.spark, self._insert, wave)
+            before_write()
+            side_by_side(self.warehouse.spark, self._insert, filter(self.feeding_rows.get, wave))
 
     def _insert(self, table: VaultTable) -> None:
         offers = table.offers(self.events.where(F.col(f"feeds.{table.name}"))).withColumns(table.stamps(self.stamp))
         if isinstance(table, Satellite) and table.needs_hub_row:
             self._check_hub_rows(table, offers)
-        self.warehouse.table(table).append_absent(offers, table.precedence, at_most=self.feeding_rows[table])
+        bound = self.feeding_rows[table]
+        # Many events may mention only a few business keys, which are then worth counting.
+        is_loose = isinstance(table, Hub) and not fits_broadcast(self.warehouse.spark, bound)
+        self.warehouse.table(table).append_absent(offers, table.precedence, at_most=None if is_loose else bound)
 
     def _check_hub_rows(self, satellite: Satellite, offers: DataFrame) -> None:
         hub = satellite.hub
@@ -127,24 +134,63 @@ def open_batch(
         yield Batch(warehouse, events, LoadReport(*found[:3]), dict(zip(tables, found[3:], strict=True)), stamp)
 
 
-def load_rows(
+class Run(NamedTuple):
+    """A load that holds the warehouse's lease and has fixed its work."""
+
+    warehouse: Warehouse
+    lease: Lease
+    claim: Claim
+
+    def finish(
+        self, stamp: Stamp, tables: Sequence[VaultTable] = REGULAR_TABLES, on_error: OnError = "quarantine"
+    ) -> LoadReport:
+        """Load the claimed rows, and mark exactly those processed."""
+        if not self.claim.parts:
+            return LoadReport()
+        stage = self.warehouse.stage
+        report = load_under_lease(self.warehouse, self.lease, stage.pending(self.claim), stamp, tables, on_error)
+        stage.mark_processed(self.claim)
+        return report
+
+
+@contextmanager
+def start_run(warehouse: Warehouse, lease: Lease | None = None) -> Iterator[Run]:
+    """Take the lease, or raise `LeaseHeldError`, and then claim what is pending."""
+    with lease or warehouse.load_lease() as held:
+        yield Run(warehouse, held, warehouse.stage.claim())
+
+
+def load_under_lease(
     warehouse: Warehouse,
+    lease: Lease,
     stage_rows: DataFrame,
-    stamp: Stamp | None = None,
+    stamp: Stamp,
     tables: Sequence[VaultTable] = REGULAR_TABLES,
     on_error: OnError = "quarantine",
 ) -> LoadReport:
-    """Load any stage rows into `tables`, whatever their flag. Into an empty warehouse this is a rebuild."""
-    with open_batch(warehouse, stage_rows, stamp or Stamp(), tables) as batch:
+    """Load stage rows, stopping before the next write if the lease has been lost."""
+    with open_batch(warehouse, stage_rows, stamp, tables) as batch:
         if on_error == "fail":
             batch.refuse_bad_rows()
-        if batch.report.rows:
-            batch.quarantine()
-            batch.insert(tables)
+        lease.check()
+        batch.quarantine()
+        batch.insert(tables, lease.check)
         log.info("Loaded %d stage rows and quarantined %d of them", batch.report.rows, batch.report.bad_rows)
         return batch.report
 
 
+def load_rows(
+    warehouse: Warehouse,
+    stage_rows: DataFrame,
+    stamp: Stamp | None = None,
+    tables: Sequence[VaultTable] = REGULAR_TABLES,
+    on_error: OnError = "quarantine",
+) -> LoadReport:
+    """Load any stage rows into `tables`, whatever their flag. Into an empty warehouse this is a rebuild."""
+    with warehouse.load_lease() as lease:
+        return load_under_lease(warehouse, lease, stage_rows, stamp or Stamp(), tables, on_error)
+
+
 def load_pending(
     warehouse: Warehouse,
     stamp: Stamp | None = None,
@@ -152,13 +198,8 @@ def load_pending(
     on_error: OnError = "quarantine",
 ) -> LoadReport:
     """One run of the scheduled load: take what is pending now, load it, and mark exactly that processed."""
-    stage = warehouse.stage
-    claim = stage.claim()
-    if not claim.parts:
-        return LoadReport()
-    report = load_rows(warehouse, stage.pending(claim), stamp, tables, on_error)
-    stage.mark_processed(claim)
-    return report
+    with start_run(warehouse) as run:
+        return run.finish(stamp or Stamp(), tables, on_error)
 
 
 def set_aside_unloadable(
@@ -166,12 +207,15 @@ def set_aside_unloadable(
 ) -> LoadReport:
     """Repair a stage that a load in failing mode refuses: move the offending rows to the quarantine."""
     stage = warehouse.stage
-    claim = stage.claim()
-    with open_batch(warehouse, stage.pending(claim), stamp or Stamp(), tables) as batch:
+    with (
+        start_run(warehouse) as (_, _, claim),
+        open_batch(warehouse, stage.pending(claim), stamp or Stamp(), tables) as batch,
+    ):
         if batch.report.bad_rows:
             batch.quarantine()
             parts = stage.parts_between(claim.parts[0], claim.parts[-1])
             bad_ids = batch.events.where("reason != ''").select("id")
             kept = lookup(stage.read(parts), bad_ids, "id", "left_anti", table_rows=batch.report.bad_rows)
-            stage.rewrite(parts, kept)
+            with warehouse.staging_lease():
+                stage.rewrite(parts, kept)
         return batch.report

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strongroom.plans.layouts import APP_EVENTS, CONSUMER_OFFSETS, STG_EVENTS, TOPIC_MESSAGES
+from strongroom.plans.layouts import APP_EVENTS, CONSUMER_OFFSETS, MESSAGE_REPAIRS, STG_EVENTS, TOPIC_MESSAGES
 from strongroom.plans.model import ALL_TABLES
 
-INPUT_LAYOUTS = (APP_EVENTS, TOPIC_MESSAGES, CONSUMER_OFFSETS, STG_EVENTS, *(table.layout for table in ALL_TABLES))
+VAULT_LAYOUTS = tuple(table.layout for table in ALL_TABLES)
+INPUT_LAYOUTS = (APP_EVENTS, TOPIC_MESSAGES, CONSUMER_OFFSETS, STG_EVENTS, *VAULT_LAYOUTS, MESSAGE_REPAIRS)
 START = datetime(2024, 1, 1, 10)
 
 
@@ -85,6 +86,13 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
     return Counter(tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in row) for row in rows)
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a plan without shuffles really takes from its files."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for layout in INPUT_LAYOUTS:

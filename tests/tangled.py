@@ -110,11 +110,15 @@ class _Maker(random.Random):
         yield self.satellite_rows((self.skewed(14), self.choice(_PROFILES)) for _ in range(rows // 20))
         releases = [(f"8.{n}", flag) for n in range(3) for flag in (True, False, None)]
         yield self.satellite_rows((self.choice(_PLATFORMS), self.choice(releases)) for _ in range(rows // 30))
+        yield [
+            (2 * n, self.choice((0, 1)), self.randrange(rows), self.choice((self.message(), self.choice(_BROKEN))))
+            for n in range(2 * rows)
+        ]
 
     def app_event(self) -> tuple:
         values = (
             f"e{self.randrange(40)}",
-            self.choice((*_EVENT_TYPES, "x" * 50, "x" * 51)),
+            self.choice((*_EVENT_TYPES[:2], "LOGOUT", *_EVENT_TYPES[3:], "x" * 50, "x" * 51)),
             self.time(),
             self.choice((7, 2**40)),
             self.choice(_PLATFORMS),

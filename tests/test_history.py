@@ -7,7 +7,7 @@ from strongroom.functions.times import OPEN_END
 from strongroom.operators.versions import close_versions
 from strongroom.plans.model import SAT_USER_PROFILE
 from strongroom.plans.rules import events_feeding
-from strongroom.sources.tables import UpsertTable
+from strongroom.sources.state import UpsertTable
 from strongroom.vault.history import History
 from tests.builders import at, bag, frame, md5, profile, stage_of
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strongroom.ingest.archive import archive_stage, read_archive
-from strongroom.ingest.offsets import STAGE_LOADER_GROUP, positions, resume_staging
+from strongroom.ingest.offsets import STAGE_LOADER_GROUP, positions, resume_staging, unread
 from strongroom.ingest.queries import publish_events
 from strongroom.ingest.staging import stage_in_database, stage_json_lines, stage_messages
 from strongroom.plans.layouts import APP_EVENTS, CONSUMER_OFFSETS, TOPIC_MESSAGES, TRACED_STG_EVENTS
@@ -14,7 +14,7 @@ from strongroom.sources.database import embedded_database
 from strongroom.sources.inputs import read_table
 from strongroom.sources.stage import Stage
 from strongroom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
-from tests.builders import action, at, bag, frame, login, messages_of, stage_of, without
+from tests.builders import action, at, bag, frame, login, messages_of, rows_scanned, stage_of, without
 
 # Made-up messages, each deliberately broken in one way.
 REFUSED = {
@@ -110,6 +110,34 @@ def test_a_broken_line_harms_no_other(warehouse, tmp_path):
     assert refused == {b'{"event_id": "cut': ("not_json", "a.jsonl"), b"\xff": ("not_utf8", "a.jsonl")}
 
 
+@pytest.mark.parametrize("ending", [b"", b"\n", b"\r\n"])
+def test_a_line_with_a_byte_order_mark_is_refused_wherever_it_stands(warehouse, tmp_path, ending):
+    # A made-up line, deliberately given a byte order mark.
+    marked, plain = json.dumps(login("marked")).encode("utf-8-sig"), json.dumps(login("plain")).encode()
+    (tmp_path / "dump").mkdir()
+    for number, lines in enumerate(([marked], [marked, plain, plain], [plain, marked], [plain] * 3)):
+        (tmp_path / "dump" / f"{number}.jsonl").write_bytes((ending or b"\n").join(lines) + ending)
+    stage_json_lines(warehouse, str(tmp_path / "dump"))
+    assert bag(warehouse.stage.read(), "payload") == {(plain.decode(),): 6}
+    assert bag(warehouse.dead_letters.read(), "message", "reason") == {(marked, "not_json"): 3}
+
+
+def test_ids_follow_arrival_without_gaps(spark, warehouse):
+    for first in (0, 30):
+        stage_messages(warehouse, messages_of(spark, [login("e"), login("e"), b"made-up junk"] * 10, first))
+    assert [row.id for row in warehouse.stage.read().orderBy("src_offset").collect()] == list(range(1, 41))
+
+
+def test_committed_offsets_spare_the_scan_what_lies_before_them(spark, tmp_path):
+    offsets = spark.range(400_000, numPartitions=1).selectExpr("id div 200000 AS src_partition", "id AS src_offset")
+    offsets.write.parquet(f"{tmp_path}/topic")
+    commits = [(STAGE_LOADER_GROUP, 0, 199_000, at(0)), (STAGE_LOADER_GROUP, 1, 399_000, at(0))]
+    rest = unread(
+        spark.read.parquet(f"{tmp_path}/topic"), frame(spark, CONSUMER_OFFSETS.schema, commits), commits[0][0]
+    )
+    assert rest.count() == 2000 and rows_scanned(rest) <= 40_000
+
+
 def test_delivering_to_a_database_again_inserts_only_new_messages(spark):
     long_value = "é🌲" * 30_000
     messages = messages_of(spark, [action("e1", action_value=long_value), action("e1"), b"", login("e2")])

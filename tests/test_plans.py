@@ -26,7 +26,8 @@ def test_json_is_parsed_once_and_without_a_shuffle_however_many_rules_read_it(sp
     staged = plan_of(events_feeding(read_table(spark, sample_dir, STG_EVENTS), SAT_USER_PROFILE), capsys)
     streamed = plan_of(loadable_messages(read_table(spark, sample_dir, TOPIC_MESSAGES)), capsys)
     for plan in (staged, streamed):
-        assert plan.count("from_json(StructField") == 1
+        # The other parses lie in branches that only odd numbers and very deep objects take.
+        assert (plan.count("StructField(_seal"), plan.count("from_json(StructField")) == (1, 4)
         assert "Exchange" not in operators(plan)
     assert "EqualTo(event_type,PROFILE_UPDATE)" in staged
 
@@ -40,13 +41,25 @@ def test_a_load_opens_only_unprocessed_parts_and_filters_in_the_scan(spark, ware
     assert re.search(r"PushedFilters: .*EqualTo\(is_processed", plan_of(stage.pending(), capsys))
 
 
+def test_consumer_lag_shuffles_no_message(strained_spark, sample_dir, capsys):
+    plan = plan_of(all_queries()["consumer_lag"](strained_spark, sample_dir), capsys)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+    assert shuffled and not any(re.search(r"\bmessage#", columns) for columns in shuffled)
+
+
+def test_slicing_hot_keys_takes_one_more_scan_and_one_join(strained_spark, sample_dir, capsys):
+    plan = plan_of(all_queries()["topic_offset_gaps"](strained_spark, sample_dir), capsys)
+    assert "_slice" in plan
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 2
+    assert [name for name in operators(plan) if "Join" in name] == ["BroadcastHashJoin"]
+
+
 @pytest.mark.parametrize(
     ("name", "unread"),
     [
         ("pending_gate", "payload"),
         ("stage_lateness_daily", "payload"),
         ("topic_offset_gaps", "message"),
-        ("consumer_lag", "payload"),
         ("vault_orphans", "action_hk"),
         ("actions_with_profile", "action_value"),
         ("actions_with_login_platform", "content_hk"),

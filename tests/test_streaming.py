@@ -1,5 +1,6 @@
 import time
-from datetime import timedelta
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,8 +10,9 @@ from strongroom.ingest.sql import POSITIONS
 from strongroom.plans.model import HUB_CONTENT, HUB_USER, LINK_LOGIN, SAT_USER_PROFILE
 from strongroom.plans.sql import PENDING, STAGEABLE, STORED_KEYS, offers
 from strongroom.sources.database import embedded_database
+from strongroom.sources.files import TemporaryFolder
+from strongroom.sources.state import DatedTable
 from strongroom.sources.topics import FolderTopic
-from strongroom.streaming import vault
 from strongroom.streaming.journeys import LoginConversions, UserSessions
 from strongroom.streaming.profiles import CurrentProfiles, EnrichedActions, ProfileHistory
 from strongroom.streaming.queries import live_vault_service
@@ -93,36 +95,89 @@ def test_batches_of_a_new_checkpoint_are_not_taken_for_those_of_an_old_one(spark
     assert warehouse.stage.read().count() == 2
 
 
-def test_the_service_clears_its_backlog_and_then_follows_the_topic_into_a_database(spark, warehouse, topic):
+def test_the_service_loads_its_backlog_its_topic_and_what_others_stage_while_the_topic_is_quiet(
+    spark, warehouse, topic
+):
     warehouse.stage.append(stage_of(spark, [login("backlog")]))
+    next_steps = {
+        1: lambda: topic.restore(messages_of(spark, [login("live"), login("backlog")])),
+        2: lambda: warehouse.stage.append(stage_of(spark, [login("backfilled")], first_id=9)),
+    }
+    deadline = time.monotonic() + 120
+
+    def is_wanted(tick):
+        loaded = warehouse.table(LINK_LOGIN).read().count()
+        next_steps.pop(loaded, lambda: None)()
+        return loaded < 3 and time.monotonic() < deadline
+
     with embedded_database(spark) as database:
-        running = VaultService(warehouse, (HUB_USER, LINK_LOGIN), database).serve(topic, timedelta(seconds=0.2))
-        try:
-            assert database.read(LINK_LOGIN.layout).count() == 1
-            topic.restore(messages_of(spark, [login("live"), login("backlog")]))
-            running.processAllAvailable()
-        finally:
-            running.stop()
-        assert bag(database.read(LINK_LOGIN.layout), "login_hk") == bag([(md5("backlog"),), (md5("live"),)])
-
-
-@pytest.mark.parametrize("failures", [1, 2])
-def test_a_failed_load_is_retried_once_after_a_pause(warehouse, monkeypatch, failures):
-    attempts = []
-
-    def flaky_load(*_):
-        attempts.append(time.monotonic())
-        if len(attempts) <= failures:
-            raise OSError("made-up outage")
-
-    monkeypatch.setattr(vault, "load_pending", flaky_load)
-    service = VaultService(warehouse, retry_delay=timedelta(seconds=0.1))
-    if failures == 1:
-        service.load()
-    else:
-        with pytest.raises(OSError, match="made-up outage"):
-            service.load()
-    assert len(attempts) == 2 and attempts[1] - attempts[0] >= 0.1
+        service = VaultService(warehouse, (HUB_USER, LINK_LOGIN), database)
+        service.serve(topic, timedelta(seconds=0.5), is_wanted=is_wanted)
+        assert bag(database.read(LINK_LOGIN.layout), "login_hk") == bag(
+            zip(map(md5, ("backlog", "live", "backfilled")))
+        )
+
+
+def test_a_publication_that_died_before_its_commit_is_never_staged(spark, warehouse, topic, monkeypatch, tmp_path):
+    messages = messages_of(spark, [login("a"), login("b")]).select("message")
+    with monkeypatch.context() as patch:
+        for unreached in ("hand_over", "remove"):
+            patch.setattr(TemporaryFolder, unreached, lambda *_: None)
+        topic.publish(messages)
+    assert list(Path(tmp_path, "topic").rglob("*.parquet"))
+    StageLoader(warehouse).catch_up(topic)
+    assert topic.read().isEmpty() and warehouse.stage.read().isEmpty()
+
+    topic.publish(messages)
+    StageLoader(warehouse).catch_up(topic)
+    assert topic.read().count() == warehouse.stage.read().count() == 2
+
+
+@pytest.mark.parametrize("batches", [2, 6])
+def test_a_replay_reads_its_source_and_restarts_equally_often_for_any_number_of_batches(spark, warehouse, batches):
+    scanned, starts = spark.sparkContext.accumulator(0), []
+
+    def counted(parts):
+        for part in parts:
+            scanned.add(len(part))
+            yield part
+
+    class Watched(StageLoader):
+        def start(self, *given):
+            starts.append(given)
+            return super().start(*given)
+
+    messages = messages_of(spark, [login("e")] * 30)
+    Watched(warehouse).replay(messages.mapInArrow(counted, messages.schema), batches)
+    assert (scanned.value, len(starts), len(warehouse.stage.parts())) == (3 * 30, 2, batches)
+    assert [row.src_offset for row in warehouse.stage.read().orderBy("id").collect()] == list(range(30))
+
+
+@pytest.mark.parametrize(
+    ("make_job", "expected"),
+    [(EventCounts, {3, 9}), (UserSessions, {3, 9}), (LoginConversions, {3, 9}), (ProfileHistory, {9, "open"})],
+)
+def test_a_batch_opens_only_the_days_of_state_that_it_can_affect(
+    spark, warehouse, topic, monkeypatch, make_job, expected
+):
+    day, opened, read_days = 24 * 60, set(), DatedTable.read_days
+    history = [made for n in range(10) for made in (login(f"l{n}", n * day), profile(f"p{n}", n * day, str(n)))]
+    topic.restore(messages_of(spark, history))
+    make_job(warehouse).catch_up(topic)
+
+    def watched(*given):
+        rows = read_days(*given)
+        days = (
+            date(1970, 1, 1) + timedelta(int(Path(path).parent.name.removeprefix("day="))) for path in rows.inputFiles()
+        )
+        opened.update("open" if found.year == 9999 else (found - at(0).date()).days for found in days)
+        return rows
+
+    monkeypatch.setattr(DatedTable, "read_days", watched)
+    fresh = [login("late", 3 * day + 1), login("new", 9 * day + 1), profile("new", 9 * day + 1, "free")]
+    topic.restore(messages_of(spark, fresh, len(history)))
+    make_job(warehouse).catch_up(topic)
+    assert opened == expected
 
 
 def test_taking_over_a_vault_adds_the_keys_of_its_backlog_and_of_unread_messages(spark, tangled_dir):

@@ -1,3 +1,5 @@
+import re
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,12 +7,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from strongroom.operators import keys
 from strongroom.operators.lookup import MAX_BROADCAST_ROWS_SETTING
 from strongroom.plans.layouts import STG_EVENTS, Field, Layout, number_field
 from strongroom.plans.model import ALL_TABLES, HUB_USER
+from strongroom.sources.files import Folder
 from strongroom.sources.inputs import read_table
 from strongroom.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, scratch_scope, shared_folder
-from strongroom.sources.tables import Table, UpsertTable
+from strongroom.sources.state import UpsertTable
+from strongroom.sources.tables import Table
 from strongroom.vault.queries import vault_init
 from tests.builders import at, bag, frame, login, stage_of
 
@@ -89,6 +94,62 @@ def test_the_latest_upsert_of_a_key_wins(spark, tmp_path, max_parts):
     assert len(table.changes.parts()) <= max_parts
 
 
+def test_folding_leaves_a_large_old_part_alone_and_keeps_its_deletions(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), LAYOUT, max_parts=3)
+    table.upsert(spark.range(5000).withColumn("value", F.md5(F.col("id").cast("string"))))
+    old = table.changes.parts()[0]
+    for number in range(4):
+        table.upsert(things(spark, (number, None)).withColumn("is_deleted", F.lit(True)))
+    assert table.changes.parts()[0] == old and len(table.changes.parts()) <= 3
+    assert table.read().count() == 4996
+
+
+def test_stored_keys_are_never_shuffled_for_a_batch_far_over_the_broadcast_limit(spark, tmp_path, monkeypatch):
+    session, plans = spark.newSession(), []
+    session.conf.set(MAX_BROADCAST_ROWS_SETTING, 50)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.range(100_000).write.parquet(f"{tmp_path}/stored")
+
+    def planned(rows, name):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(keys, "materialize", planned)
+    offered = session.range(99_000, 103_000)
+    found = keys.keys_that_may_match(session.read.parquet(f"{tmp_path}/stored"), offered, ["id"], 4000)
+    ids = [row.id for row in found.collect()]
+    assert set(ids) >= set(range(99_000, 100_000)) and len(ids) < 1500
+    assert len(plans) == 3 and not any(re.search("(?s)Exchange.*FileScan", plan) for plan in plans)
+
+
+def test_the_work_of_a_claim_does_not_grow_with_the_processed_parts(spark, warehouse, monkeypatch):
+    stage = warehouse.stage
+    first = Path(stage.folder.path, stage.append(stage_of(spark, [login("e")])).folder)
+
+    def copy_as(number, attempt="copy"):
+        shutil.copytree(first, first.with_name(f"part={number:010d}_0_{number}_{attempt}_"), ignore=flags)
+
+    def looks_for_one_more_run():
+        stage.next_id()
+        stage.mark_processed(stage.claim())
+        fresh, looks = stage.append(stage_of(spark, [login("e")], first_id=5)), []
+        with monkeypatch.context() as patch:
+            for name, method in (("find", Folder.find), ("exists", Folder.exists)):
+                patch.setattr(Folder, name, lambda *given, method=method: looks.append(given) or method(*given))
+            assert (stage.claim().parts, stage.next_id()) == ((fresh,), 6)
+        return len(looks)
+
+    flags = shutil.ignore_patterns("*PROCESSED*", "*IDS*")
+    with_few = looks_for_one_more_run()
+    for number in range(3, 30):
+        copy_as(number)
+    assert looks_for_one_more_run() == with_few
+
+    stage.mark_processed(stage.claim())
+    copy_as(7, "slow")
+    assert [part.attempt for part in stage.claim().parts] == ["slow"]
+
+
 def test_following_a_log_sees_each_row_once(spark, table, tmp_path):
     follower = UpsertTable(spark, str(tmp_path / "follower"), LAYOUT, max_parts=1)
     seen = []
