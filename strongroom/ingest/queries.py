@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from strongroom.ingest.archive import archive_stage, storage_by_date
 from strongroom.ingest.messages import check_messages, decode, encode_events, message_fields
 from strongroom.ingest.offsets import STAGE_LOADER_GROUP, lag_by_partition, offset_gaps, resume_staging
+from strongroom.ingest.replay import replay_repairs, replay_report
 from strongroom.ingest.staging import refused_rows, stage_in_database
 from strongroom.ingest.views import backlog, daily_lateness, key_profile, typed_events
 from strongroom.plans.events import ACTION, LOGIN, PLATFORM_UPDATE, PROFILE_UPDATE, event_text, with_event
 from strongroom.plans.layouts import (
     APP_EVENTS,
     CONSUMER_OFFSETS,
+    MESSAGE_REPAIRS,
     POSITION,
     STG_EVENTS,
     TOPIC_MESSAGES,
@@ -44,7 +46,7 @@ def publish_events(spark: SparkSession, data_dir: str, topic: Topic | None = Non
 def stage_resume_from_offsets(spark: SparkSession, data_dir: str, group_id: str = STAGE_LOADER_GROUP) -> DataFrame:
     """Stage the messages that a consumer group hasn't read yet, and return the rows that this appended."""
     warehouse = working_copy(spark, data_dir, STG_EVENTS, CONSUMER_OFFSETS)
-    resume_staging(warehouse, read_for_parsing(spark, data_dir, TOPIC_MESSAGES), group_id)
+    resume_staging(warehouse, read_table(spark, data_dir, TOPIC_MESSAGES), group_id)
     appended = warehouse.stage.read().where("src_offset IS NOT NULL")
     return appended.select(*POSITION, "id", "event_type", "event_dts", "is_processed")
 
@@ -53,7 +55,7 @@ def stage_to_database(spark: SparkSession, data_dir: str, database: Database | N
     """Stage the topic in a relational database, by default an embedded one, and return the rows read back."""
     keys = ("event_id", "city", "action_value")
     with given_or_embedded(spark, database) as target:
-        stage_in_database(target, read_for_parsing(spark, data_dir, TOPIC_MESSAGES))
+        stage_in_database(target, read_table(spark, data_dir, TOPIC_MESSAGES))
         rows = with_event(target.read(TRACED_STG_EVENTS), keys=keys)
         shown = rows.select(*POSITION, "event_type", "event_dts", "is_processed", *map(event_text, keys))
         return materialize(shown, "database_stage")
@@ -85,6 +87,19 @@ def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the repaired dead letters, and return every dead letter with what became of it.
+
+    The replay is run twice, as it would be after a restart. The second one appends nothing.
+    """
+    warehouse = working_copy(spark, data_dir, STG_EVENTS)
+    warehouse.dead_letters.append(refused_rows(check_messages(read_for_parsing(spark, data_dir, TOPIC_MESSAGES))))
+    repairs = read_table(spark, data_dir, MESSAGE_REPAIRS)
+    replay_repairs(warehouse, repairs)
+    replay_repairs(Warehouse(spark, warehouse.path), repairs)
+    return replay_report(warehouse)
+
+
 def typed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged logins as a typed table."""
     return typed_events(read_for_parsing(spark, data_dir, STG_EVENTS), LOGIN)

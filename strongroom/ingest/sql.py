@@ -1,6 +1,6 @@
 """What the ingest queries return, in DuckDB's SQL. Generated ids and message spellings are left out."""
 
-from strongroom.plans.sql import MESSAGES, STAGED, integer
+from strongroom.plans.sql import MESSAGES, STAGED, integer, judged_messages
 
 POSITIONS = """positions AS (
     FROM consumer_offsets
@@ -133,3 +133,19 @@ FROM topic_messages
 WINDOW w AS (PARTITION BY src_partition ORDER BY src_offset)
 QUALIFY missing_count > 0
 """
+
+DEAD_LETTER_REPLAY = f"""
+WITH {MESSAGES},
+letters AS (SELECT DISTINCT src_partition, src_offset, reason AS own FROM messages WHERE reason IS NOT NULL),
+chosen AS (
+    SELECT *, reason IS NULL AS sound FROM {judged_messages("message_repairs")}
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY src_partition, src_offset ORDER BY sound DESC, if(sound, repair_id, -repair_id)
+    )
+)
+SELECT src_partition, src_offset, CASE WHEN sound THEN 'staged' WHEN NOT sound THEN 'refused' ELSE 'unrepaired' END
+    AS status, repair_id, if(sound IS NULL, own, reason) AS reason, if(sound, payload, NULL) AS payload,
+    if(sound, f_event_id, NULL) AS event_id, if(sound, event_type, NULL) AS event_type,
+    if(sound, event_time, NULL) AS event_dts, if(sound, false, NULL) AS is_processed
+FROM letters LEFT JOIN chosen USING (src_partition, src_offset)
+"""
