@@ -7,10 +7,12 @@ from strongroom.audit.staged import (
     daily_rejections,
     fingerprint_collisions,
     lost_keys,
+    message_whereabouts,
     repeated_ids,
 )
 from strongroom.audit.stored import daily_growth, hash_mismatches, orphans, same_as_links
-from strongroom.plans.layouts import STG_EVENTS
+from strongroom.ingest.offsets import STAGE_LOADER_GROUP
+from strongroom.plans.layouts import CONSUMER_OFFSETS, STG_EVENTS, TOPIC_MESSAGES
 from strongroom.plans.model import ALL_TABLES, HUBS, LINKS, REGULAR_TABLES, SAT_USER_PROFILE, SATELLITES
 from strongroom.sources.inputs import read_for_parsing, read_table, read_vault
 
@@ -30,6 +32,12 @@ def stage_vault_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost_keys(read_for_parsing(spark, data_dir, STG_EVENTS), read_vault(spark, data_dir, *REGULAR_TABLES))
 
 
+def topic_stage_reconciliation(spark: SparkSession, data_dir: str, group_id: str = STAGE_LOADER_GROUP) -> DataFrame:
+    """Each stageable message as staged, lost (committed but not staged), due to be delivered again, or unread."""
+    messages, stage = (read_for_parsing(spark, data_dir, table) for table in (TOPIC_MESSAGES, STG_EVENTS))
+    return message_whereabouts(messages, read_table(spark, data_dir, CONSUMER_OFFSETS), stage, group_id)
+
+
 def repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harmless redeliveries, and reused event ids whose later values the links drop."""
     return repeated_ids(read_for_parsing(spark, data_dir, STG_EVENTS))

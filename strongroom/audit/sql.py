@@ -2,7 +2,8 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from strongroom.plans.sql import EVENT_KEYS, STAGED, STORED_KEYS, offers
+from strongroom.ingest.sql import POSITIONS
+from strongroom.plans.sql import EVENT_KEYS, MESSAGES, STAGED, STORED_KEYS, offers
 
 STAGE_CONSTRAINT_CHECK = f"""
 WITH {STAGED}
@@ -101,3 +102,17 @@ SELECT vault_table, rec_src, load_date, count(*) AS rows_added, count(DISTINCT l
     sum(count(*)) OVER (PARTITION BY vault_table, rec_src ORDER BY load_date NULLS FIRST)::BIGINT AS rows_so_far
 FROM ({_LOADS}) GROUP BY vault_table, rec_src, load_date
 """
+
+_ALL_FIELDS = f"to_json([{', '.join(f'f_{key}' for key in EVENT_KEYS)}]) AS fields"
+
+TOPIC_STAGE_RECONCILIATION = f"""
+WITH {MESSAGES}, {STAGED}, {POSITIONS},
+copies AS (
+    SELECT {_ALL_FIELDS}, count(*) AS found, min(id) AS first_id FROM staged WHERE object IS NOT NULL GROUP BY ALL
+)
+SELECT src_partition, src_offset, f_event_id AS event_id, coalesce(found, 0) AS stage_rows, first_id,
+    if(src_offset < next_offset, if(found > 0, 'staged', 'lost'), if(found > 0, 'will_repeat', 'unread')) AS status
+FROM (SELECT *, {_ALL_FIELDS} FROM messages WHERE reason IS NULL)
+LEFT JOIN copies USING (fields)
+LEFT JOIN (FROM positions WHERE group_id = 'stage_loader_group') USING (src_partition)
+"""

@@ -6,13 +6,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import hash_diff
-from strongroom.plans.events import EVENT_KEYS, with_event
+from strongroom.ingest.messages import stageable
+from strongroom.ingest.offsets import positions
+from strongroom.operators.lookup import lookup
+from strongroom.plans.events import EVENT_KEYS, event_text, with_event
 from strongroom.plans.feeds import Link, Satellite, VaultTable
+from strongroom.plans.layouts import POSITION
 from strongroom.plans.model import REGULAR_TABLES
 from strongroom.plans.rules import events_feeding, is_loadable, keys_read_by, offered_keys, violations
+from strongroom.sources.scratch import materialize
 from strongroom.vault.extracts import list_keys
 
 
+def message_whereabouts(messages: DataFrame, commits: DataFrame, stage: DataFrame, group_id: str) -> DataFrame:
+    """Each stageable message with the stage rows that agree with it in all declared fields, and its `status`.
+
+    Both sides are parsed once and reduced to a digest of those fields, so no payload is shuffled.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*map(event_text, EVENT_KEYS))), 256)).alias("digest")
+    staged = with_event(stage).where("event IS NOT NULL").groupBy(digest)
+    copies = materialize(staged.agg(F.count("*").alias("stage_rows"), F.min("id").alias("first_id")), "copies")
+    sent = materialize(stageable(messages).select(*POSITION, event_text("event_id"), digest), "messages")
+    standing = positions(commits.where(F.col("group_id") == group_id)).select("src_partition", "next_offset")
+    found = lookup(lookup(sent, copies, "digest"), standing, "src_partition", keys_like=sent)
+
+    is_committed, is_staged = F.col("src_offset") < F.col("next_offset"), F.col("first_id").isNotNull()
+    status = F.when(is_committed & is_staged, "staged").when(is_committed, "lost").when(is_staged, "will_repeat")
+    judged = found.select(*POSITION, "event_id", status.otherwise("unread").alias("status"), "stage_rows", "first_id")
+    return judged.fillna({"stage_rows": 0})
+
+
 def broken_constraints(stage: DataFrame) -> DataFrame:
     """One row for each stage row and payload field that keeps it out of the vault."""
     refused = with_event(stage, keys=keys_read_by(*REGULAR_TABLES)).where(~is_loadable())
