@@ -34,10 +34,10 @@ from strongroom.sources.inputs import read_for_parsing, read_table, read_vault,
 from strongroom.sources.scratch import materialize, scratch_folder
 from strongroom.sources.stage import pending
 from strongroom.sources.warehouse import Warehouse
-from strongroom.vault.delivery import merge_hubs, store_rows
+from strongroom.vault.delivery import delivered_layout, merge_hubs, mirror_vault, store_rows
 from strongroom.vault.derived import effectivity, record_tracking
 from strongroom.vault.drills import interrupted_load, strict_load_and_repair
-from strongroom.vault.extracts import list_keys, list_rows, sample_users
+from strongroom.vault.extracts import VAULT_COLUMNS, keyed_rows, list_keys, list_rows, sample_users
 from strongroom.vault.history import History, with_valid_to_as_text
 from strongroom.vault.load import load_pending, load_rows
 
@@ -153,6 +153,24 @@ def hubs_to_database(
         return materialize(stack("hub_name", stored), "database_hubs")
 
 
+def vault_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, stamp: Stamp = REPEATABLE_STAMP
+) -> DataFrame:
+    """Send the vault to a database, by default an embedded one, then one load's rows, and read all of it back.
+
+    A third delivery follows, which finds nothing to send.
+    """
+    warehouse = working_copy(spark, data_dir, STG_EVENTS, *ALL_TABLES)
+    with given_or_embedded(spark, database) as target:
+        mirror_vault(warehouse, target, ALL_TABLES)
+        load_pending(warehouse, stamp)
+        mirror_vault(warehouse, target, ALL_TABLES)
+        mirror_vault(warehouse, target, ALL_TABLES)
+        rows = keyed_rows({table: target.read(delivered_layout(table)) for table in ALL_TABLES})
+        shown = rows.select("vault_table", "row_key", F.col("delivery_no").cast("int"), *VAULT_COLUMNS)
+        return materialize(with_valid_to_as_text(shown), "database_vault")
+
+
 def profile_history_scd2(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store and return each user's profile versions, each closed by the next, from all staged updates."""
     return _history_from_stage(spark, data_dir, SAT_USER_PROFILE, target)

@@ -182,3 +182,34 @@ UNION ALL SELECT 'hub_content', content_hk FROM hub_content SEMI JOIN actions US
 UNION ALL SELECT 'hub_platform', platform_hk FROM hub_platform SEMI JOIN logins USING (platform_hk)
 UNION ALL SELECT 'sat_platform', platform_hk || ':' || hash_diff FROM sat_platform SEMI JOIN logins USING (platform_hk)
 """
+
+_ROW_KEYS = {
+    "hub_user": "user_hk",
+    "hub_content": "content_hk",
+    "hub_platform": "platform_hk",
+    "t_link_user_login": "login_hk",
+    "t_link_user_action": "action_hk",
+    "sat_user_profile": "user_hk || ':' || hash_diff",
+    "sat_platform": "platform_hk || ':' || hash_diff",
+}
+_KEYED = (f"SELECT '{table}' AS vault_table, {key} AS row_key, * FROM {table}" for table, key in _ROW_KEYS.items())
+STORED_ROWS = f"""stored_rows AS (
+    SELECT * EXCLUDE (login_hk, action_hk, hash_diff) FROM ({" UNION ALL BY NAME ".join(_KEYED)})
+)"""
+
+VAULT_TO_DATABASE = f"""
+WITH {_INSERTED}, {STORED_ROWS},
+fitting AS (
+    FROM (
+        SELECT *, 1 AS delivery_no FROM stored_rows
+        UNION ALL BY NAME
+        SELECT {LISTED_COLUMNS}, load_dts, rec_src, if(is_active, {OPEN_END}, NULL) AS valid_to, 2 AS delivery_no
+        FROM inserted
+    )
+    WHERE greatest(0, length(platform_name), length(action_type), length(city), length(rec_src)) <= 50
+        AND greatest(0, length(subscription_level), length(current_version)) <= 20
+)
+SELECT * REPLACE ({time_text("valid_to")} AS valid_to) FROM fitting
+WHERE vault_table != 'sat_platform'
+    OR platform_hk IN (SELECT row_key FROM fitting WHERE vault_table = 'hub_platform' AND delivery_no = 1)
+"""
