@@ -12,24 +12,40 @@ from pyspark.sql import SparkSession
 
 from strongroom.catalog import all_queries
 from strongroom.functions.times import utc_now
-from strongroom.ingest.archive import archive_stage
+from strongroom.ingest.archive import archive_stage, read_with_archives
 from strongroom.ingest.messages import encode_events
-from strongroom.ingest.offsets import STAGE_LOADER_GROUP, resume_staging
+from strongroom.ingest.offsets import STAGE_LOADER_GROUP, resume_staging, start_offsets
+from strongroom.ingest.replay import replay_repairs, replay_report
 from strongroom.ingest.staging import stage_json_lines
 from strongroom.plans.feeds import DEFAULT_RECORD_SOURCE, Stamp, VaultTable
-from strongroom.plans.layouts import APP_EVENTS, CONSUMER_OFFSETS, DEAD_LETTERS, QUARANTINE, STG_EVENTS
+from strongroom.plans.layouts import (
+    APP_EVENTS,
+    CONSUMER_OFFSETS,
+    DEAD_LETTERS,
+    LOAD_RUNS,
+    MESSAGE_REPAIRS,
+    QUARANTINE,
+    STG_EVENTS,
+    Layout,
+)
 from strongroom.plans.model import ALL_TABLES, LOAD_INTERVAL, REGULAR_TABLES
 from strongroom.session import build_session
 from strongroom.sources.database import Database
 from strongroom.sources.files import Folder
 from strongroom.sources.inputs import read_table
+from strongroom.sources.lease import LeaseHeldError
+from strongroom.sources.tables import FILE_BYTES
 from strongroom.sources.topics import open_topic
 from strongroom.sources.warehouse import Warehouse
+from strongroom.streaming.database import DatabaseStageLoader
 from strongroom.streaming.journeys import LoginConversions, UserSessions
 from strongroom.streaming.profiles import CurrentProfiles, ProfileHistory
 from strongroom.streaming.traffic import EventCounts
 from strongroom.streaming.vault import StageLoader, VaultService, publish_and_consume
+from strongroom.vault.delivery import load_from_database, mirror_vault
 from strongroom.vault.load import OnError, UnloadableRowsError, load_pending, load_rows, set_aside_unloadable
+from strongroom.vault.schedule import LoadSchedule
+from strongroom.vault.upkeep import TABLES_WITH_USERS, compact_tables, erase_users
 
 PASSWORD_VARIABLE = "STRONGROOM_DB_PASSWORD"
 
@@ -65,9 +81,24 @@ def stage(spark: SparkSession, args: argparse.Namespace) -> None:
     StageLoader(Warehouse(spark, args.warehouse)).catch_up(open_topic(spark, args.topic))
 
 
+def consume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep consuming the topic into a stage in a database, from a consumer group's committed offsets."""
+    loader = DatabaseStageLoader(Warehouse(spark, args.warehouse), _database(spark, args), args.group)
+    loader.start(open_topic(spark, args.topic), _interval(args)).awaitTermination()
+
+
 def resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage what a consumer group hasn't read, going by its committed offsets."""
-    resume_staging(Warehouse(spark, args.warehouse), open_topic(spark, args.topic).read(), args.group)
+    warehouse = Warehouse(spark, args.warehouse)
+    topic = open_topic(spark, args.topic).starting_at(start_offsets(warehouse.commits.read(), args.group))
+    resume_staging(warehouse, topic.read(), args.group)
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage the dead letters for which a Parquet table holds sound repairs."""
+    warehouse = Warehouse(spark, args.warehouse)
+    replay_repairs(warehouse, spark.read.schema(MESSAGE_REPAIRS.schema).parquet(args.repairs))
+    replay_report(warehouse).groupBy("status", "reason").count().show(truncate=False)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,12 +107,26 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the pending stage rows into the vault."""
-    stamp = Stamp(args.load_time, args.record_source)
-    report = load_pending(Warehouse(spark, args.warehouse), stamp, _tables(args), args.on_error)
+    """Load the pending rows of the warehouse's stage, or of a stage in a database, into the vault."""
+    warehouse, stamp = Warehouse(spark, args.warehouse), Stamp(args.load_time, args.record_source)
+    if database := _database(spark, args):
+        report = load_from_database(database, warehouse, stamp, _tables(args), args.on_error)
+    else:
+        report = load_pending(warehouse, stamp, _tables(args), args.on_error)
     print(f"Took {report.rows} stage rows and quarantined {report.bad_rows}")
 
 
+def schedule(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep loading whatever is staged, on the clock and without a topic."""
+    service = _service(spark, args)
+    LoadSchedule(service.warehouse, service.load, timedelta(seconds=args.every)).serve()
+
+
+def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send a database the rows of all vault tables that it hasn't had."""
+    print(f"Sent {mirror_vault(Warehouse(spark, args.warehouse), _database(spark, args), ALL_TABLES)} rows")
+
+
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move the pending rows that a load in failing mode refuses to the quarantine."""
     report = set_aside_unloadable(Warehouse(spark, args.warehouse), tables=_tables(args))
@@ -89,16 +134,20 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load every stage row, processed or not, into the vault at another location."""
-    rows = Warehouse(spark, args.warehouse).stage.read()
+    """Load every stage row, archived or not, into the vault at another location."""
+    rows = read_with_archives(Warehouse(spark, args.warehouse).stage, args.archive)
     report = load_rows(Warehouse(spark, args.target), rows, Stamp(args.load_time, args.record_source), _tables(args))
     print(f"Took {report.rows} stage rows and quarantined {report.bad_rows}")
 
 
 def serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep staging the topic and loading the vault, and optionally a database."""
-    service = VaultService(Warehouse(spark, args.warehouse), _tables(args), _database(spark, args), args.record_source)
-    service.serve(open_topic(spark, args.topic), _interval(args)).awaitTermination()
+    service, topic = _service(spark, args), open_topic(spark, args.topic)
+    if args.once:
+        service.catch_up(topic)
+        service.load(utc_now())
+    else:
+        service.serve(topic, timedelta(seconds=args.every))
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,18 +158,25 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move old processed stage rows to a dated archive."""
-    print(f"Archived {archive_stage(Warehouse(spark, args.warehouse).stage, args.archive, args.before)} stage rows")
+    warehouse = Warehouse(spark, args.warehouse)
+    with warehouse.load_lease(), warehouse.staging_lease():
+        print(f"Archived {archive_stage(warehouse.stage, args.archive, args.before)} stage rows")
+    _print_replaced(warehouse, [STG_EVENTS])
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold small parts together, and list the folders that no table uses any more."""
+    """Fold small files together, and list the folders that no table uses any more."""
     warehouse = Warehouse(spark, args.warehouse)
-    tables = [warehouse.table(table) for table in (*ALL_TABLES, DEAD_LETTERS, QUARANTINE)]
-    for table in tables:
-        table.compact()
-    for table in (warehouse.stage, *tables):
-        for folder in table.replaced_folders():
-            print(folder)
+    tables = (STG_EVENTS, *ALL_TABLES, DEAD_LETTERS, QUARANTINE, CONSUMER_OFFSETS, LOAD_RUNS)
+    compact_tables(warehouse, tables, args.file_mib << 20)
+    _print_replaced(warehouse, tables)
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the users in a Parquet table's column user_id, and list the folders that still hold their rows."""
+    warehouse = Warehouse(spark, args.warehouse)
+    print(f"Erased {erase_users(warehouse, spark.read.parquet(args.requests))} rows")
+    _print_replaced(warehouse, TABLES_WITH_USERS)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,29 +199,39 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(name, help="kafka://HOST:PORT/NAME, or a folder" if name == "topic" else None)
         if command in (load, rebuild):
             options.add_argument("--load-time", type=datetime.fromisoformat, default=utc_now(), help="default: now")
-        if command in (load, rebuild, serve):
+        if command in (load, rebuild, schedule, serve):
             options.add_argument("--record-source", default=DEFAULT_RECORD_SOURCE)
-        if command in (load, repair, rebuild, serve):
+        if command in (load, repair, rebuild, schedule, serve):
             options.add_argument("--all-tables", action="store_true", help="feed the platform satellite too")
-        if command in (serve, follow):
+        if command in (schedule, serve, follow, consume):
             options.add_argument("--every", type=float, default=LOAD_INTERVAL.total_seconds(), metavar="SECONDS")
+        if command in (serve, follow, consume):
             options.add_argument("--once", action="store_true", help="stop when the topic is read")
+        if command in (resume, consume):
+            options.add_argument("--group", default=STAGE_LOADER_GROUP)
+        if command in (load, schedule, serve, consume, deliver):
+            about = f"a JDBC URL; the password is read from {PASSWORD_VARIABLE}"
+            options.add_argument("--database-url", help=about, required=command in (consume, deliver))
+            options.add_argument("--database-user")
         return options
 
     add(init, "warehouse").add_argument("--exports", help="start from the <table>.parquet exports in this folder")
     add(publish, "events", "topic").add_argument("--stage-into", metavar="WAREHOUSE")
     add(stage, "topic", "warehouse")
-    add(resume, "topic", "warehouse").add_argument("--group", default=STAGE_LOADER_GROUP)
+    add(consume, "topic", "warehouse")
+    add(resume, "topic", "warehouse")
+    add(replay, "repairs", "warehouse")
     add(backfill, "folder", "warehouse").add_argument("--label", default="", help="stage once under this name")
     add(load, "warehouse").add_argument("--on-error", choices=get_args(OnError), default="quarantine")
     add(repair, "warehouse")
-    add(rebuild, "warehouse", "target")
-    serving = add(serve, "topic", "warehouse")
-    serving.add_argument("--database-url", help=f"a JDBC URL; the password is read from {PASSWORD_VARIABLE}")
-    serving.add_argument("--database-user")
+    add(schedule, "warehouse")
+    add(deliver, "warehouse")
+    add(rebuild, "warehouse", "target").add_argument("--archive", action="append", help="where an archive has moved")
+    add(serve, "topic", "warehouse")
     add(follow, "topic", "warehouse").add_argument("table", choices=_STREAMING_TABLES)
     add(archive, "warehouse", "archive").add_argument("--before", type=datetime.fromisoformat, required=True)
-    add(compact, "warehouse")
+    add(compact, "warehouse").add_argument("--file-mib", type=int, default=FILE_BYTES >> 20)
+    add(erase, "requests", "warehouse")
     querying = add(query)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     querying.add_argument("data_dir")
@@ -179,12 +245,22 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("strongroom").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
-    except UnloadableRowsError as refusal:
+    except (UnloadableRowsError, LeaseHeldError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0
 
 
+def _print_replaced(warehouse: Warehouse, tables: Sequence[Layout | VaultTable]) -> None:
+    for table in tables:
+        for folder in warehouse.table(table).replaced_folders():
+            print(folder)
+
+
+def _service(spark: SparkSession, args: argparse.Namespace) -> VaultService:
+    return VaultService(Warehouse(spark, args.warehouse), _tables(args), _database(spark, args), args.record_source)
+
+
 def _interval(args: argparse.Namespace) -> timedelta | None:
     return None if args.once else timedelta(seconds=args.every)
 

@@ -31,9 +31,12 @@ def test_a_day_of_operations(spark, warehouse, tmp_path, run):
     assert "Set aside 1" in run("repair", warehouse.path)[1]
     assert run("load", warehouse.path, "--on-error", "fail", "--record-source", "night")[0] == 0
 
-    run("rebuild", warehouse.path, tmp_path / "rebuilt")
-    assert Warehouse(spark, str(tmp_path / "rebuilt")).table(LINK_LOGIN).read().count() == 1
     assert "Archived 1" in run("archive", warehouse.path, tmp_path / "archive", "--before", "2999-01-01")[1]
+    run("rebuild", warehouse.path, tmp_path / "rebuilt")
+    for table, rows in Warehouse(spark, str(tmp_path / "rebuilt")).read_vault().items():
+        assert bag(rows, *table.key) == bag(warehouse.table(table).read(), *table.key)
+    with pytest.raises(FileNotFoundError, match="archive"):
+        run("rebuild", warehouse.path, tmp_path / "partial", "--archive", tmp_path / "nowhere")
     assert f"{warehouse.path}/{LINK_LOGIN.name}/part=" in run("compact", warehouse.path)[1]
     assert bag(warehouse.table(LINK_LOGIN).read(), "login_hk", "rec_src") == bag([(md5("good"), "night")])
 
