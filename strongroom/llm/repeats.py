@@ -38,7 +38,9 @@ SHARD_SEGMENTS = 1000
 
 _SCAN_WINDOWS = 1 << 16
 _SAMPLED_TEXTS_PER_TASK = 20
-_PLACE = [("doc", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())]
+# A text is known by its id and a hash of its own, so ids may be null or repeat.
+_TEXT_KEY = ["doc", "text_hash"]
+_PLACE = [("doc", pa.int64()), ("text_hash", pa.int32()), ("start", pa.int32()), ("windows", pa.int32())]
 _SEGMENTS = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), *_PLACE, ("lead", pa.int32())])
 _FINDINGS = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), *_PLACE, ("repeated", pa.bool_())])
 _REMOVAL = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
@@ -51,6 +53,7 @@ class _Segment(NamedTuple):
     anchor: int
     shard: int | None
     doc: int
+    text_hash: int
     start: int
     windows: int
     lead: int
@@ -71,21 +74,29 @@ def remove_repeats(
     occurrence is removed. Windows never cross texts. With `whole_characters` the runs are widened to the
     characters that they touch, so that what is kept is valid UTF-8. `shard_segments` only bounds memory.
 
-    A null text is empty, and one shorter than `length` is kept. Ids are integers that identify texts: rows that
-    repeat an id and its text are copies of each other, and rows without an id are left out. Other columns are
-    carried along, unless they have the name of an added one. An empty table gives an empty result.
+    A null text is empty, and one shorter than `length` is kept. Every row is a text of its own, even if its integer
+    id is null or repeats, so repeated rows are copies of each other. Other columns are carried along, unless they
+    have the name of an added one. An empty table gives an empty result.
     """
     if length < 1:
         raise ValueError("A repeat is at least one byte long")
-    docs = docs.where(F.col(id_column).isNotNull())
-    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
+    # Numbering the caller's columns keeps their names apart from those used here.
+    docs = docs.drop("removed_spans")
+    numbered = {name: f"column_{number}" for number, name in enumerate(docs.columns)}
+    text = F.col(numbered[text_column]).cast("binary").alias("text")
+    doc = F.coalesce(F.col(numbered[id_column]).cast("long"), F.xxhash64(text))
+    rows = docs.toDF(*numbered.values())
+    # Both joins below shuffle the rows alike, so Spark does that once if they need the same columns.
+    is_own = (doc == F.col("doc")) & (F.hash(text) == F.col("text_hash"))
+
+    texts = rows.select(doc, F.hash(text), text).toDF(*_TEXT_KEY, "text")
     segments = materialize(_shared_segments(texts, length, shard_segments), "segments")
-    contested = _with_content(segments.where("contested"), docs, id_column, text_column, length)
-    places = segments.where("repeated").select("doc", "start", "windows").union(_sorted_out(contested, length))
-    spans = places.groupBy("doc").agg(F.collect_list(F.array("start", _end(length))).alias("spans"))
+    wanted = _by_text(segments.where("contested"), F.struct(*_Segment._fields[1:]))
+    contested = _with_content(rows.join(wanted, is_own).select(text, "listed"), length)
+    places = segments.where("repeated").select(*_TEXT_KEY, "start", "windows").union(_sorted_out(contested, length))
+    spans = _by_text(places, F.array("start", _end(length)))
 
-    marked = docs.drop("removed_spans").join(spans, docs[id_column] == spans["doc"], "left")
-    marked = marked.withColumn("removed_spans", spans["spans"]).drop(spans["doc"], spans["spans"])
+    marked = rows.join(spans, is_own, "left").drop(*_TEXT_KEY).toDF(*docs.columns, "removed_spans")
     inputs = [F.col(text_column).cast("binary"), F.col("removed_spans")]
     return with_computed(marked, inputs, _REMOVAL, lambda: partial(_cut_out, whole_characters=whole_characters))
 
@@ -99,15 +110,14 @@ def _end(length: int) -> Column:
 
 
 def _segments(texts: DataFrame, length: int) -> DataFrame:
-    as_bytes = texts.select("doc", F.col("text").cast("binary"))
-    return as_bytes.mapInArrow(partial(_cut_segments, length=length), from_arrow_schema(_SEGMENTS))
+    return texts.mapInArrow(partial(_cut_segments, length=length), from_arrow_schema(_SEGMENTS))
 
 
 def _cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Scan stretches that fit the processor's cache. They overlap, so a segment is the same wherever they are cut."""
     hasher, core = StretchHasher(), _anchor_bytes(length)
-    for block in blocks(batches, 1):
-        ids, (data, offsets) = block.column(0).to_numpy(), flat_bytes(block.column(1))
+    for block in blocks(batches, 2):
+        data, offsets = flat_bytes(block["text"])
         for own in range(0, len(data) - length + 1, _SCAN_WINDOWS):
             base = max(own - 1, 0)
             stretch = data[base : own + _SCAN_WINDOWS + 2 * length]
@@ -124,7 +134,7 @@ def _cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
             digests = [xxh3_64_intdigest(content[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
             rows = np.searchsorted(offsets, base + starts, "right") - 1
             keys = [hashes[anchor_at[starts]].view(np.int64), np.array(digests, np.uint64).view(np.int64)]
-            place = [ids[rows], base + starts - offsets[rows], windows]
+            place = [*(block[name].take(rows) for name in _TEXT_KEY), base + starts - offsets[rows], windows]
             yield pa.record_batch([*keys, *place, anchor_at[starts] - starts], schema=_SEGMENTS)
 
 
@@ -174,19 +184,21 @@ def _shared_segments(texts: DataFrame, length: int, shard_segments: int) -> Data
     return counted.select(
         "anchor",
         F.when(hot_anchor | (shards > 1), F.xxhash64("salt", F.pmod(F.xxhash64("digest"), shards))).alias("shard"),
-        *("doc", "start", "windows", "lead"),
+        *(*_TEXT_KEY, "start", "windows", "lead"),
         (hot_digest | ~first_copy | F.col("digest").eqNullSafe(F.col("after"))).alias("repeated"),
         (first_copy & (hot_anchor | (F.col("variants") > 1))).alias("contested"),
     ).where("repeated OR contested")
 
 
-def _with_content(segments: DataFrame, docs: DataFrame, id_column: str, text_column: str, length: int) -> DataFrame:
-    """The segments with their bytes. Each text is joined once, to the list of its own segments."""
-    wanted = segments.groupBy("doc").agg(F.collect_list(F.struct(*_Segment._fields[1:])).alias("segments"))
-    joined = docs.join(wanted, docs[id_column] == wanted["doc"])
-    with_text = joined.select(docs[text_column].cast("binary").alias("text"), wanted["segments"])
+def _by_text(rows: DataFrame, value: Column) -> DataFrame:
+    """The values `listed` for each text. Its length bounds their number."""
+    return rows.groupBy(_TEXT_KEY).agg(F.collect_set(value).alias("listed"))
+
+
+def _with_content(texts: DataFrame, length: int) -> DataFrame:
+    """The segments `listed` beside each `text`, with their bytes."""
     content = F.substring("text", F.col("start") + 1, F.col("windows") + (length - 1))
-    return with_text.select("text", F.inline("segments")).select(content.alias("content"), *_Segment._fields[1:])
+    return texts.select("text", F.inline("listed")).select(content.alias("content"), *_Segment._fields[1:])
 
 
 def _sorted_out(segments: DataFrame, length: int) -> DataFrame:
@@ -201,7 +213,7 @@ def _sorted_out(segments: DataFrame, length: int) -> DataFrame:
     # A shard reports a window once, so a group has at most one row per shard. Settled runs are groups of their own.
     same_window = Window.partitionBy("anchor", F.coalesce("digest", F.xxhash64("doc", "start")))
     counted = findings.withColumn("shards", F.count("digest").over(same_window))
-    return counted.where("repeated OR shards > 1").select("doc", "start", "windows")
+    return counted.where("repeated OR shards > 1").select(*_TEXT_KEY, "start", "windows")
 
 
 def _packs(segments: Iterable[_Segment], size: int = 200) -> Iterator[list[_Segment]]:
@@ -227,12 +239,12 @@ def _findings(pack: Sequence[_Segment], length: int) -> Iterator[tuple]:
         segment = pack[number]
         if segment.shard is not None:
             digest = xxh3_64_intdigest(segment.content[offset : offset + length]) - (1 << 63)
-            yield segment.anchor, digest, segment.doc, segment.start + offset, 1, False
+            yield segment.anchor, digest, segment.doc, segment.text_hash, segment.start + offset, 1, False
     for segment, flags in zip(pack, repeated):
         end = 0
         while (first := flags.find(1, end)) >= 0:
             end = flags.find(0, first)
-            yield segment.anchor, None, segment.doc, segment.start + first, end - first, True
+            yield segment.anchor, None, segment.doc, segment.text_hash, segment.start + first, end - first, True
 
 
 def _equal_windows(pack: Sequence[_Segment], length: int) -> Iterator[list[tuple[int, int]]]:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from strongroom.llm import queries, sql
 from strongroom.llm.repeats import remove_repeats
 from strongroom.llm.suffix_array import lyndon_groups, suffix_array
-from tests.llm.texts import ODD_TEXTS, documents, edited, in_order, prose
+from tests.builders import bag
+from tests.llm.texts import ODD_TEXTS, documents, edited, in_order, plan_of, prose
 
 
 def brute_force(texts, length):
@@ -89,12 +90,21 @@ def test_whole_characters_leave_valid_text(spark):
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(1, 60)
-    docs = spark.createDataFrame([(1, text), (1, text), (2, "own"), (None, "no id")], "doc_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, text), (1, text), (1, "own"), (None, f"no id:{text}")], "doc_id long, text string"
+    )
     names = ["doc", "spans", "segments", "start", "anchor", "removed_spans", "kept_bytes"]
-    rows = in_order(remove_repeats(docs.withColumns(dict.fromkeys(names, F.lit("mine")))))
-    assert [(row.doc_id, row.kept_bytes, row.doc, row.spans) for row in rows] == [
-        (doc_id, kept, "mine", "mine") for doc_id, kept in [(1, b""), (1, b""), (2, b"own")]
-    ]
+    cut = remove_repeats(docs.withColumns(dict.fromkeys(names, F.lit("mine"))))
+    kept = [(1, b""), (1, b""), (1, b"own"), (None, b"no id:")]
+    assert bag(cut, "doc_id", "kept_bytes", "doc", "spans") == bag((*row, "mine", "mine") for row in kept)
+
+
+def test_the_texts_are_shuffled_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    cut = queries.repeated_passages(session, sample_dir)
+    cut.collect()
+    assert "ReusedExchange" in plan_of(cut)
 
 
 def test_the_query_matches_its_statement(spark, sample_dir):
