@@ -16,6 +16,8 @@ STOP_WORDS_BY_LANGUAGE = {
 }
 STOP_WORDS = tuple(sorted({word for words in STOP_WORDS_BY_LANGUAGE.values() for word in words.split()}))
 
+_COPIES_PER_RUN = 10_000
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even where `body` uses it inside a function over an array."""
@@ -39,3 +41,10 @@ def other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """The columns of `rows` that have none of these names, in either case."""
     taken = {name.lower() for name in names}
     return [F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns if name.lower() not in taken]
+
+
+def with_copies(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its column `count` says, numbered in `copy`. Many copies are made by many tasks."""
+    runs = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_RUN))))
+    last = F.least(F.col("copy") + (_COPIES_PER_RUN - 1), count)
+    return runs.repartition(*runs.columns).withColumn("copy", F.explode(F.sequence("copy", last)))

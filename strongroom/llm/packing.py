@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from strongroom.llm.batches import batch_of
+from strongroom.llm.columns import with_copies
 from strongroom.sources.scratch import materialize
 
 # What a sequence of each length costs, in tokens: a fixed overhead, its length, and attention, which grows with the
@@ -52,7 +53,7 @@ def pack_sequences(
     length = F.greatest(F.col(length_column).cast("long"), F.lit(0))
     lengths = docs.select(F.col(id_column).cast("long").alias("id"), length.alias("length"))
     # Numbering a row's copies lets them go to different shards.
-    copies = lengths.groupBy("id", "length").count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    copies = with_copies(lengths.groupBy("id", "length").count(), "count")
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(longest))
     size = F.least(F.col("length") - F.col("start"), F.lit(longest))
     cut = copies.withColumn("start", F.explode(starts)).select("id", "start", size.alias("size"), "copy")

@@ -12,7 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.columns import let, other_columns, text_or_empty
+from strongroom.llm.columns import let, other_columns, text_or_empty, with_copies
 from strongroom.operators.lookup import lookup
 from strongroom.sources.scratch import materialize
 
@@ -160,10 +160,8 @@ def _frequent_tokens(examples: DataFrame, least: float, mining: Mining) -> DataF
     ranked = F.sort_array(F.collect_list(F.struct("uses", "token")), asc=False)["token"]
     items = F.array_append(F.slice(ranked, 1, mining.mined_tokens), F.col("label")).alias("items")
     distinct = lookup(uses, frequent, ["token", "label"], "inner").groupBy("found", "label", "rows").agg(items)
-    # FP-growth takes no weights, so each example is written out as often as it occurred, a bounded run at a time.
-    runs = distinct.withColumn("left", F.explode(F.sequence("rows", F.lit(1), F.lit(-10_000))))
-    spread = runs.repartition("found", "left").withColumn("copy", F.explode(F.expr("sequence(1, least(left, 10000))")))
-    baskets = materialize(spread.select("items"), "baskets")
+    # FP-growth takes no weights, so each example is written out as often as it occurred.
+    baskets = materialize(with_copies(distinct, "rows").select("items"), "baskets")
 
     growth = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(baskets.count(), 1)))
     tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK]))).alias("tokens")
