@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.conversions import to_number
 from strongroom.marts.profiles import IN_FORCE_ORDER
-from strongroom.operators.lookup import lookup
+from strongroom.operators.lookup import lookup, lookup_each
 from strongroom.operators.temporal import as_of_join
 from strongroom.plans.feeds import Hub
 from strongroom.plans.model import HUB_CONTENT, HUB_PLATFORM, HUB_USER, SAT_PLATFORM, SAT_USER_PROFILE
@@ -23,8 +23,7 @@ def with_business_key(rows: DataFrame, hub: Hub, hub_rows: DataFrame, keys_like:
 def action_facts(actions: DataFrame, profiles: DataFrame, users: DataFrame, contents: DataFrame) -> DataFrame:
     """Each action with its business keys and the profile in force at its time."""
     facts = _with_profile(actions.select("action_hk", "user_hk", "content_hk", "action_type", "event_dts"), profiles)
-    facts = with_business_key(facts, HUB_USER, users, keys_like=actions)
-    return with_business_key(facts, HUB_CONTENT, contents, keys_like=actions).select(
+    return _with_user_and_content(facts, users, contents, actions).select(
         "action_hk",
         "user_hk",
         "user_id",
@@ -104,11 +103,16 @@ def bridge(actions: DataFrame, users: DataFrame, contents: DataFrame) -> DataFra
             F.max_by("action_type", F.struct("event_dts", "action_hk")).alias("last_action_type"),
         )
     )
-    named = with_business_key(pairs, HUB_USER, users, keys_like=actions)
-    named = with_business_key(named, HUB_CONTENT, contents, keys_like=actions)
+    named = _with_user_and_content(pairs, users, contents, actions)
     return named.select(*pairs.columns[:2], "user_id", "content_id", *pairs.columns[2:])
 
 
 def _with_profile(actions: DataFrame, profiles: DataFrame) -> DataFrame:
     versions = profiles.select("user_hk", *IN_FORCE_ORDER, *SAT_USER_PROFILE.attribute_names)
     return as_of_join(actions, versions, "user_hk", time="event_dts", fact_id="action_hk", since=IN_FORCE_ORDER)
+
+
+def _with_user_and_content(rows: DataFrame, users: DataFrame, contents: DataFrame, actions: DataFrame) -> DataFrame:
+    hubs = ((HUB_USER, users), (HUB_CONTENT, contents))
+    tables = {hub.hash_column: stored.select(hub.hash_column, hub.business_key.name) for hub, stored in hubs}
+    return lookup_each(rows, tables, keys_like=actions)

@@ -1,6 +1,6 @@
 """Joining many facts to a table with one row per key, when a single key may own much of the facts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,18 @@ def lookup(
     return salted_join(facts, table, key, how, hot_keys(facts if keys_like is None else keys_like, key))
 
 
+def lookup_each(facts: DataFrame, tables: Mapping[str, DataFrame], keys_like: DataFrame) -> DataFrame:
+    """A left `lookup` of each key column in its table. One sample of `keys_like` finds the hot values of them all."""
+    large = [key for key, table in tables.items() if not fits_broadcast(facts.sparkSession, table.count())]
+    hot = hot_keys(keys_like.select(F.explode(F.array(*large)).alias("key")), ["key"]) if large else {}
+    for key, table in tables.items():
+        if key in large:
+            facts = salted_join(facts, table, [key], "left", hot)
+        else:
+            facts = facts.join(F.broadcast(table), key, "left")
+    return facts
+
+
 def salted_join(facts: DataFrame, table: DataFrame, key: list[str], how: str, hot: dict[int, int]) -> DataFrame:
     """The shuffled form of `lookup`, for `hot` keys that are already known."""
     if not hot:
