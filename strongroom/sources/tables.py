@@ -10,6 +10,7 @@ import json
 import math
 import re
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from contextlib import suppress
 from itertools import groupby
@@ -29,6 +30,8 @@ from strongroom.sources.scratch import scratch_scope
 
 FILE_BYTES = 128 << 20
 
+_COMPACTED = "COMPACTED"
+
 
 class Part(NamedTuple):
     """One write. An append has one number; a rewrite stands for the numbers from `first` to `last`."""
@@ -135,12 +138,19 @@ class Table:
             return self.append(offered.join(known, key, "left_anti"), label)
 
     def rewrite(self, parts: Sequence[Part], rows: DataFrame) -> Part:
-        """Put `rows` in the place of a run of neighbouring parts, in one step."""
+        """Put `rows` in the place of a run of neighbouring parts, in one step. Flags that all have are kept."""
         first, last = parts[0], parts[-1]
         if list(parts) != self.parts_between(first, last):
             raise ValueError("Only a run of neighbouring, current parts can be rewritten")
         revision = max(part.revision for part in parts) + 1
-        return self._write(rows, Part(last.last, revision, first.first, _attempt(), last.label))
+        folders = {part.folder for part in parts}
+        found = (name.split("/") for name in self.folder.find("part=*/_[A-Z]*"))
+        marks = Counter(mark for folder, mark in found if folder in folders)
+        written = self._write(rows, Part(last.last, revision, first.first, _attempt(), last.label))
+        for mark in marks:
+            if marks[mark] == len(parts):
+                self.folder.write_once(f"{written.folder}/{mark}")
+        return written
 
     def compact(self, file_bytes: int = FILE_BYTES) -> bool:
         """Fold each run of parts with small files into files of about `file_bytes`. Tells whether there were any."""
@@ -148,8 +158,10 @@ class Table:
         runs = groupby(measured, lambda part: part[1] < part[2] * file_bytes / 2)
         rewritten = False
         for parts, sizes, files in (zip(*run) for is_small, run in runs if is_small):
-            if sum(files) > (enough := sum(sizes) // file_bytes + 1):
-                self.rewrite(parts, self.read(parts).repartition(enough))
+            # Rows may shrink when they are folded, so a part can look small although it is as good as it gets.
+            is_done = len(parts) == 1 and parts[0] in self.flagged(_COMPACTED)
+            if sum(files) > (enough := sum(sizes) // file_bytes + 1) and not is_done:
+                self.flag([self.rewrite(parts, self.read(parts).repartition(enough))], _COMPACTED)
                 rewritten = True
         return rewritten
 
