@@ -17,12 +17,14 @@ from strongroom.llm.batches import with_computed
 from strongroom.llm.chain_field import forward_backward
 from strongroom.llm.hashing import StretchHasher
 from strongroom.llm.word_features import FEATURE_BITS, Words, read_words
+from strongroom.operators.lookup import lookup
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 20_000
 DOCUMENTS_PER_LANGUAGE = 1000
 EXCERPT_CHARACTERS = 400
 
+_OVERSAMPLING = 3
 _EPOCHS, _LEAST_STEPS = 2, 60
 _EXCERPTS_PER_STEP, _EXCERPTS_PER_SEQUENCE = 128, 4
 _WEIGHT_RATE, _TRANSITION_RATE = 0.1, 0.4
@@ -53,7 +55,10 @@ def fit_language_model(
     copies of a text count once. Without any such row the model knows no language.
     """
     rows = labelled.select(F.col(label_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # Each language is thinned to a few times its quota in the scan, so that ranking it gathers a bounded group.
+    sizes = rows.groupBy("lang").count()
+    is_drawn = F.pmod(F.xxhash64("text", F.lit("draw")), F.col("count")) < _OVERSAMPLING * documents_per_language
+    rows = lookup(rows, sizes, "lang", "inner").where(is_drawn & F.col("text").rlike(r"\p{L}"))
     room = F.greatest(F.length("text") - excerpt_characters + 1, F.lit(1))
     start = F.pmod(F.xxhash64("text"), room).cast("int") + 1
     excerpts = rows.select("lang", F.substring("text", start, excerpt_characters).alias("excerpt")).distinct()
