@@ -1,6 +1,6 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in functions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,8 @@ RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbol_ratio": ("n_symbols", "n_words"),
     "stop_word_ratio": ("n_stop_words", "n_words"),
-    "letter_ratio": ("n_letters", "word_chars"),
-    "capital_ratio": ("n_capitals", "n_letters"),
+    "non_letter_ratio": ("n_non_letters", "word_chars"),
+    "capital_ratio": ("n_capitals", "word_chars"),
     "repeat_word_ratio": ("n_repeat_words", "n_words"),
     "dup_line_ratio": ("n_dup_lines", "n_lines"),
     "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
@@ -36,7 +36,7 @@ PROSE_THRESHOLDS = (
     Threshold("mean_word_length", 3, 10),
     Threshold("symbol_ratio", None, 0.1),
     Threshold("stop_word_ratio", 0.06, None),
-    Threshold("letter_ratio", 0.6, None),
+    Threshold("non_letter_ratio", None, 0.4),
     Threshold("capital_ratio", None, 0.5),
     Threshold("dup_line_ratio", None, 0.4),
     Threshold("bullet_line_ratio", None, 0.9),
@@ -70,15 +70,16 @@ def judge_quality(
 def text_counts(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """A struct of counts over a whole text. Words lie between ASCII white space, and only lines with a word count."""
     text = text_or_empty(text)
+    spellings = {spelling for word in stop_words for spelling in (word, word.capitalize(), word.upper())}
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, unusual: Column) -> Column:
         return _record(
             n_words=F.size(words),
             word_chars=F.length(F.array_join(words, "")),
-            n_symbols=F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            n_letters=F.length(F.regexp_replace(text, r"\P{L}+", "")),
-            n_capitals=F.regexp_count(text, F.lit(r"\p{Lu}")),
-            n_stop_words=F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
+            n_symbols=F.regexp_count(unusual, F.lit("[#*$%&|<>]")),
+            n_non_letters=F.regexp_count(unusual, F.lit(r"\P{L}")),
+            n_capitals=F.regexp_count(unusual, F.lit(r"\p{Lu}")),
+            n_stop_words=F.size(F.filter(words, lambda word: word.isin(*sorted(spellings)))),
             n_repeat_words=_repeat_words(words),
             n_lines=F.size(lines),
             n_dup_lines=F.size(lines) - F.size(F.array_distinct(lines)),
@@ -87,7 +88,10 @@ def text_counts(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> C
         )
 
     with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-    return let(words_of(text), lambda words: let(with_words, lambda lines: counts(words, lines)))
+    # All but a to z and white space. That is little, so each kind of character is cheap to count in it.
+    unusual = F.array_join(F.regexp_extract_all(text, F.lit(rf"[^a-z{WHITE_SPACE}]+"), 0), "")
+    parts = _record(words=words_of(text), lines=with_words, unusual=unusual)
+    return let(parts, lambda found: counts(found["words"], found["lines"], found["unusual"]))
 
 
 def _holds(rule: Threshold, counts: Column) -> Column:
@@ -100,20 +104,37 @@ def _holds(rule: Threshold, counts: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice or more. Sorting brings equal windows together."""
+    """How many words lie in a three-word window that occurs twice or more.
 
-    def covered(windows: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["words"].isin(F.get(windows, at - 1)["words"], F.get(windows, at + 1)["words"])
+    Sorting brings equal windows together. All are sorted as plain numbers, a hash above the window's start, and only
+    those that share a hash are then sorted by their words.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    def spelt(code: Column) -> Column:
+        start = code.bitwiseAND(0x7FFFFFFF).cast("int")
+        return _record(words=F.concat_ws(" ", *window(start)), start=start)
+
+    every_start = F.sequence(F.lit(0), F.size(words) - 3)
+    codes = F.transform(every_start, lambda start: F.shiftleft(F.xxhash64(*window(start)), 31) + start)
+    suspects = F.transform(_with_twins(codes, lambda code: F.shiftright(code, 31)), spelt)
+    starts = _with_twins(suspects, lambda suspect: suspect["words"])["start"]
+    covered = F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2))))
+    return F.when(F.size(words) >= 3, F.size(covered)).otherwise(0)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose `key`, by which they sort first, another item has too."""
+
+    def twinned(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
 
-        starts = F.filter(windows, has_twin)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2)))))
+        return F.filter(ordered, has_twin)
 
-    every_window = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda word, at: _record(words=F.concat_ws(" ", word, words[at + 1], words[at + 2]), start=at),
-    )
-    return let(F.sort_array(every_window), covered)
+    return let(F.sort_array(items), twinned)
 
 
 def _record(**fields: Column) -> Column:
