@@ -35,7 +35,7 @@ _CONTEXTS = (
     r"://[^\s/:@]*:([^\s/@]+)@",
 )
 # What merely refers to a secret: a variable, a template field or an earlier redaction.
-_REFERENCE = re.compile(r"\$[A-Z_]+|\$?\{.*\}|<.*>|\[[A-Z_ ]+\]")
+_STAND_IN = re.compile(r"\$[A-Z_]+|\$?\{.*\}|<.*>|\[[A-Z_ ]+\]")
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("cost", pa.float64())])
 _FOUND = "secrets array<struct<kind: string, start: long, end: long, cost: double>>"
@@ -97,7 +97,7 @@ class _Scanner:
                     yield kind, start, end, self._model.cost(match[group])
         matches = (match for context in _CONTEXTS for match in re.finditer(context, text, re.ASCII))
         for start, end in {match.span(match.lastindex) for match in matches}:
-            if covered.find(0, start, end) >= 0 and not _REFERENCE.fullmatch(text, start, end):
+            if covered.find(0, start, end) >= 0 and not _STAND_IN.fullmatch(text, start, end):
                 if (cost := self._model.cost(text[start:end])) >= self._least_cost:
                     yield BY_COST, start, end, cost
 

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from strongroom.llm.chat import ChatTemplate, format_conversations, format_turns, loss_text, parse_turns
+from tests.builders import frame
 from tests.llm.texts import ODD_TEXTS, prose
 
 
 def turns(spark, rows):
-    return spark.createDataFrame(list(rows), "conv_id long, turn long, role string, text string")
+    return frame(spark, "conv_id long, turn long, role string, text string", rows)
 
 
 def test_segments_and_loss_flags_follow_the_template(spark):

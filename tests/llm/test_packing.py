@@ -5,10 +5,11 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from strongroom.llm.packing import SEQUENCE_COSTS, best_fit, pack_sequences
+from tests.builders import frame
 
 
 def lengths(spark, rows):
-    return spark.createDataFrame(list(rows), "doc_id long, n_tokens long")
+    return frame(spark, "doc_id long, n_tokens long", rows)
 
 
 def total_cost(sizes, costs):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.queries import SITE_RULES
 from strongroom.llm.urls import Mining, filter_urls, mine_url_rules, url_tokens
+from tests.builders import frame
 
 
 def examples(seed, count):
@@ -20,7 +21,7 @@ def examples(seed, count):
 
 
 def labelled(spark, rows):
-    return spark.createDataFrame(list(rows), "url string, blocked boolean")
+    return frame(spark, "url string, blocked boolean", rows)
 
 
 def test_rules_match_brute_force_and_judge_unseen_urls(any_spark):

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tests.builders import frame
+
 ODD_TEXTS = [None, "", " \t\r\n", "x", "12 345 !?", "naïve café 漢字 🙂 \x00 \u00a0 end", "a\n\na\r\na\n"]
 
 _SYLLABLES = {
@@ -34,7 +36,7 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:
-    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return frame(spark, "doc_id long, text string", enumerate(texts))
 
 
 def in_order(rows: DataFrame) -> list[Row]:
