@@ -1,6 +1,7 @@
 """Arrow batches inside a task: cut to a bounded size, seen as bytes, and extended with new columns."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -58,8 +59,9 @@ def tuples(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[tuple]:
         yield from zip(*(values.to_pylist() for values in block.columns))
 
 
-def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([list(values) for values in zip(*rows)] or [[]] * len(schema), schema=schema)
+def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for chunk in batched(rows, 5000):
+        yield pa.record_batch(list(map(list, zip(*chunk))), schema=schema)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,3 +86,7 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The integers of many ranges, one range after another."""
     offsets = offsets_of(sizes)
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+
+
+def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([list(values) for values in zip(*rows)] or [[]] * len(schema), schema=schema)

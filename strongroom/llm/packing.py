@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from strongroom.llm.batches import batch_of
+from strongroom.llm.batches import batches_of
 from strongroom.llm.columns import with_copies
 from strongroom.sources.scratch import materialize
 
@@ -59,19 +59,20 @@ def pack_sequences(
     cut = copies.withColumn("start", F.explode(starts)).select("id", "start", size.alias("size"), "copy")
     pieces = materialize(cut, "pieces")
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for shard, members in groupby(rows, itemgetter(0)):
             members = [member[1:] for member in members]
             places = best_fit([tokens for _, _, tokens in members if tokens], costs)
             numbered = [(shard << 32 | place.sequence, place.capacity, place.offset) for place in places]
             numbered += [(None, None, None)] * (len(members) - len(places))
-            yield batch_of([member + place for member, place in zip(members, numbered)], _PLACED)
+            yield from (member + place for member, place in zip(members, numbered))
 
     shard = F.pmod(F.xxhash64("id", "start", "size", "copy"), F.lit(pieces.count() // shard_pieces + 1))
     dealt = pieces.select(shard.alias("shard"), "id", "start", "size").repartition("shard")
     ordered = dealt.sortWithinPartitions("shard", F.desc("size"), "id", "start")
-    return ordered.mapInArrow(pack, from_arrow_schema(_PLACED)).withColumnRenamed("id", id_column)
+    placed = ordered.mapInArrow(lambda batches: batches_of(pack(batches), _PLACED), from_arrow_schema(_PLACED))
+    return placed.withColumnRenamed("id", id_column)
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[Placement]:
