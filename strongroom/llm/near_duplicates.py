@@ -1,39 +1,41 @@
 """Near-duplicate classes from ProbMinHash bands, verified exactly, without ever listing a bucket's pairs.
 
 1. Every text is sketched. Texts with the same shingles are folded into the one with the least id.
-2. Texts that agree in a band share a bucket. Buckets with the same least id form one *neighbourhood*, so a group
-   of near copies meets in a few neighbourhoods however many bands it agrees in.
+2. Texts that agree in a band share a bucket. Its *leader* is the member whose buckets are fullest, which among near
+   copies is their original. Buckets with the same leader form one *neighbourhood*, however many bands agree.
 3. A task verifies a *cell*, a bounded number of texts, and returns only links that span its similar pairs.
    A small neighbourhood is one cell, which settles it. A large one is cut into cells that each get its leader.
-4. In a large neighbourhood, texts that are still in different classes must yet be compared. A text with too
-   little weight on shingles that other classes have can't match any of them and drops out. The others are compared
-   block against block, except within the neighbourhood's largest class. So no candidate pair is lost.
+4. In a large neighbourhood, texts that are still in different classes must yet be compared. Of those outside
+   its largest class, one with too little weight on shingles that other classes have can't match and drops out. The
+   others are compared with each other and with the largest class, block against block. No candidate pair is lost.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from strongroom.llm.batches import batch_of, blocks, tuples
+from strongroom.llm.batches import batches_of, blocks, tuples
 from strongroom.llm.columns import other_columns
 from strongroom.llm.hashing import StretchHasher, mix
-from strongroom.llm.probminhash import ROUNDING, shingle_bags, signatures, spanning_links
+from strongroom.llm.probminhash import shingle_bags, signatures, similarity_bound, spanning_links
 from strongroom.operators.graph import connected_components
 from strongroom.operators.lookup import lookup
 from strongroom.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # A cell's size is counted in texts of up to this many bytes. A longer text counts several times.
 _TEXT_BYTES = 8192
+# A large neighbourhood is first cut this much finer than memory needs, as most of it only has to meet the leader.
+_FIRST_CUT = 8
 _SKETCHES = pa.schema({"id": pa.int64(), "digest": pa.binary(), "load": pa.int64(), "buckets": pa.list_(pa.int64())})
 _WEIGHTS = pa.schema({"id": pa.int64(), "class_id": pa.int64(), "shingle": pa.int64(), "weight": pa.float64()})
 _LINKS = pa.schema({"source": pa.int64(), "target": pa.int64()})
@@ -69,8 +71,7 @@ def near_duplicate_classes(
     with scratch_scope():
         sketched = texts.mapInArrow(partial(_sketch, likeness=likeness), from_arrow_schema(_SKETCHES))
         sketches = materialize(sketched, "sketches")
-        originals = materialize(_leaders(sketches, "digest"), "originals")
-        folded = lookup(sketches, originals, "digest").withColumn("node", F.coalesce("leader", "id"))
+        folded = lookup(sketches, _shared(sketches, "digest"), "digest").withColumn("node", F.coalesce("least", "id"))
         components = _components(folded.where("id = node"), texts, likeness)
         classes = lookup(folded.select("id", "node"), components, "node")
         result = classes.groupBy(F.col("id").alias(id_column)).agg(F.min(F.coalesce("component", "node")))
@@ -101,35 +102,42 @@ def _sketch(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[p
         yield pa.record_batch([ids, digests, loads, list(buckets.view(np.int64))], schema=_SKETCHES)
 
 
-def _leaders(rows: DataFrame, key: str) -> DataFrame:
-    """The least id of each `key` that several ids have."""
-    ends = rows.groupBy(key).agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    return ends.where("leader < last").drop("last")
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """Each `key` that several ids have, with the `least` of them and the `size` of its group."""
+    groups = rows.groupBy(key).agg(F.min("id").alias("least"), F.max("id").alias("last"), F.count("*").alias("size"))
+    return materialize(groups.where("least < last").drop("last"), "shared")
 
 
 def _components(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The `component` of each `node` that has a near copy."""
-    entries = sketches.select("id", "load", F.explode("buckets").alias("bucket"))
-    leaders = materialize(_leaders(entries, "bucket"), "leaders")
-    members = materialize(lookup(entries, leaders, "bucket", "inner").drop("bucket").distinct(), "members")
+    members = materialize(_neighbourhoods(sketches), "members")
     texts = materialize(lookup(texts, members.select("id"), "id", "left_semi"), "candidates")
 
-    sizes = members.groupBy("leader").agg(_blocks(F.sum("load"), likeness).alias("cells"))
-    large = materialize(sizes.where("cells > 1"), "large")
+    sizes = members.groupBy("leader").agg(F.sum("load").alias("load")).where(F.col("load") > likeness.cell_texts)
+    large = materialize(sizes.select("leader", _blocks(_FIRST_CUT * sizes.load, likeness).alias("cells")), "large")
     links = _verified(_first_cells(members, large), texts, likeness)
     components = materialize(connected_components(links), "components")
     if large.isEmpty():
         return components
 
-    unsettled = lookup(lookup(members, large, "leader", "left_semi"), components.toDF("id", "class_id"), "id")
-    unsettled = materialize(unsettled.withColumn("class_id", F.coalesce("class_id", "id")), "unsettled")
-    hopeful = materialize(unsettled.join(_hopeful_ids(unsettled, texts, likeness), "id", "left_semi"), "hopeful")
-    if hopeful.isEmpty():
+    classed = lookup(lookup(members, large, "leader", "left_semi"), components.toDF("id", "class_id"), "id")
+    unsettled = materialize(_unsettled(classed.withColumn("class_id", F.coalesce("class_id", "id"))), "unsettled")
+    if unsettled.isEmpty() or (hopeful := materialize(_hopeful(unsettled, texts, likeness), "hopeful")).isEmpty():
         return components
-    late_links = materialize(_verified(_remaining_cells(hopeful, likeness), texts, likeness), "links")
+    cells = _remaining_cells(hopeful, unsettled.where("in_largest"), likeness)
+    late_links = materialize(_verified(cells, texts, likeness), "links")
     return components if late_links.isEmpty() else _merged(components, connected_components(late_links))
 
 
+def _neighbourhoods(sketches: DataFrame) -> DataFrame:
+    """Each text that shares a bucket, once for each `leader` of its buckets."""
+    entries = sketches.select("id", "load", F.explode("buckets").alias("bucket"))
+    entries = lookup(entries, _shared(entries, "bucket"), "bucket", "inner").distinct()
+    entries = materialize(entries.withColumn("reach", F.sum("size").over(Window.partitionBy("id"))), "entries")
+    leaders = entries.groupBy("bucket").agg(F.max(F.struct("reach", "id"))["id"].alias("leader"))
+    return lookup(entries, leaders, "bucket", table_rows=entries.count() // 2).select("id", "load", "leader").distinct()
+
+
 def _blocks(load: Column, likeness: Likeness) -> Column:
     return F.ceil(load / likeness.cell_texts)
 
@@ -142,8 +150,20 @@ def _first_cells(members: DataFrame, large: DataFrame) -> DataFrame:
     return sized.select("id", F.col("id").alias("class_id"), "leader", F.explode(visited).alias("cell"))
 
 
-def _hopeful_ids(unsettled: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The texts that might match one in another class: similarity can't exceed the weight that a text shares."""
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of neighbourhoods with several classes: whether they are `in_largest`, and that `largest_load`."""
+    loads = members.groupBy("leader", "class_id").agg(F.sum("load").alias("load"))
+    ranked = loads.groupBy("leader").agg(F.max(F.struct("load", "class_id")).alias("largest"), F.count("*").alias("n"))
+    return lookup(members, materialize(ranked.where("n > 1"), "largest"), "leader", "inner").selectExpr(
+        *members.columns, "class_id = largest.class_id AS in_largest", "largest.load AS largest_load"
+    )
+
+
+def _hopeful(unsettled: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members of smaller classes that might match a text of another class.
+
+    At best one text has all the shingles that a member shares with other classes, each at its heaviest weight.
+    """
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = StretchHasher()
@@ -154,26 +174,27 @@ def _hopeful_ids(unsettled: DataFrame, texts: DataFrame, likeness: Likeness) ->
             owners = [block.column(0).take(rows), block.column(1).take(rows)]
             yield pa.record_batch([*owners, shingles.view(np.int64), weights], schema=_WEIGHTS)
 
-    classed = unsettled.select("id", "class_id").distinct().join(texts, "id")
-    weights = materialize(classed.mapInArrow(weigh, from_arrow_schema(_WEIGHTS)), "weights")
-    shared = materialize(_leaders(weights.select("shingle", F.col("class_id").alias("id")), "shingle"), "shared")
-    totals = lookup(weights, shared, "shingle", "left_semi").groupBy("id").agg(F.sum("weight").alias("shared"))
-    return totals.where(F.col("shared") >= likeness.threshold - 2 * ROUNDING).select("id")
+    def weights(members: DataFrame) -> DataFrame:
+        with_text = members.select("id", "class_id").distinct().join(texts, "id")
+        return with_text.mapInArrow(weigh, from_arrow_schema(_WEIGHTS))
 
+    in_several = (F.min("class_id") < F.max("class_id")).alias("in_several")
+    shingles = weights(unsettled).groupBy("shingle").agg(in_several, F.max("weight").alias("heaviest"))
+    outsiders = unsettled.where("NOT in_largest")
+    shared = lookup(weights(outsiders), materialize(shingles.where("in_several"), "shingles"), "shingle", "inner")
+    bound = similarity_bound(F.sum("weight"), F.least(F.sum("heaviest"), F.lit(1.0)))
+    bounds = shared.groupBy("id").agg(bound.alias("bound"))
+    return outsiders.join(bounds.where(F.col("bound") >= likeness.threshold), "id", "left_semi")
 
-def _remaining_cells(hopeful: DataFrame, likeness: Likeness) -> DataFrame:
-    """Cells in which all texts of a neighbourhood meet, unless both are of its largest class.
 
-    The smaller classes fill the first blocks and the largest class the rest. A cell is a pair of blocks.
+def _remaining_cells(hopeful: DataFrame, largest: DataFrame, likeness: Likeness) -> DataFrame:
+    """Cells in which a neighbourhood's `hopeful` members meet each other and the members of its `largest` class.
+
+    The hopeful fill the first blocks and the largest class the rest. A cell is a pair of blocks.
     """
-    loads = hopeful.groupBy("leader", "class_id").agg(F.sum("load").alias("load"))
-    plans = loads.groupBy("leader").agg(
-        F.max(F.struct("load", "class_id"))["class_id"].alias("largest"),
-        _blocks(F.max("load"), likeness).alias("major"),
-        _blocks(F.sum("load") - F.max("load"), likeness).alias("minor"),
-    )
-    planned = lookup(hopeful, materialize(plans.where("minor > 0"), "plans"), "leader", "inner")
-    in_largest, minor, major = F.col("class_id") == F.col("largest"), F.col("minor"), F.col("major")
+    plans = hopeful.groupBy("leader").agg(_blocks(F.sum("load"), likeness).alias("minor"))
+    planned = lookup(hopeful.unionByName(largest), materialize(plans, "plans"), "leader", "inner")
+    in_largest, minor, major = F.col("in_largest"), F.col("minor"), _blocks(F.col("largest_load"), likeness)
     own = F.when(in_largest, minor + F.pmod(F.xxhash64("id"), major)).otherwise(F.pmod(F.xxhash64("id"), minor))
     partners = F.sequence(F.lit(0), F.when(in_largest, minor).otherwise(minor + major) - 1)
     paired = planned.select("*", own.alias("own"), F.explode(partners).alias("partner"))
@@ -191,12 +212,9 @@ def _verified(cells: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
             bags = shingle_bags(pa.array(members, pa.string()), likeness.shingle_words, hasher)
             yield from spanning_links(bags, classes, likeness.threshold)
 
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch_of(found, _LINKS) for found in batched(links(batches), 10_000))
-
     filled = cells.join(texts, "id").select("leader", "cell", "class_id", "text")
     dealt = filled.repartition("leader", "cell").sortWithinPartitions("leader", "cell")
-    return dealt.mapInArrow(verify, from_arrow_schema(_LINKS))
+    return dealt.mapInArrow(lambda batches: batches_of(links(batches), _LINKS), from_arrow_schema(_LINKS))
 
 
 def _merged(components: DataFrame, of_classes: DataFrame) -> DataFrame:

@@ -5,17 +5,19 @@ Jaccard index. The signatures follow Ertl, "ProbMinHash" (2020).
 """
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from strongroom.llm.batches import flat_bytes, offsets_of, ranges, run_starts
 from strongroom.llm.hashing import GOLDEN, StretchHasher, mix
 
-ROUNDING = 1e-9
+Share = TypeVar("Share", np.ndarray, Column)
 
+_ROUNDING = 1e-9
 _MATRIX_CELLS = 1 << 21
 _BOUND_MARGIN = 1e-3
 
@@ -59,7 +61,7 @@ def signatures(bags: Sequence[Bag], size: int) -> np.ndarray:
     earliest, winners = np.full(len(bags) * size, np.inf), np.zeros(len(bags) * size, np.uint64)
     state, clock = shingle, np.zeros(len(shingle))
     while len(shingle):
-        # Few shingles draw many arrivals in a round. That changes no result, only the number of rounds.
+        # Few shingles draw many arrivals at a time. That changes no result, only the number of passes.
         draws = max(1, size * len(run_starts(owner)) // len(shingle))
         states = state + np.arange(1, draws + 1, dtype=np.uint64)[:, None] * GOLDEN
         bits = mix(states)
@@ -89,15 +91,20 @@ def probability_jaccard(left: Bag, right: Bag) -> float:
     return min(1.0, float(np.sum(1 / ((1 - np.cumsum(x)) / x + (1 - y.sum() + np.cumsum(y)) / y))))
 
 
+def similarity_bound(left: Share, right: Share) -> Share:
+    """More than two bags can be alike if these shares of their weights lie on shingles that both have."""
+    return left * right / (left + right - left * right + _ROUNDING) + _BOUND_MARGIN
+
+
 def spanning_links(bags: Sequence[Bag], classes: Sequence[int], threshold: float) -> Iterator[tuple[int, int]]:
     """Links (class, least class) that join the bags' classes just as all pairs at `threshold` or above would."""
     given = np.array(classes)
     current = given.copy()
-    promising = np.triu(_upper_bounds(bags) >= threshold - _BOUND_MARGIN, 1)
+    promising = np.triu(_upper_bounds(bags) >= threshold, 1)
     for left, row in enumerate(promising):
         for right in np.flatnonzero(row & (current != current[left])).tolist():
             low, high = sorted((current[left], current[right]))
-            if low != high and probability_jaccard(bags[left], bags[right]) >= threshold - ROUNDING:
+            if low != high and probability_jaccard(bags[left], bags[right]) >= threshold - _ROUNDING:
                 current[current == high] = low
     return iter({(old, new) for old, new in zip(given.tolist(), current.tolist()) if old != new})
 
@@ -112,7 +119,7 @@ def _bag(shingles: np.ndarray) -> Bag:
 
 
 def _upper_bounds(bags: Sequence[Bag]) -> np.ndarray:
-    """Two bags with the shares a and b of their weight in common are at most ab / (a + b - ab) alike."""
+    """The `similarity_bound` of every two bags, from products of their weights and their shingles."""
     owner = np.repeat(np.arange(len(bags)), [len(bag.shingles) for bag in bags])
     shingle, weight = (np.concatenate(parts) for parts in zip(*bags))
     _, number, holders = np.unique(shingle, return_inverse=True, return_counts=True)
@@ -126,5 +133,4 @@ def _upper_bounds(bags: Sequence[Bag]) -> np.ndarray:
         matrix = np.zeros((len(bags), min(step, columns - first)), np.float32)
         matrix[owner[inside], column[inside] - first] = weight[inside]
         common += matrix @ np.sign(matrix).T
-    both = common * common.T
-    return both / np.maximum(common + common.T - both, ROUNDING)
+    return similarity_bound(common, common.T)

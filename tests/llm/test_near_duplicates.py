@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from strongroom.llm import near_duplicates
 from strongroom.llm.hashing import StretchHasher
 from strongroom.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from strongroom.llm.probminhash import probability_jaccard, shingle_bags, signatures
@@ -81,6 +82,22 @@ def test_crowded_buckets_lose_no_link(strained_spark):
     assert classes_of(strained_spark, texts, cell_texts=4) == expected
 
 
+def test_twins_far_from_their_leader_are_found_block_against_block(spark, monkeypatch):
+    original, merges, merged = prose(1, 200), [], near_duplicates._merged
+    strays = [edited(original, seed, 6) for seed in range(100, 112)]
+    texts = [original, *(edited(original, seed, 1) for seed in range(40)), *strays]
+    texts += [f"{stray} twin" for stray in strays]
+    monkeypatch.setattr(near_duplicates, "_merged", lambda *given: merges.append(given) or merged(*given))
+    assert classes_of(spark, texts, bands=4, band_rows=1, cell_texts=4) == brute_force(texts)
+    assert merges
+
+
+def test_texts_that_only_share_boilerplate_are_never_paired_up(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_remaining_cells")
+    texts = [prose(1, 100) + "".join(f" own{number}x{word}" for word in range(15)) for number in range(600)]
+    assert classes_of(spark, texts) == list(range(600))
+
+
 def test_very_long_texts_are_compared_whole(spark):
     long = prose(1, 200_000)
     assert classes_of(spark, [long, edited(long, 2, 500), long[:600_000] + prose(3, 100_000)]) == [0, 0, 2]
