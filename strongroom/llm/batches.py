@@ -86,7 +86,3 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The integers of many ranges, one range after another."""
     offsets = offsets_of(sizes)
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
-
-
-def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([list(values) for values in zip(*rows)] or [[]] * len(schema), schema=schema)

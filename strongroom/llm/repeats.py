@@ -14,10 +14,11 @@ are dealt into small shards in which equal windows meet, and each shard gets a s
 Copies in step 2 and windows in step 4 are recognised by two 64-bit hashes. Step 3 compares bytes.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
-from operator import attrgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from strongroom.llm.batches import batch_of, blocks, flat_bytes, run_starts, tuples, with_computed
+from strongroom.llm.batches import batches_of, blocks, flat_bytes, run_starts, tuples, with_computed
 from strongroom.llm.hashing import StretchHasher
 from strongroom.llm.suffix_array import suffix_array
+from strongroom.operators.lookup import lookup
 from strongroom.operators.skew import task_count
 from strongroom.sources.scratch import materialize
 
 REPEAT_BYTES = 200
-SHARD_SEGMENTS = 1000
+SHARD_SEGMENTS = 500
 
 _SCAN_WINDOWS = 1 << 16
 _SAMPLED_TEXTS_PER_TASK = 20
@@ -42,7 +44,11 @@ _SAMPLED_TEXTS_PER_TASK = 20
 _TEXT_KEY = ["doc", "text_hash"]
 _PLACE = [("doc", pa.int64()), ("text_hash", pa.int32()), ("start", pa.int32()), ("windows", pa.int32())]
 _SEGMENTS = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), *_PLACE, ("lead", pa.int32())])
-_FINDINGS = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), *_PLACE, ("repeated", pa.bool_())])
+_PLACES = pa.schema(_PLACE)
+# A finding is either the place of repeated windows, or the `reports` of a shard's windows whose digests share a bucket.
+_FINDINGS = pa.schema([("reports", pa.binary()), ("bucket", pa.int64()), *_PLACE])
+_REPORT = np.dtype([("anchor", "i8"), ("digest", "u8"), ("doc", "i8"), ("text_hash", "i4"), ("start", "i4")])
+_BUCKET_WINDOWS = 500_000
 _REMOVAL = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
 
@@ -90,10 +96,11 @@ def remove_repeats(
     is_own = (doc == F.col("doc")) & (F.hash(text) == F.col("text_hash"))
 
     texts = rows.select(doc, F.hash(text), text).toDF(*_TEXT_KEY, "text")
-    segments = materialize(_shared_segments(texts, length, shard_segments), "segments")
-    wanted = _by_text(segments.where("contested"), F.struct(*_Segment._fields[1:]))
-    contested = _with_content(rows.join(wanted, is_own).select(text, "listed"), length)
-    places = segments.where("repeated").select(*_TEXT_KEY, "start", "windows").union(_sorted_out(contested, length))
+    segments = materialize(_shared_segments(texts, length), "segments")
+    sharded, buckets = _in_shards(segments.where("contested"), shard_segments)
+    wanted = _by_text(sharded, F.struct(*_Segment._fields[1:]))
+    sorted_out = _sorted_out(_with_content(rows.join(wanted, is_own).select(text, "listed"), length), length, buckets)
+    places = segments.where("repeated").select(_PLACES.names).union(sorted_out)
     spans = _by_text(places, F.array("start", _end(length)))
 
     marked = rows.join(spans, is_own, "left").drop(*_TEXT_KEY).toDF(*docs.columns, "removed_spans")
@@ -162,11 +169,10 @@ def _hot_values(texts: DataFrame, length: int) -> list[int]:
     return [row.value for row in values.groupBy("value").count().where(F.col("count") >= least).collect()]
 
 
-def _shared_segments(texts: DataFrame, length: int, shard_segments: int) -> DataFrame:
+def _shared_segments(texts: DataFrame, length: int) -> DataFrame:
     """The segments that have a copy (`repeated`), and one copy of each that has a rival for its anchor (`contested`).
 
     The segments of a hot anchor are spread by their digest, and the copies of a hot segment by their place.
-    `shard` is null where all of an anchor's segments fit in one.
     """
     hot, tasks = _hot_values(texts, length), task_count(texts.sparkSession)
     hot_anchor, hot_digest = F.col("anchor").isin(hot), F.col("digest").isin(hot)
@@ -178,16 +184,20 @@ def _shared_segments(texts: DataFrame, length: int, shard_segments: int) -> Data
     shared = segments.withColumns(neighbours).where("coalesce(before, after, salt) IS NOT NULL")
     first_copy = ~F.col("digest").eqNullSafe(F.col("before"))
     whole = by_digest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = shared.withColumn("variants", F.count_if(first_copy).over(whole))
+    repeated = hot_digest | ~first_copy | F.col("digest").eqNullSafe(F.col("after"))
+    is_open = (F.count_if(first_copy).over(whole) > 1) & ~F.bool_and(repeated).over(whole)
+    judged = shared.withColumns({"repeated": repeated, "contested": first_copy & (hot_anchor | is_open)})
+    return judged.where("repeated OR contested").select("anchor", *_PLACES.names, "lead", "repeated", "contested")
 
-    shards = F.ceil(F.col("variants") / shard_segments)
-    return counted.select(
-        "anchor",
-        F.when(hot_anchor | (shards > 1), F.xxhash64("salt", F.pmod(F.xxhash64("digest"), shards))).alias("shard"),
-        *(*_TEXT_KEY, "start", "windows", "lead"),
-        (hot_digest | ~first_copy | F.col("digest").eqNullSafe(F.col("after"))).alias("repeated"),
-        (first_copy & (hot_anchor | (F.col("variants") > 1))).alias("contested"),
-    ).where("repeated OR contested")
+
+def _in_shards(segments: DataFrame, shard_segments: int) -> tuple[DataFrame, int]:
+    """Add `shard`, null where all of an anchor's segments fit in one. Also count the buckets for reports."""
+    sizes = segments.groupBy("anchor").agg(F.ceil(F.count("*") / shard_segments).alias("shards"), F.sum("windows"))
+    crowded = materialize(sizes.toDF("anchor", "shards", "reported").where("shards > 1"), "crowded")
+    anchors, reported = crowded.agg(F.count("*"), F.sum("reported")).first()
+    sized = lookup(segments, crowded, "anchor", table_rows=anchors)
+    buckets = max(task_count(segments.sparkSession), (reported or 0) // _BUCKET_WINDOWS)
+    return sized.withColumn("shard", F.pmod(F.xxhash64("doc", "start"), "shards")), buckets
 
 
 def _by_text(rows: DataFrame, value: Column) -> DataFrame:
@@ -201,22 +211,23 @@ def _with_content(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("text", F.inline("listed")).select(content.alias("content"), *_Segment._fields[1:])
 
 
-def _sorted_out(segments: DataFrame, length: int) -> DataFrame:
+def _sorted_out(segments: DataFrame, length: int, buckets: int) -> DataFrame:
     """The places of the windows that occur in several of the segments."""
 
     def sort_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pack in _packs(map(_Segment._make, tuples(batches, 0))):
-            yield batch_of(list(_findings(pack, length)), _FINDINGS)
+        packs = _packs(map(_Segment._make, tuples(batches, 0)))
+        return batches_of((found for pack in packs for found in _findings(pack, length, buckets)), _FINDINGS)
+
+    def compare_reports(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches_of(_places(tuples(batches, 0)), _PLACES)
 
-    dealt = segments.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
-    findings = dealt.mapInArrow(sort_shards, from_arrow_schema(_FINDINGS))
-    # A shard reports a window once, so a group has at most one row per shard. Settled runs are groups of their own.
-    same_window = Window.partitionBy("anchor", F.coalesce("digest", F.xxhash64("doc", "start")))
-    counted = findings.withColumn("shards", F.count("digest").over(same_window))
-    return counted.where("repeated OR shards > 1").select(*_TEXT_KEY, "start", "windows")
+    dealt = segments.repartition(task_count(segments.sparkSession), "anchor", "shard")
+    findings = dealt.sortWithinPartitions("anchor", "shard").mapInArrow(sort_shards, from_arrow_schema(_FINDINGS))
+    by_bucket = findings.repartition("bucket", "doc", "start").sortWithinPartitions("bucket")
+    return by_bucket.mapInArrow(compare_reports, from_arrow_schema(_PLACES))
 
 
-def _packs(segments: Iterable[_Segment], size: int = 200) -> Iterator[list[_Segment]]:
+def _packs(segments: Iterable[_Segment], size: int = 30) -> Iterator[list[_Segment]]:
     """Whole shards, about `size` segments at a time: most shards are too small to be worth an array of their own."""
     pack: list[_Segment] = []
     for _, shard in groupby(segments, attrgetter("anchor", "shard")):
@@ -228,9 +239,10 @@ def _packs(segments: Iterable[_Segment], size: int = 200) -> Iterator[list[_Segm
         yield pack
 
 
-def _findings(pack: Sequence[_Segment], length: int) -> Iterator[tuple]:
+def _findings(pack: Sequence[_Segment], length: int, buckets: int) -> Iterator[tuple]:
     """The runs of windows that repeat within a pack, and the distinct windows of the shards that aren't alone."""
     repeated = [bytearray(segment.windows + 1) for segment in pack]
+    reports = defaultdict(list)
     for equal in _equal_windows(pack, length):
         if len(equal) > 1:
             for number, offset in equal:
@@ -238,13 +250,29 @@ def _findings(pack: Sequence[_Segment], length: int) -> Iterator[tuple]:
         number, offset = equal[0]
         segment = pack[number]
         if segment.shard is not None:
-            digest = xxh3_64_intdigest(segment.content[offset : offset + length]) - (1 << 63)
-            yield segment.anchor, digest, segment.doc, segment.text_hash, segment.start + offset, 1, False
+            digest = xxh3_64_intdigest(segment.content[offset : offset + length])
+            place = (segment.doc, segment.text_hash, segment.start + offset)
+            reports[digest % buckets].append((segment.anchor, digest, *place))
+    for bucket, reported in reports.items():
+        yield np.array(reported, _REPORT).tobytes(), bucket, *[None] * len(_PLACE)
     for segment, flags in zip(pack, repeated):
         end = 0
         while (first := flags.find(1, end)) >= 0:
             end = flags.find(0, first)
-            yield segment.anchor, None, segment.doc, segment.text_hash, segment.start + first, end - first, True
+            yield None, None, segment.doc, segment.text_hash, segment.start + first, end - first
+
+
+def _places(findings: Iterable[tuple]) -> Iterator[tuple]:
+    """The places that were found within a shard, and those of the windows that several shards report."""
+    for bucket, rows in groupby(findings, itemgetter(1)):
+        if bucket is None:
+            yield from (row[2:] for row in rows)
+        else:
+            reports = np.frombuffer(b"".join(row[0] for row in rows), _REPORT)
+            reports = reports[np.lexsort((reports["anchor"], reports["digest"]))]
+            like_next = (np.diff(reports["anchor"]) == 0) & (np.diff(reports["digest"]) == 0)
+            shared = reports[np.append(like_next, False) | np.append(False, like_next)]
+            yield from ((*report[2:], 1) for report in shared.tolist())
 
 
 def _equal_windows(pack: Sequence[_Segment], length: int) -> Iterator[list[tuple[int, int]]]:

@@ -27,8 +27,7 @@ def lyndon_groups(text: Sequence) -> tuple[list[int], list[int]]:
     initial = {symbol: (positions, []) for symbol, positions in by_symbol.items()}
     waiting = [initial[symbol] for symbol in sorted(initial)]
     # Finished suffixes have no group. The last entry stands for position -1, which is never finished.
-    outside = ([], [])
-    group_of = [*map(initial.__getitem__, text), outside]
+    group_of = [*map(initial.__getitem__, text), ([-1], [])]
     smaller, slot_of, free = [-1] * size, [0] * size, size
 
     while waiting:
@@ -43,10 +42,12 @@ def lyndon_groups(text: Sequence) -> tuple[list[int], list[int]]:
         parents = []
         for position in members:
             parent = position - 1
-            while group_of[parent] is None:
+            while (left := group_of[parent]) is None:
                 parent = smaller[parent]
             group_of[position], smaller[position], slot_of[position] = None, parent, free
-            parents.append(parent)
+            # A suffix that has a group to itself is in its place already.
+            if len(left[0]) > 1:
+                parents.append(parent)
         # A parent of several members moves up once for each of them.
         while parents:
             splits, again, last = {}, [], None
