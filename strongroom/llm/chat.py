@@ -68,8 +68,7 @@ class ChatTemplate:
 
 def escape(text: Column, template: ChatTemplate) -> Column:
     """Double each backslash, and break each mark with a backslash after its first character."""
-    starts = (f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in template.marks)
-    return F.regexp_replace(text, "|".join([r"\\", *starts]), r"$0\\")
+    return F.regexp_replace(text, rf"[\\{_initials(template)}](?:(?<=\\)|{_after_initial(template)})", r"$0\\")
 
 
 def unescape(text: Column) -> Column:
@@ -137,9 +136,10 @@ def format_conversations(
 def parse_turns(formatted: Column | str, template: ChatTemplate = ChatTemplate()) -> Column:
     """The turns (`role`, `text`) that a formatted text was made from."""
     named, between, _ = template.other_marks
-    mark = "|".join(map(re.escape, template.marks))
+    initials = _initials(template)
+    unmarked = f"(?:[^{initials}]++|[{initials}](?!{_after_initial(template)}))*+"
     any_opening = "|".join(re.escape(role.opening) for role in template.roles.values())
-    pattern = f"(?s)({any_opening}|{re.escape(named)}.*?{re.escape(between)})(.*?)(?:{mark})"
+    pattern = f"({any_opening}|{re.escape(named)}{unmarked}{re.escape(between)})({unmarked})."
     roles = F.create_map(*(F.lit(value) for name, role in template.roles.items() for value in (role.opening, name)))
 
     def turn(opening: Column, text: Column) -> Column:
@@ -155,6 +155,16 @@ def loss_text(segments: Column | str) -> Column:
     return unescape(F.array_join(F.filter(segments, lambda segment: segment["loss"])["text"], ""))
 
 
+def _initials(template: ChatTemplate) -> str:
+    """The characters that marks start with. Patterns look for these first, which is far quicker than for each mark."""
+    return re.escape("".join(sorted({mark[0] for mark in template.marks})))
+
+
+def _after_initial(template: ChatTemplate) -> str:
+    """A pattern for the place just after a mark's first character."""
+    return "|".join(f"(?<={re.escape(mark[0])})(?={re.escape(mark[1:])})" for mark in template.marks)
+
+
 def _segment(text: Column | str, loss: bool = False) -> Column:
     return F.struct(F.lit(text).alias("text"), F.lit(loss).alias("loss"))
 
