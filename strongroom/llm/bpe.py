@@ -30,6 +30,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # Longer words get the same merges in the same order from a priority queue.
 _LONGEST_SQL_WORD = 256
 _REMEMBERED_WORDS = 500_000
+# The first bytes of all white space characters in UTF-8.
+_WHITE_SPACE_LEADS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
 
 # Each row also holds the token after it. `best` packs a pair's rank, which is the merged token's id, above its place.
 CONTRACT_PAIRS = """
@@ -126,6 +128,7 @@ class _Codec:
 
     def __init__(self, tokens: pa.Table, merges: pa.Table, pattern: str):
         self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        self._spaces_start_words = pattern == SPLIT_PATTERN
         self._ranks = dict(zip(tokens["bytes"].to_pylist(), tokens["token"].to_pylist()))
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -136,13 +139,8 @@ class _Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if len(self._numbers) > _REMEMBERED_WORDS:
             self._forget()
-        split = pa.array([self._split(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
-        coded = split.values.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.binary()).to_pylist()
-        self._learn([word for word in distinct if word not in self._numbers])
-        numbers = pa.array([self._numbers[word] for word in distinct], pa.int32())
-        by_word = self._ids.take(numbers.take(coded.indices))
-        return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
+        stretches = _cut_at_spaces(texts) if self._spaces_start_words else _uncut(texts)
+        return _by_distinct(stretches, self._encode_stretches)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         sizes, tokens = pc.list_value_length(ids).fill_null(0), ids.flatten()
@@ -153,6 +151,20 @@ class _Codec:
         complete = pc.equal(spelt["known"].fill_null(0), sizes)
         return pc.if_else(complete, spelt["decoded"].fill_null(b""), None).combine_chunks()
 
+    def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
+        # Most stretches are only a space and letters, which is one word.
+        is_word = pc.and_(pc.match_substring_regex(stretches, r"^ ?\pL+$"), self._spaces_start_words)
+        others = _as_list(pc.if_else(is_word, None, stretches))
+        split = pa.array([None if other is None else self._split(other) for other in others], pa.list_(pa.string()))
+        return _by_distinct(pc.coalesce(split, _uncut(stretches.cast(pa.string()))), self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        numbers = pa.array(list(map(self._numbers.get, _as_list(words.cast(pa.binary())))), pa.int32())
+        new = _as_list(words.filter(numbers.is_null()).cast(pa.binary()))
+        self._learn(new)
+        learnt = pa.array([self._numbers[word] for word in new], pa.int32())
+        return self._ids.take(pc.replace_with_mask(numbers, numbers.is_null(), learnt))
+
     def _forget(self) -> None:
         self._numbers: dict[bytes, int] = {}
         self._ids = pa.array([], pa.list_(pa.int32()))
@@ -183,6 +195,37 @@ class _Codec:
         return self._database.sql(statement).to_arrow_table()
 
 
+def _as_list(values: pa.Array) -> list:
+    """As `to_pylist`, which is several times slower."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _by_distinct(pieces: pa.ListArray, encode_each: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each list's pieces end to end. Equal pieces are encoded once."""
+    coded = pieces.values.dictionary_encode()
+    by_piece = encode_each(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(by_piece.offsets.take(pieces.offsets), by_piece.values)
+
+
+def _cut_at_spaces(texts: pa.Array) -> pa.ListArray:
+    """Under `SPLIT_PATTERN` a word starts at every space that no white space follows.
+
+    Texts are cut there, which leaves the slow pattern only the distinct stretches in between.
+    """
+    data, offsets = flat_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == 0x20)
+    is_cut[spaces] = ~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), stretches)
+
+
+def _uncut(texts: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts.fill_null(""))
+
+
 def _contract_by_queue(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one long word. `ends` and `before` link each token's start to those of its neighbours."""
     size = len(word)
