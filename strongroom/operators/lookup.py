@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.operators.skew import hot_keys, key_code
@@ -64,6 +64,16 @@ def salted_join(facts: DataFrame, table: DataFrame, key: list[str], how: str, ho
     hottest_first = sorted(hot, key=hot.get, reverse=True)
     by_code = F.expr("map({})".format(", ".join(f"{code}L, {hot[code]}" for code in hottest_first)))
     slices = F.when(key_code(key).isin(hottest_first), by_code[key_code(key)]).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), slices))
+    salted = facts.withColumn("_salt", F.pmod(_row_hash(facts), slices))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark hashes neither maps nor variants, so those go in as text."""
+
+    def hashable(name: str, kind: str) -> Column:
+        column = F.col("`{}`".format(name.replace("`", "``")))
+        return column.cast("string") if "map<" in kind or "variant" in kind else column
+
+    return F.hash(*(hashable(name, kind) for name, kind in rows.dtypes))

@@ -49,6 +49,12 @@ def test_lookup_equals_a_plain_join(any_spark, how):
     assert bag(lookup(facts, table, "key", how)) == bag(facts.join(table, "key", how))
 
 
+def test_lookup_carries_columns_of_any_type_and_name(any_spark):
+    facts = any_spark.range(60).selectExpr("0L AS key", "map('n', id) AS `a.b`", "array(parse_json('[1]')) AS raw")
+    joined = lookup(facts, any_spark.range(1).toDF("key"), "key", "inner")
+    assert sorted(row["a.b"]["n"] for row in joined.collect()) == list(range(60))
+
+
 def test_lookup_spreads_a_hot_key_over_tasks(strained_spark):
     facts = strained_spark.range(400_000).selectExpr("if(id < 320000, 0, id) AS key", "md5(string(id)) AS filler")
     joined = lookup(facts, strained_spark.range(400_000).toDF("key"), "key")
