@@ -37,8 +37,8 @@ class Mining(NamedTuple):
     `min_count` of them, and for the share `min_confidence` of those that it fits.
 
     FP-growth lists every frequent subset of a URL's tokens, so one long and common URL would cost it exponential
-    time. It therefore sees the `mined_tokens` commonest tokens of each URL. Support and confidence are counted anew
-    over all tokens, and every token is also tried as a rule of its own.
+    time. It therefore sees the `mined_tokens` commonest tokens of each URL, and the sets that it finds are then
+    extended by the remaining ones. So `mined_tokens` only divides the work: the rules are the same for any value.
     """
 
     min_support: float = 0.001
@@ -84,21 +84,17 @@ def mine_url_rules(
     if total < least:
         return labelled.sparkSession.createDataFrame([], _RULES)
 
-    candidates = materialize(_frequent_tokens(examples, least, mining), "candidates")
-    counts = _fitting(examples, candidates).groupBy("tokens").agg(
-        F.sum("rows").alias("fitted"), F.sum(F.when(F.col("label") == BLOCK, F.col("rows")).otherwise(0)).alias(BLOCK)
-    )
-    blocked, allowed = F.col(BLOCK), F.col("fitted") - F.col(BLOCK)
-    rules = counts.select(
-        "tokens",
-        F.when(blocked > allowed, BLOCK).otherwise(ALLOW).alias("verdict"),
-        F.greatest(blocked, allowed).alias("support"),
-        (F.greatest(blocked, allowed) / F.col("fitted")).alias("confidence"),
-    )
-    rules = materialize(rules.where((rules.support >= least) & (rules.confidence >= mining.min_confidence)), "rules")
-    general = _fitting(rules.select(F.col("tokens").alias("found"), F.col("confidence").alias("own")), rules)
-    beaten = general.where("tokens != found AND confidence >= own").select(F.col("found").alias("tokens"))
-    return materialize(rules.join(beaten, "tokens", "left_anti"), "rules")
+    uses = examples.withColumn("token", F.explode("found"))
+    frequent = uses.groupBy("token", "label").agg(F.sum("rows").alias("uses")).where(F.col("uses") >= least)
+    frequent = materialize(frequent, "tokens")
+    by_use = F.sort_array(F.collect_list(F.struct("uses", "token")), asc=False)["token"].alias("ranked")
+    baskets = lookup(uses, frequent, ["token", "label"], "inner").groupBy("found", "label", "rows").agg(by_use)
+    baskets = materialize(baskets.drop("found"), "baskets")
+
+    candidates = _grown_sets(baskets, least, mining).union(frequent.select(F.array("token"))).distinct()
+    counted = _with_remaining_tokens(_counted(examples, candidates, least), examples, baskets, least, mining)
+    rules = counted.where(F.col("confidence") >= mining.min_confidence).drop("fitted")
+    return materialize(_unless_subset(rules, rules, "confidence >= own.confidence"), "rules")
 
 
 def filter_urls(
@@ -152,22 +148,62 @@ def _best_site_rule(rules: Sequence[SiteRule]) -> Column:
     return let(F.concat(F.lit("."), "host"), choose)
 
 
-def _frequent_tokens(examples: DataFrame, least: float, mining: Mining) -> DataFrame:
-    """The sets of `tokens` that occur `least` times with one label."""
-    uses = examples.withColumn("token", F.explode("found"))
-    frequent = uses.groupBy("token", "label").agg(F.sum("rows").alias("uses")).where(F.col("uses") >= least)
-    frequent = materialize(frequent, "tokens")
-    ranked = F.sort_array(F.collect_list(F.struct("uses", "token")), asc=False)["token"]
-    items = F.array_append(F.slice(ranked, 1, mining.mined_tokens), F.col("label")).alias("items")
-    distinct = lookup(uses, frequent, ["token", "label"], "inner").groupBy("found", "label", "rows").agg(items)
-    # FP-growth takes no weights, so each example is written out as often as it occurred.
-    baskets = materialize(with_copies(distinct, "rows").select("items"), "baskets")
+def _grown_sets(baskets: DataFrame, least: float, mining: Mining) -> DataFrame:
+    """The sets of several `tokens` that FP-growth finds `least` times with one label."""
+    items = F.array_append(F.slice("ranked", 1, mining.mined_tokens), F.col("label")).alias("items")
+    # FP-growth takes no weights, so each basket is written out as often as it occurred.
+    weighted = baskets.groupBy(items).agg(F.sum("rows").alias("rows"))
+    copies = materialize(with_copies(weighted, "rows").select("items"), "copies")
 
-    growth = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(baskets.count(), 1)))
+    growth = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(copies.count(), 1)))
     tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK]))).alias("tokens")
-    labelled = growth.fit(baskets).freqItemsets.where(F.arrays_overlap("items", F.lit([ALLOW, BLOCK])))
-    combinations = labelled.select(tokens).where(F.size("tokens").between(2, mining.rule_tokens))
-    return combinations.union(frequent.select(F.array("token"))).distinct()
+    labelled = growth.fit(copies).freqItemsets.where(F.arrays_overlap("items", F.lit([ALLOW, BLOCK])))
+    return labelled.select(tokens).where(F.size("tokens").between(2, mining.rule_tokens))
+
+
+def _with_remaining_tokens(
+    counted: DataFrame, examples: DataFrame, baskets: DataFrame, least: float, mining: Mining
+) -> DataFrame:
+    """Add the frequent sets that FP-growth can't see: each is a shorter one and a remaining token of a long basket.
+
+    A set isn't extended if it is never wrong, or fits the same rows as a subset. Its extensions would be pruned.
+    """
+    remaining = F.slice("ranked", mining.mined_tokens + 1, F.size("ranked")).alias("remaining")
+    long = baskets.select(F.col("ranked").alias("found"), remaining).where("size(remaining) > 0")
+    if long.isEmpty():
+        return counted
+    for size in range(1, mining.rule_tokens):
+        fallible = counted.where((F.size("tokens") == size) & (F.col("support") < F.col("fitted")))
+        stems = materialize(_unless_subset(fallible, counted, "fitted = own.fitted").select("tokens"), "stems")
+        met = _fitting(long, stems).select("tokens", F.explode(F.array_except("remaining", "tokens")).alias("token"))
+        extended = met.select(F.sort_array(F.array_append("tokens", F.col("token"))).alias("tokens")).distinct()
+        counted = counted.union(_counted(examples, extended.join(counted, "tokens", "left_anti"), least))
+    return counted
+
+
+def _counted(examples: DataFrame, candidates: DataFrame, least: float) -> DataFrame:
+    """The candidates that `least` examples support, as rules for their commoner label, with the rows `fitted`."""
+    counts = _fitting(examples, materialize(candidates, "candidates")).groupBy("tokens").agg(
+        F.sum("rows").alias("fitted"), F.sum(F.when(F.col("label") == BLOCK, F.col("rows")).otherwise(0)).alias(BLOCK)
+    )
+    blocked, allowed = F.col(BLOCK), F.col("fitted") - F.col(BLOCK)
+    rules = counts.select(
+        "tokens",
+        F.when(blocked > allowed, BLOCK).otherwise(ALLOW).alias("verdict"),
+        F.greatest(blocked, allowed).alias("support"),
+        (F.greatest(blocked, allowed) / F.col("fitted")).alias("confidence"),
+        "fitted",
+    )
+    return materialize(rules.where(F.col("support") >= least), "counted")
+
+
+def _unless_subset(rules: DataFrame, others: DataFrame, condition: str) -> DataFrame:
+    """The `rules` without a proper subset among `others` that meets `condition`, which knows the rule as `own`."""
+    masks = F.explode(F.expr("sequence(1, shiftleft(1, size(tokens)) - 2)")).alias("mask")
+    masked = rules.where("size(tokens) > 1").select(F.struct("*").alias("own"), masks)
+    subsets = masked.select("own", F.filter("own.tokens", lambda _, at: F.bit_get("mask", at) == 1).alias("tokens"))
+    beaten = lookup(subsets, others, "tokens", "inner").where(condition).select("own.tokens")
+    return rules.join(beaten, "tokens", "left_anti")
 
 
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -24,24 +24,50 @@ def labelled(spark, rows):
     return frame(spark, "url string, blocked boolean", rows)
 
 
-def test_rules_match_brute_force_and_judge_unseen_urls(any_spark):
-    known = labelled(any_spark, [*examples(0, 400), (None, True), ("http://no.label/", None)])
-    rules = mine_url_rules(known, Mining(min_count=8))
+def casino_rule(spark):
+    schema = "tokens array<string>, verdict string, support long, confidence double"
+    return frame(spark, schema, [(["host:casino"], "block", 9, 1.0)])
+
 
+def brute_force_rules(known, least):
     counts = defaultdict(Counter)
     for tokens, blocked in known.dropna().select(url_tokens("url"), "blocked").collect():
         for subset in (subset for size in (1, 2, 3) for subset in combinations(tokens, size)):
             counts[subset]["block" if blocked else "allow"] += 1
     best = {tokens: (*seen.most_common()[0], max(seen.values()) / seen.total()) for tokens, seen in counts.items()}
-    strong = {tokens: rule for tokens, rule in best.items() if rule[1] >= 8 and rule[2] >= 0.6}
-    pruned = {t: r for t, r in strong.items() if not any(set(u) < set(t) and s[2] >= r[2] for u, s in strong.items())}
-    assert {tuple(row.tokens): tuple(row)[1:] for row in rules.collect()} == pruned
+    strong = {tokens: rule for tokens, rule in best.items() if rule[1] >= least and rule[2] >= 0.6}
+    return {t: r for t, r in strong.items() if not any(set(u) < set(t) and s[2] >= r[2] for u, s in strong.items())}
+
+
+def by_tokens(rules):
+    return {tuple(row.tokens): tuple(row)[1:] for row in rules.collect()}
+
+
+def test_rules_match_brute_force_and_judge_unseen_urls(any_spark):
+    known = labelled(any_spark, [*examples(0, 400), (None, True), ("http://no.label/", None)])
+    rules = mine_url_rules(known, Mining(min_count=8))
+    assert by_tokens(rules) == brute_force_rules(known, 8)
 
     judged = filter_urls(labelled(any_spark, examples(1, 300)), rules).collect()
     assert len(judged) == 300
     assert sum((row.verdict == "block") == row.blocked for row in judged) > 280
 
 
+def test_no_rule_is_lost_among_the_rarer_tokens_of_long_urls(spark):
+    rng, rows = random.Random(3), []
+    for _ in range(200):
+        parts = rng.sample("abcdefghij", rng.randint(1, 8))
+        rows.append((f"http://site.test/{'/'.join(parts)}", ({"a", "b", "c"} <= set(parts)) != (rng.random() < 0.1)))
+    known = labelled(spark, rows)
+    assert by_tokens(mine_url_rules(known, Mining(min_count=8, mined_tokens=4))) == brute_force_rules(known, 8)
+
+
+def test_tokens_that_always_occur_together_make_no_longer_rules(spark):
+    long = "http://spam.test/" + "/".join(f"part{number}" for number in range(150))
+    rules = mine_url_rules(labelled(spark, [(long, True)] * 70 + [(long, False)] * 30))
+    assert Counter((len(row.tokens), row.confidence) for row in rules.collect()) == {(1, 0.7): 152}
+
+
 def test_one_long_and_common_url_does_not_swamp_the_mining(spark):
     long = "http://spam.test/" + "/".join(f"part{number}" for number in range(300))
     rules = mine_url_rules(labelled(spark, [(long, True)] * 100 + list(examples(0, 200))))
@@ -69,6 +95,11 @@ def test_hosts_paths_and_the_longest_site_rule(spark):
 
 @pytest.mark.parametrize("url, verdict", [("http://casino.com/", "allow"), ("http://casino.org/", "block")])
 def test_a_site_rule_overrides_a_mined_one(spark, url, verdict):
-    schema = "tokens array<string>, verdict string, support long, confidence double"
-    mined = spark.createDataFrame([(["host:casino"], "block", 9, 1.0)], schema)
-    assert filter_urls(labelled(spark, [(url, None)]), mined, SITE_RULES).first().verdict == verdict
+    assert filter_urls(labelled(spark, [(url, None)]), casino_rule(spark), SITE_RULES).first().verdict == verdict
+
+
+def test_copies_of_a_url_keep_columns_of_any_type_and_name(strained_spark):
+    pages = labelled(strained_spark, [("http://casino.org/", None)] * 60)
+    extras = pages.select("url", F.create_map(F.lit("age"), F.lit(3)).alias("http.headers"))
+    rows = filter_urls(extras, casino_rule(strained_spark)).collect()
+    assert [(row["http.headers"], row.verdict) for row in rows] == [({"age": 3}, "block")] * 60
