@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.columns import STOP_WORDS, let, text_or_empty
+from strongroom.operators.graph import connected_components
 from strongroom.operators.lookup import lookup, salted_join
 from strongroom.operators.skew import hot_keys
 from strongroom.sources.scratch import materialize
@@ -19,6 +20,7 @@ from strongroom.sources.scratch import materialize
 THRESHOLD = 0.8
 
 _ROUNDING = 1e-9
+_FIRST_PIVOTS, _PIVOT_GROWTH = 4, 8
 
 
 class SpotRule(NamedTuple):
@@ -112,8 +114,51 @@ def match_documents(
     """Every link (`left_id` < `right_id`, `similarity`) between fingerprints that reaches `threshold`.
 
     Texts with equal signatures, those without any included, form one class and are matched once. Repeated rows
-    count once and rows without an id are left out. An empty table gives empty results.
+    count once and rows without an id are left out. An empty table gives empty results. Near copies are all linked to
+    each other, so use `fingerprint_classes` where only their groups matter.
     """
+    members, sets = _distinct_sets(docs, rule, id_column, text_column)
+    index, key = _index(sets, threshold), ["signature", "partition"]
+    probes = _in_two_partitions(index).withColumnRenamed("id", "other")
+    met = salted_join(index, probes, key, "inner", hot_keys(index, key)).where("id != other")
+    return Matches(members.toDF(id_column, "class_id"), _similar(met, sets, threshold))
+
+
+def fingerprint_classes(
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    rule: SpotRule = SpotRule(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Each id with its `class_id`, the least id that a chain of the links of `match_documents` leads to.
+
+    The links aren't all listed. In each bucket of the index a few *pivots* meet the sets of other classes and then
+    leave it. That is repeated with ever more pivots until one class is left, which loses no link between classes.
+    A group of near copies is settled by its first pivots, so its work grows only as it does.
+
+    Null and empty texts are one class. Repeated rows count once, rows without an id are left out and other columns
+    are ignored. An empty table gives an empty result.
+    """
+    members, sets = _distinct_sets(docs, rule, id_column, text_column)
+    entries = _in_two_partitions(_index(sets, threshold)).select(
+        "id", F.col("id").alias("class_id"), F.xxhash64("signature", "partition").alias("bucket")
+    )
+    quota = _FIRST_PIVOTS
+    while not (entries := materialize(_with_pivots(entries, quota), "entries")).isEmpty():
+        pivots = entries.where("is_pivot").selectExpr("bucket", "id AS other", "class_id AS other_class")
+        met = salted_join(entries, pivots, ["bucket"], "inner", hot_keys(entries, ["bucket"]))
+        classes = (F.least("class_id", "other_class"), F.greatest("class_id", "other_class"))
+        links = _similar(met.where("class_id != other_class"), sets, threshold, source=classes[0], target=classes[1])
+        merges = materialize(connected_components(links).toDF("class_id", "merged"), "merges")
+        members = materialize(_reclassed(members, merges), "members")
+        entries = _reclassed(entries.where("NOT is_pivot").drop("is_pivot"), merges)
+        quota *= _PIVOT_GROWTH
+    return members.toDF(id_column, "class_id")
+
+
+def _distinct_sets(docs: DataFrame, rule: SpotRule, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
+    """Each `id` with the least one that has the same signatures as `class_id`, and the `signatures` of those."""
     signed = docs.select(F.col(id_column).alias("id"), spot_signatures(text_column, rule).alias("signatures"))
     signed = signed.where("id IS NOT NULL").withColumn("digest", F.sha2(fingerprint("signatures"), 256))
     signed = materialize(signed, "signatures")
@@ -121,19 +166,11 @@ def match_documents(
     members = lookup(signed.select("id", "digest").distinct(), classes, "digest")
     leaders = classes.select("digest", F.col("class_id").alias("id"))
     sets = signed.join(leaders, ["id", "digest"], "left_semi").select("id", "signatures").dropDuplicates(["id"])
-
-    pairs = materialize(_candidates(sets, threshold), "candidates")
-    compared = pairs
-    for side in ("left", "right"):
-        key = [f"{side}_id"]
-        compared = salted_join(compared, sets.toDF(*key, side), key, "inner", hot_keys(pairs, key))
-    similarity = F.explode(F.array(pruned_jaccard(F.col("left"), F.col("right"), threshold))).alias("similarity")
-    links = compared.select("left_id", "right_id", similarity).dropna()
-    return Matches(members.select(F.col("id").alias(id_column), "class_id"), links)
+    return members.select("id", "class_id"), materialize(sets, "sets")
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs in the same or adjacent length partitions that share one of their rarest signatures.
+def _index(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's `id` and length `partition` under every one of its rarest signatures that another set has too.
 
     A set that shares none of its rarest `1 - threshold` can't be similar enough. Only those are indexed, which
     keeps the signatures of common boilerplate out of the join.
@@ -144,10 +181,40 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     size = F.size("all")
     rarest = F.slice("all", 1, (size - F.ceil(threshold * size - _ROUNDING) + 1).cast("int"))
     index = by_rarity.select("id", length_partition(size, threshold).alias("partition"), F.inline(rarest))
-    index = materialize(index.where("count > 1").drop("count"), "index")
+    return materialize(index.where("count > 1").drop("count"), "index")
 
-    key = ["signature", "partition"]
-    reach = F.explode(F.array("partition", F.col("partition") + 1)).alias("partition")
-    probes = index.select(F.col("id").alias("other"), "signature", reach)
-    met = salted_join(index, probes, key, "inner", hot_keys(index, key)).where("id != other")
-    return met.select(F.least("id", "other").alias("left_id"), F.greatest("id", "other").alias("right_id")).distinct()
+
+def _in_two_partitions(index: DataFrame) -> DataFrame:
+    return index.withColumn("partition", F.explode(F.array("partition", F.col("partition") + 1)))
+
+
+def _similar(met: DataFrame, sets: DataFrame, threshold: float, **carried: Column) -> DataFrame:
+    """Each pair of an `id` and an `other` that reaches `threshold`, once: `left_id` < `right_id` and `similarity`."""
+    ends = {"left_id": F.least("id", "other"), "right_id": F.greatest("id", "other"), **carried}
+    compared = pairs = materialize(met.withColumns(ends).select(*ends).distinct(), "candidates")
+    for side in ("left", "right"):
+        key = [f"{side}_id"]
+        compared = salted_join(compared, sets.toDF(*key, side), key, "inner", hot_keys(pairs, key))
+    similarity = F.explode(F.array(pruned_jaccard(F.col("left"), F.col("right"), threshold))).alias("similarity")
+    return compared.select(*ends, similarity).dropna()
+
+
+def _with_pivots(entries: DataFrame, quota: int) -> DataFrame:
+    """The entries of buckets with several classes. For about `quota` outside its largest class `is_pivot` is true.
+
+    A set draws the same lot in all its buckets, so that they mostly ask for the same comparisons.
+    """
+    sizes = entries.groupBy("bucket", "class_id").count()
+    buckets = sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "class_id"))["class_id"].alias("largest"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+    )
+    mixed = lookup(entries, materialize(buckets.where("outsiders > 0"), "buckets"), "bucket", "inner")
+    lot = F.shiftrightunsigned(F.xxhash64("id"), 32) / 2**32
+    is_pivot = (F.col("class_id") != F.col("largest")) & (lot * F.col("outsiders") < quota)
+    return mixed.select(*entries.columns, is_pivot.alias("is_pivot"))
+
+
+def _reclassed(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    merged = lookup(rows, merges, "class_id").withColumn("class_id", F.coalesce("merged", "class_id"))
+    return merged.select(rows.columns)

@@ -4,7 +4,16 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from strongroom.llm.spotsigs import SpotRule, jaccard, match_documents, pruned_jaccard, with_fingerprints
+from strongroom.llm import spotsigs
+from strongroom.llm.spotsigs import (
+    SpotRule,
+    fingerprint_classes,
+    jaccard,
+    match_documents,
+    pruned_jaccard,
+    with_fingerprints,
+)
+from strongroom.sources.scratch import materialize
 from tests.llm.texts import ODD_TEXTS, documents, edited, in_order, plan_of, prose
 
 
@@ -58,8 +67,42 @@ def test_matching_finds_every_link(any_spark):
     assert sorted(map(tuple, matches.links.collect())) == [(*pair, s) for pair, s in likeness.items() if s >= 0.8]
 
 
+def test_classes_are_those_that_all_links_would_give(spark):
+    texts = [None, "", prose(7, 150)]
+    for step in range(12):
+        texts.append(edited(texts[-1], step, 2))
+    texts += [edited(prose(8, 150), seed, 1 + seed % 9) for seed in range(25)]
+    docs = documents(spark, texts).withColumn("class_id", F.lit("mine"))
+    unnamed = docs.limit(4).withColumn("doc_id", F.lit(None))
+    found = in_order(fingerprint_classes(docs.union(docs.limit(5)).union(unnamed)))
+
+    classes = list(range(len(texts)))
+    for (a, left), (b, right) in combinations(enumerate(map(spots, texts)), 2):
+        if 5 * len(left & right) >= 4 * len(left | right):
+            low, high = sorted((classes[a], classes[b]))
+            classes = [low if known == high else known for known in classes]
+    assert list(map(tuple, found)) == list(enumerate(classes))
+    assert 3 < len(set(classes)) < 25
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared = []
+
+    def counting(rows, name):
+        stored = materialize(rows, name)
+        compared.extend([stored.count()] if name == "candidates" else [])
+        return stored
+
+    monkeypatch.setattr(spotsigs, "materialize", counting)
+    original = prose(1, 300)
+    classes = fingerprint_classes(documents(spark, [edited(original, seed, 2) for seed in range(2000)]))
+    assert [row.class_id for row in classes.collect()] == [0] * 2000
+    assert 0 < sum(compared) < 40 * 2000
+
+
 def test_an_empty_table_has_no_matches(spark):
-    assert all(rows.isEmpty() for rows in match_documents(documents(spark, [])))
+    empty = documents(spark, [])
+    assert all(rows.isEmpty() for rows in (*match_documents(empty), fingerprint_classes(empty)))
 
 
 def test_fingerprints_need_no_python_and_no_shuffle(spark, sample_dir):
