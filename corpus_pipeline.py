@@ -25,15 +25,21 @@ LEAST_LANGUAGE_SHARE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null or have no letter, and those in which no language has half of the words.
 
-    The model learns from the documents that have a `lang`. If none has, there is no language to keep.
+    The model learns from the documents that have a `lang`. If none has, every document with a letter is kept.
     """
-    labelled = identify_language(_wrapped(docs), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = identify_language(_wrapped(docs), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE)
     return _unwrapped(labelled.where(accepted), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near copies, once. Null and blank texts are one class."""
+    """Keep the document with the least id of each class of near copies, once.
+
+    Null and blank texts are one class. A row without an id has no class and is dropped.
+    """
     return drop_near_duplicates(docs)
 
 
