@@ -1,4 +1,5 @@
 import inspect
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,8 @@ import corpus_pipeline
 from strongroom.llm import queries
 from strongroom.llm.corpus import read_corpus
 from strongroom.sources.scratch import materialize
-from tests.llm.texts import edited, prose
+from tests.builders import frame
+from tests.llm.texts import documents, edited, in_order, prose
 
 QUERIES = [
     query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__
@@ -53,6 +55,39 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark):
     assert sorted(map(tuple, packed)) == sorted((key, len(text.split())) for key, text in texts[3].items())
 
 
+def test_a_corpus_without_labels_keeps_every_text_with_a_letter(spark):
+    docs = documents(spark, [prose(1, 80), None, "", "12 345", "漢字"]).withColumn("lang", F.lit(None).cast("string"))
+    assert [row.doc_id for row in in_order(corpus_pipeline.keep_identified_languages(spark, docs, ""))] == [0, 4]
+
+
+ODD_ROWS = [(None, prose(1, 30)), (1, None), (2, ""), (3, prose(3, 150_000)), (4, "twice"), (4, "twice")]
+KEPT_ODD_ROWS = {
+    "language_id": [0, 3, 4, 5],
+    "near_dedup": [1, 3, 4],
+    "suffix_array_dedup": range(6),
+    "secret_scan": range(6),
+}
+
+
+def odd_documents(spark):
+    schema = "doc_id long, text string, lang string, source string, n_chars long, `a.b` int"
+    return frame(spark, schema, [(key, text, "en" if key == 3 else None, None, None, 7) for key, text in ODD_ROWS])
+
+
+@pytest.mark.parametrize("name", KEPT_ODD_ROWS)
+def test_a_stage_passes_on_the_odd_rows_that_it_keeps_unchanged(spark, name):
+    docs = odd_documents(spark)
+    rows = docs.collect()
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    assert Counter(kept.collect()) == Counter(rows[number] for number in KEPT_ODD_ROWS[name])
+
+
+def test_the_last_stage_places_every_word_of_odd_rows(spark):
+    packed = corpus_pipeline.pack_into_sequences(spark, odd_documents(spark), "")
+    assert dict(packed.groupBy("doc_id").sum("n_tokens").collect()) == {None: 30, 1: 0, 2: 0, 3: 150_000, 4: 2}
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
