@@ -21,6 +21,7 @@ THRESHOLD = 0.8
 
 _ROUNDING = 1e-9
 _FIRST_PIVOTS, _PIVOT_GROWTH = 4, 8
+_AS_OTHER = {"id": "other", "class_id": "other_class", "size": "other_size", "reach": "other_reach"}
 
 
 class SpotRule(NamedTuple):
@@ -119,7 +120,7 @@ def match_documents(
     """
     members, sets = _distinct_sets(docs, rule, id_column, text_column)
     index, key = _index(sets, threshold), ["signature", "partition"]
-    probes = _in_two_partitions(index).withColumnRenamed("id", "other")
+    probes = _in_two_partitions(index).withColumnsRenamed(_AS_OTHER)
     met = salted_join(index, probes, key, "inner", hot_keys(index, key)).where("id != other")
     return Matches(members.toDF(id_column, "class_id"), _similar(met, sets, threshold))
 
@@ -135,18 +136,19 @@ def fingerprint_classes(
 
     The links aren't all listed. In each bucket of the index a few *pivots* meet the sets of other classes and then
     leave it. That is repeated with ever more pivots until one class is left, which loses no link between classes.
-    A group of near copies is settled by its first pivots, so its work grows only as it does.
+    A group of near copies is settled by its first pivots. Sets that just miss the threshold must still meet all
+    of their bucket.
 
     Null and empty texts are one class. Repeated rows count once, rows without an id are left out and other columns
     are ignored. An empty table gives an empty result.
     """
     members, sets = _distinct_sets(docs, rule, id_column, text_column)
     entries = _in_two_partitions(_index(sets, threshold)).select(
-        "id", F.col("id").alias("class_id"), F.xxhash64("signature", "partition").alias("bucket")
+        "id", F.col("id").alias("class_id"), "size", "reach", F.xxhash64("signature", "partition").alias("bucket")
     )
     quota = _FIRST_PIVOTS
     while not (entries := materialize(_with_pivots(entries, quota), "entries")).isEmpty():
-        pivots = entries.where("is_pivot").selectExpr("bucket", "id AS other", "class_id AS other_class")
+        pivots = entries.where("is_pivot").drop("is_pivot").withColumnsRenamed(_AS_OTHER)
         met = salted_join(entries, pivots, ["bucket"], "inner", hot_keys(entries, ["bucket"]))
         classes = (F.least("class_id", "other_class"), F.greatest("class_id", "other_class"))
         links = _similar(met.where("class_id != other_class"), sets, threshold, source=classes[0], target=classes[1])
@@ -173,15 +175,19 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
     """Each set's `id` and length `partition` under every one of its rarest signatures that another set has too.
 
     A set that shares none of its rarest `1 - threshold` can't be similar enough. Only those are indexed, which
-    keeps the signatures of common boilerplate out of the join.
+    keeps the signatures of common boilerplate out of the join. Two sets need only meet under the rarest signature
+    that they share, and all before it count against them: `reach` is the greatest `size` that can still match there.
     """
     entries = sets.select("id", F.explode("signatures").alias("signature"))
     counted = lookup(entries, materialize(entries.groupBy("signature").count(), "frequencies"), "signature")
     by_rarity = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("all"))
     size = F.size("all")
     rarest = F.slice("all", 1, (size - F.ceil(threshold * size - _ROUNDING) + 1).cast("int"))
-    index = by_rarity.select("id", length_partition(size, threshold).alias("partition"), F.inline(rarest))
-    return materialize(index.where("count > 1").drop("count"), "index")
+    listed = by_rarity.select("id", size.alias("size"), F.posexplode(rarest).alias("rarer", "entry"))
+    reach = F.floor((listed.size - listed.rarer) * (1 + 1 / threshold + _ROUNDING)) - listed.size
+    partition = length_partition(listed.size, threshold).alias("partition")
+    index = listed.where("entry.count > 1").select("id", "size", reach.alias("reach"), "entry.signature", partition)
+    return materialize(index, "index")
 
 
 def _in_two_partitions(index: DataFrame) -> DataFrame:
@@ -191,6 +197,7 @@ def _in_two_partitions(index: DataFrame) -> DataFrame:
 def _similar(met: DataFrame, sets: DataFrame, threshold: float, **carried: Column) -> DataFrame:
     """Each pair of an `id` and an `other` that reaches `threshold`, once: `left_id` < `right_id` and `similarity`."""
     ends = {"left_id": F.least("id", "other"), "right_id": F.greatest("id", "other"), **carried}
+    met = met.where("size <= other_reach AND other_size <= reach")
     compared = pairs = materialize(met.withColumns(ends).select(*ends).distinct(), "candidates")
     for side in ("left", "right"):
         key = [f"{side}_id"]
@@ -202,17 +209,21 @@ def _similar(met: DataFrame, sets: DataFrame, threshold: float, **carried: Colum
 def _with_pivots(entries: DataFrame, quota: int) -> DataFrame:
     """The entries of buckets with several classes. For about `quota` outside its largest class `is_pivot` is true.
 
-    A set draws the same lot in all its buckets, so that they mostly ask for the same comparisons.
+    A set draws the same lot in all its buckets, so that they mostly ask for the same comparisons. Entries out of
+    reach of their whole bucket are left out.
     """
-    sizes = entries.groupBy("bucket", "class_id").count()
+    extremes = (F.min("smallest").alias("smallest"), F.max("furthest").alias("furthest"))
+    bounds = entries.withColumnsRenamed({"size": "smallest", "reach": "furthest"})
+    sizes = bounds.groupBy("bucket", "class_id").agg(F.count("*").alias("count"), *extremes)
     buckets = sizes.groupBy("bucket").agg(
+        *extremes,
         F.max(F.struct("count", "class_id"))["class_id"].alias("largest"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
     mixed = lookup(entries, materialize(buckets.where("outsiders > 0"), "buckets"), "bucket", "inner")
     lot = F.shiftrightunsigned(F.xxhash64("id"), 32) / 2**32
     is_pivot = (F.col("class_id") != F.col("largest")) & (lot * F.col("outsiders") < quota)
-    return mixed.select(*entries.columns, is_pivot.alias("is_pivot"))
+    return mixed.where("size <= furthest AND smallest <= reach").select(*entries.columns, is_pivot.alias("is_pivot"))
 
 
 def _reclassed(rows: DataFrame, merges: DataFrame) -> DataFrame:
