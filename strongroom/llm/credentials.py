@@ -37,8 +37,11 @@ _CONTEXTS = (
 # What merely refers to a secret: a variable, a template field or an earlier redaction.
 _STAND_IN = re.compile(r"\$[A-Z_]+|\$?\{.*\}|<.*>|\[[A-Z_ ]+\]")
 
-_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("cost", pa.float64())])
-_FOUND = "secrets array<struct<kind: string, start: long, end: long, cost: double>>"
+_Secret = tuple[str, int, int, float, int]
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "cost": pa.float64(), "match_start": pa.int64()}
+)
+_FOUND = "secrets array<struct<kind: string, start: long, end: long, cost: double, match_start: long>>"
 
 
 def find_secrets(
@@ -48,6 +51,8 @@ def find_secrets(
 
     They are ordered by start, then as in `KINDS`. Every match of `SHAPES` is reported. A value in a credential's
     context is added if `GuessModel(words)` puts it at `least_cost` or more and no match of a shape covers it.
+    `start`, `end` and `cost` are those of the secret value. `match_start` is where the name of an `assign` match
+    begins; for the other kinds it equals `start`.
 
     A null or empty text has no secrets. Rows are scanned one by one, repeated ones too, and an empty table stays
     empty. Other columns are carried along, unless they have the name of an added one. Nothing is shuffled.
@@ -79,7 +84,7 @@ class _Scanner:
         patterns = [*(pattern for pattern, _, _ in SHAPES.values()), *_CONTEXTS]
         self._anything = "|".join(f"(?:{pattern})" for pattern in patterns)
 
-    def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int, float]]]:
+    def scan(self, texts: pa.Array) -> list[list[_Secret]]:
         """Arrow's automaton tries all patterns in one pass, which spares most texts the search for their places."""
         found = [[] for _ in range(len(texts))]
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, self._anything)).to_pylist():
@@ -87,24 +92,24 @@ class _Scanner:
             found[row] = sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
         return found
 
-    def _spans(self, text: str) -> Iterator[tuple[str, int, int, float]]:
+    def _spans(self, text: str) -> Iterator[_Secret]:
         covered = bytearray(len(text))
         for kind, (pattern, group, least_length) in SHAPES.items():
             for match in re.finditer(pattern, text, re.ASCII):
                 start, end = match.span(group)
                 if end - start >= least_length:
                     covered[start:end] = b"\x01" * (end - start)
-                    yield kind, start, end, self._model.cost(match[group])
+                    yield kind, start, end, self._model.cost(match[group]), match.start()
         matches = (match for context in _CONTEXTS for match in re.finditer(context, text, re.ASCII))
         for start, end in {match.span(match.lastindex) for match in matches}:
             if covered.find(0, start, end) >= 0 and not _STAND_IN.fullmatch(text, start, end):
                 if (cost := self._model.cost(text[start:end])) >= self._least_cost:
-                    yield BY_COST, start, end, cost
+                    yield BY_COST, start, end, cost, start
 
 
-def _redacted(text: str, spans: list[tuple[str, int, int, float]]) -> str:
+def _redacted(text: str, spans: list[_Secret]) -> str:
     parts, done = [], 0
-    for _, start, end, _ in spans:
+    for _, start, end, *_ in spans:
         if start >= done:
             parts += [text[done:start], REDACTION]
         done = max(done, end)

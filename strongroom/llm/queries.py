@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strongroom.llm.bpe import read_vocabulary, round_trip
 from strongroom.llm.columns import word_count
 from strongroom.llm.corpus import read_corpus, read_documents
-from strongroom.llm.credentials import SHAPES, find_secrets
+from strongroom.llm.credentials import KINDS, SHAPES, find_secrets
 from strongroom.llm.language import fit_language_model, identify_language
 from strongroom.llm.near_duplicates import near_duplicate_classes
 from strongroom.llm.packing import pack_sequences
@@ -36,13 +36,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the secrets of each known shape counted and digested, and all `spans` as kind:start:end."""
+    """Per document, the secrets of each known shape counted and digested, and all `spans` as kind:start:end.
+
+    The span of a shape is its whole match, so that of an assignment includes the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def span_of(secret: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), secret["kind"])
+        label = F.concat_ws(":", secret["kind"], secret["match_start"], secret["end"])
+        return F.struct(secret["match_start"], rank, secret["end"], label.alias("label"))
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span_of))["label"], ",")
 
     return find_secrets(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",

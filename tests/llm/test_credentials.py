@@ -98,6 +98,21 @@ def test_redaction_leaves_nothing_to_find_and_keeps_other_columns(spark):
 
 def test_the_query_lists_and_digests_spans(spark, tmp_path):
     documents(spark, [f"é token={HEX} pwd=k9#Vq2!xLp7"]).write.parquet(f"{tmp_path}/documents.parquet")
-    base = "assign:8:40,hex:8:40"
+    base = "assign:2:40,hex:8:40"
     row = queries.secret_spans(spark, str(tmp_path)).first()
     assert row[:6] == (0, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},credential:45:56")
+
+
+def test_the_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        f'🙂 TOKEN" : "{HEX}"': (1, 0, 1, "assign:2:44,hex:12:44", ""),
+        f"my_api_key={ACCESS} passwd:aaaaaaaa": (2, 1, 0, "assign:3:27,access:11:27,assign:28:43", ""),
+        f"{HEX}apikey=aaaaaaaa": (1, 0, 1, "hex:0:33,assign:32:47", ""),
+        "pwd=token=k9Vq2xLp": (1, 0, 0, "assign:4:18", ",credential:4:18"),
+        "password = aaaaaaa": (0, 0, 0, "", ""),
+        None: (0, 0, 0, "", ""),
+    }
+    documents(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert [row[1:6] for row in in_order(queries.secret_spans(spark, str(tmp_path)))] == [
+        (*counts, hashlib.sha256(base.encode()).hexdigest(), base + added) for *counts, base, added in cases.values()
+    ]
